@@ -85,14 +85,15 @@ def _flat_value(v: Column, path: str, kind: str) -> Column:
     return F.try_variant_get(x, "$", "string")
 
 
-def flatten_events(valid: DataFrame, ingested_at=None) -> DataFrame:
+def flatten_events(valid: DataFrame, ingested_at=None, extra=()) -> DataFrame:
     """Lift ``user.*`` and ``product.*`` of parsed valid messages to prefixed
-    Bronze columns, copy text exactly, and stamp ``ingested_at`` (ISO text)."""
+    Bronze columns, copy text exactly, and stamp ``ingested_at`` (ISO text).
+    ``extra`` columns (computed from the message) are appended."""
     v = F.col("event")
     cols = [_flat_value(v, path, kind).alias(name) for name, path, kind in FLAT_FIELDS]
     return valid.select(*cols, iso_clock(ingested_at).alias("ingested_at"),
                         F.col("partition").alias("source_partition"),
-                        F.col("offset").alias("source_offset"))
+                        F.col("offset").alias("source_offset"), *extra)
 
 
 def _amount_text(v: Column) -> Column:

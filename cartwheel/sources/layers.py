@@ -30,6 +30,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (a completion flag)."""
     fs, p = _fs(spark, path)
