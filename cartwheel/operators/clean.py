@@ -62,3 +62,45 @@ def union_batches(*frames: DataFrame) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+# ---- DuckDB statements of the same steps ----
+
+_DUCK_TIME = (r"'^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)"
+              r"(?:Z|[+-]\d{2}:\d{2})?$'")
+
+
+def duck_event_time(col: str) -> str:
+    """DuckDB expression parsing event-time text like :func:`parse_event_time`."""
+    return (f"case when regexp_matches({col}, {_DUCK_TIME}) then try_cast("
+            f"regexp_extract({col}, {_DUCK_TIME}, 1) || ' ' || regexp_extract({col}, {_DUCK_TIME}, 2)"
+            f" as timestamp) end")
+
+
+DEDUP_EVENTS_SQL = """
+select * exclude (rn) from (
+  select *, row_number() over (partition by batch_date, event_id
+                               order by source_partition, source_offset) as rn
+  from bronze_events) where rn = 1
+"""
+
+
+def duck_clean(source: str) -> str:
+    """DuckDB statement of :func:`clean_events` over relation ``source``."""
+    ts = duck_event_time('"timestamp"')
+    return f"""
+select event_id, event_type, {ts} as "timestamp", session_id, device, platform, user_id, user_name,
+       user_email, user_city, user_age, product_id, product_name, product_price, product_category,
+       coalesce(quantity, 0) as quantity, coalesce(total_amount, 0) as total_amount,
+       {duck_event_time('ingested_at')} as ingested_at, hour({ts})::int as hour, ({ts})::date as "date",
+       coalesce(event_type in ('add_to_cart', 'checkout', 'payment_success', 'payment_failed'), false)
+         as is_transaction,
+       batch_date, source_partition, source_offset
+from {source}"""
+
+
+CLEAN_EVENTS_SQL = duck_clean("bronze_events")
+
+STAGING_EVENTS_SQL = f"select {', '.join(chr(34) + c + chr(34) for c in STAGING_COLUMNS)} from silver_events"
+
+UNION_BATCHES_SQL = f"select * from silver_events union all ({CLEAN_EVENTS_SQL})"

@@ -133,3 +133,84 @@ def encode_events(bronze: DataFrame) -> DataFrame:
                      user.alias("user"), product.alias("product"), "quantity", "total_amount")
     return bronze.select("batch_date", "source_partition", "source_offset",
                          F.to_json(event, {"ignoreNullFields": "false"}).alias("value"))
+
+
+# ---- DuckDB statements of the same rules, over a view ``event_messages`` ----
+
+def _duck_has(path: str) -> str:
+    return f"json_exists(t, '$.{path}')"
+
+
+def _duck_type(path: str) -> str:
+    return f"json_type(t, '$.{path}')"
+
+
+def duck_errors(rule: str = "event") -> str:
+    """DuckDB expression of the validation codes of message text ``t``
+    (``obj`` must say whether ``t`` is one JSON object)."""
+    from cartwheel.functions.validation import BRONZE_KEYS, REQUIRED_KEYS, REQUIRED_NESTED
+    parts = [f"case when not {_duck_has(k)} then 'missing_field:{k}' end" for k in REQUIRED_KEYS]
+    parts += [f"case when {_duck_has(p)} and not (coalesce({_duck_type(p)} = 'OBJECT', false) "
+              f"and {_duck_has(p + '.' + k)}) then 'missing_field:{p}.{k}' end" for p, k in REQUIRED_NESTED]
+    if rule == "bronze":
+        for path in BRONZE_KEYS:
+            if "." in path:
+                parent = path.split(".")[0]
+                parts.append(f"case when coalesce({_duck_type(parent)} = 'OBJECT', false) "
+                             f"and not {_duck_has(path)} then 'missing_field:{path}' end")
+            else:
+                parts.append(f"case when not {_duck_has(path)} then 'missing_field:{path}' end")
+        wrong = [f"coalesce({_duck_type(p)} not in ('NULL', "
+                 + ("'BIGINT', 'UBIGINT'" if k == "integer" else "'VARCHAR'") + "), false)"
+                 for _, p, k in FLAT_FIELDS]
+        parts.append(f"case when {' or '.join(wrong)} then 'schema_mismatch' end")
+    return (f"case when not obj then ['malformed_json'] "
+            f"else list_filter([{', '.join(parts)}], lambda x: x is not null) end")
+
+
+DUCK_PARSED_MESSAGES = """
+with m as (select topic, "partition", "offset", "timestamp", decode(value) as t from event_messages),
+p as (select *, case when json_valid(t) then json_type(t) = 'OBJECT' else false end as obj from m)
+"""
+
+VALIDATE_EVENTS_SQL = DUCK_PARSED_MESSAGES + f"""
+select "partition" as source_partition, "offset" as source_offset, {duck_errors()} as errors from p
+"""
+
+ROUTE_EVENTS_SQL = DUCK_PARSED_MESSAGES + f"""
+select "partition" as source_partition, "offset" as source_offset,
+       case when len({duck_errors()}) = 0 then 'valid' else 'invalid' end as route from p
+"""
+
+
+def _duck_part(path: str) -> str:
+    return (f"case when {_duck_type(path)} = 'VARCHAR' then json_extract_string(t, '$.{path}') "
+            f"else json_extract(t, '$.{path}')::varchar end")
+
+
+EVENT_SUMMARIES_SQL = DUCK_PARSED_MESSAGES + f"""
+select "partition" as source_partition, "offset" as source_offset,
+       '[OK] [' || "offset" || '] ' || {_duck_part('event_type')} || ' | ' || {_duck_part('user.name')}
+       || ' | ' || {_duck_part('product.name')} || ' | ' ||
+       case when {_duck_type('total_amount')} in ('BIGINT', 'UBIGINT')
+                 and json_extract(t, '$.total_amount')::bigint <> 0
+            then 'Rp ' || format('{{:,}}', json_extract(t, '$.total_amount')::bigint)
+            else 'no amount' end as summary
+from p where obj and len({duck_errors()}) = 0
+"""
+
+INGEST_RECONCILIATION_SQL = DUCK_PARSED_MESSAGES + f"""
+, e as (select "partition", "offset", len({duck_errors('bronze')}) = 0 as ok from p)
+select "partition", count(*)::bigint as messages, count(*) filter (where ok)::bigint as valid,
+       count(*) filter (where not ok)::bigint as dead_lettered, true as balanced,
+       min("offset") as min_offset, max("offset") as max_offset
+from e group by "partition"
+"""
+
+READ_TOPIC_RANGE_SQL = """
+select m.topic, m."partition", m."offset", m."timestamp", m.value
+from event_messages m
+left join (select topic, "partition", max(end_offset) as s from ingest_offsets group by all) o
+  on m.topic = o.topic and m."partition" = o."partition"
+where o.s is null or m."offset" >= o.s
+"""

@@ -51,37 +51,54 @@ def invalid_type() -> Column:
     return ~F.coalesce(F.col("event_type").isin(*EVENT_TYPES), F.lit(False))
 
 
+# The gate's checks in report order: (name, description, details text).
+# ``{n}`` in the details is replaced by the number of failing rows.
+GATE_CHECKS = (
+    ("column_exists:event_id", "Column 'event_id' must exist", ""),
+    ("column_exists:event_type", "Column 'event_type' must exist", ""),
+    ("column_exists:timestamp", "Column 'timestamp' must exist", ""),
+    ("column_exists:total_amount", "Column 'total_amount' must exist", ""),
+    ("null:event_id", "event_id must not be null", "{n} null values found"),
+    ("null:event_type", "event_type must not be null", "{n} null values found"),
+    ("duplicate:event_id", "event_id must be unique", "{n} duplicates found"),
+    ("invalid_value:event_type", f"event_type must be in {list(EVENT_TYPES)}", "{n} invalid values"),
+    ("out_of_range:total_amount", "total_amount must be between 0 and 100,000,000", "{n} out-of-range values"),
+    ("out_of_range:quantity", "quantity must be between 0 and 1000", "{n} out-of-range values"),
+    ("unparseable:timestamp", "timestamp text must parse as a date and time", "{n} unparseable values"),
+)
+
+
+def _failing(name: str, present: set[str]) -> Column:
+    kind, _, col = name.partition(":")
+    if kind == "column_exists":
+        return F.lit(0).cast("bigint") if col in present else F.count(F.lit(1))
+    if kind == "null":
+        return F.count_if(F.col(col).isNull())
+    if kind == "duplicate":
+        return F.count(F.lit(1)) - F.count_distinct(F.struct(col))
+    if kind == "invalid_value":
+        return F.count_if(invalid_type())
+    if kind == "out_of_range":
+        lo, hi = AMOUNT_RANGE if col == "total_amount" else QUANTITY_RANGE
+        return F.count_if(_outside(col, lo, hi))
+    return F.count_if(F.col("raw_timestamp").isNotNull() & F.col("timestamp").isNull())
+
+
 def gate_checks(columns: Sequence[str]) -> list[Check]:
     """The eleven gate checks in report order, for a frame with ``columns``.
 
     The frame is the cleaned day and must carry ``raw_timestamp`` (the
-    timestamp text before parsing) for the parse check.
+    timestamp text before parsing) for the parse check.  A missing required
+    column fails its existence check with every row counted.
     """
     present = set(columns)
-    checks = [
-        Check(f"column_exists:{c}", f"Column '{c}' must exist",
-              F.lit(0).cast("bigint") if c in present else F.count(F.lit(1)),
-              "" if c in present else f"Column '{c}' is missing")
-        for c in REQUIRED_COLUMNS
-    ]
-    checks += [
-        Check("null:event_id", "event_id must not be null",
-              F.count_if(F.col("event_id").isNull()), "{n} null values found"),
-        Check("null:event_type", "event_type must not be null",
-              F.count_if(F.col("event_type").isNull()), "{n} null values found"),
-        Check("duplicate:event_id", "event_id must be unique",
-              F.count(F.lit(1)) - F.count_distinct(F.struct("event_id")), "{n} duplicates found"),
-        Check("invalid_value:event_type", f"event_type must be in {list(EVENT_TYPES)}",
-              F.count_if(invalid_type()), "{n} invalid values"),
-        Check("out_of_range:total_amount", "total_amount must be between 0 and 100,000,000",
-              F.count_if(_outside("total_amount", *AMOUNT_RANGE)), "{n} out-of-range values"),
-        Check("out_of_range:quantity", "quantity must be between 0 and 1000",
-              F.count_if(_outside("quantity", *QUANTITY_RANGE)), "{n} out-of-range values"),
-        Check("unparseable:timestamp", "timestamp text must parse as a date and time",
-              F.count_if(F.col("raw_timestamp").isNotNull() & F.col("timestamp").isNull()),
-              "{n} unparseable values"),
-    ]
-    return checks
+    out = []
+    for name, description, details in GATE_CHECKS:
+        col = name.partition(":")[2]
+        if name.startswith("column_exists:") and col not in present:
+            details = f"Column '{col}' is missing"
+        out.append(Check(name, description, _failing(name, present), details))
+    return out
 
 
 def _with_missing_columns(df: DataFrame) -> DataFrame:
@@ -281,3 +298,45 @@ VALUE_COUNTS_EVENT_TYPE_SQL = """
 select event_type, count(*)::bigint as count from bronze_events where event_type is not null
 group by event_type order by count desc, event_type
 """
+
+
+def _duck_count_failing() -> list[str]:
+    """DuckDB aggregate per gate check, in check order, over a cleaned relation
+    that also carries ``raw_timestamp``."""
+    types = ", ".join(f"'{t}'" for t in EVENT_TYPES)
+    return ["0"] * 4 + [
+        "count(*) filter (where event_id is null)",
+        "count(*) filter (where event_type is null)",
+        "count(*) - count(distinct event_id) - max(case when event_id is null then 1 else 0 end)",
+        f"count(*) filter (where not coalesce(event_type in ({types}), false))",
+        f"count(*) filter (where not coalesce(total_amount between {AMOUNT_RANGE[0]} and {AMOUNT_RANGE[1]}, false))",
+        f"count(*) filter (where not coalesce(quantity between {QUANTITY_RANGE[0]} and {QUANTITY_RANGE[1]}, false))",
+        "count(*) filter (where raw_timestamp is not null and \"timestamp\" is null)",
+    ]
+
+
+def duck_check_results(cleaned: str) -> str:
+    """DuckDB statement of the per-day check results over relation ``cleaned``."""
+    def q(s: str) -> str:
+        return "'" + s.replace("'", "''") + "'"
+    checks = GATE_CHECKS
+    counts = _duck_count_failing()
+    aggs = ", ".join(f"({c})::bigint as n{i}" for i, c in enumerate(counts))
+    branches = "\nunion all ".join(
+        f"select batch_date, records, {i} as i, {q(name)} as \"check\", {q(desc)} as description, "
+        f"n{i} as n, {q(details)} as details_t from k"
+        for i, (name, desc, details) in enumerate(checks))
+    return f"""
+k as (select batch_date, count(*)::bigint as records, {aggs} from {cleaned} group by batch_date),
+r as ({branches})
+select batch_date, "check", description, case when n = 0 then 'PASS' else 'FAIL' end as status,
+       replace(details_t, '{{n}}', n::varchar) as details, n as failed_rows, records
+from r"""
+
+
+def duck_profile(table: str, schema) -> str:
+    """DuckDB statement of :func:`profile_columns` for a table of ``schema``."""
+    return "\nunion all ".join(
+        f"select '{f.name}' as column_name, '{f.dataType.simpleString()}' as data_type, "
+        f"count(*) filter (where \"{f.name}\" is null)::bigint as null_count, count(*)::bigint as total_rows "
+        f"from {table}" for f in schema.fields)

@@ -125,3 +125,28 @@ def serve_hourly_activity(spark: SparkSession, gold_root: str) -> DataFrame:
     """Stored hourly activity by hour."""
     df = read_snapshot(spark, gold_root, "hourly_activity")
     return _with_row_count(df).orderBy("hour")
+
+
+# ---- DuckDB statements of the snapshots over the latest Silver day ----
+
+def _duck_latest(sql: str) -> str:
+    """Rewrite a statement over ``silver_events`` to read only the latest day."""
+    latest = "(select * from silver_events where batch_date = (select max(batch_date) from silver_events))"
+    return sql.replace("from silver_events", f"from {latest}")
+
+
+def _duck_snapshots():
+    from cartwheel.operators import metrics as m
+    sql = {name: getattr(m, name.upper() + "_SQL") for name in SNAPSHOTS if name != "city_stats"}
+    sql["city_stats"] = m.CITY_STATS_SQL
+    return {name: _duck_latest(sql[name]) for name in SNAPSHOTS}
+
+
+BUILD_GOLD_DAY_SQL = "\nunion all ".join(
+    f"select '{name}' as snapshot, count(*)::bigint as row_count from ({q})" for name, q in _duck_snapshots().items())
+
+SERVE_REVENUE_SQL = f"select *, count(*) over ()::bigint as row_count from ({_duck_snapshots()['revenue_by_category']})"
+SERVE_FUNNEL_SQL = f"select *, count(*) over ()::bigint as row_count from ({_duck_snapshots()['conversion_funnel']})"
+SERVE_TOP_PRODUCTS_SQL = f"select *, count(*) over ()::bigint as row_count from ({_duck_snapshots()['top_products']})"
+SERVE_HOURLY_ACTIVITY_SQL = (f"select *, count(*) over ()::bigint as row_count "
+                             f"from ({_duck_snapshots()['hourly_activity']})")

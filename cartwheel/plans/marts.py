@@ -46,3 +46,13 @@ def build_marts(spark: SparkSession, silver: DataFrame, marts_root: str) -> Data
              .select(F.lit(name).alias("relation"), F.lit(kind).alias("kind"), "row_count")
              for name, kind, df in rows]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def _duck_build_marts() -> str:
+    from cartwheel.operators.metrics import DAILY_FUNNEL_SQL, DAILY_REVENUE_SQL
+    return (f"select 'staging_events' as relation, 'view' as kind, count(*)::bigint as row_count from silver_events"
+            f"\nunion all select 'daily_revenue', 'table', count(*)::bigint from ({DAILY_REVENUE_SQL})"
+            f"\nunion all select 'daily_funnel', 'table', count(*)::bigint from ({DAILY_FUNNEL_SQL})")
+
+
+BUILD_MARTS_SQL = _duck_build_marts()

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators.clean import clean_events, dedup_events
-from cartwheel.operators.quality import check_counts, check_results, check_summary, gate_checks, row_codes
+from cartwheel.operators.quality import (GATE_CHECKS, check_counts, check_results, check_summary, gate_checks,
+                                         row_codes)
 from cartwheel.sources.layers import day_path, is_complete, write_days, write_marker
 from cartwheel.sources.deadletters import write_dead_letters
 from cartwheel.session import shared_dir
@@ -110,3 +111,66 @@ def quarantine(spark: SparkSession, bronze: DataFrame, silver_root: str, report_
             write_marker(spark, f"{day_path(silver_root, d)}/_SUCCESS")
     quarantined = bad.select("batch_date", "source_partition", "source_offset", "event_id", "errors")
     return quarantined, summary
+
+
+# ---- DuckDB statements of the gate over all Bronze days ----
+
+def _duck_prepared() -> str:
+    from cartwheel.operators.clean import DEDUP_EVENTS_SQL, duck_clean
+    cleaned = duck_clean("d").replace("\nfrom d", ', "timestamp_raw" as raw_timestamp\nfrom d')
+    return f"""with d as ({DEDUP_EVENTS_SQL}),
+d2 as (select *, "timestamp" as timestamp_raw from d),
+c as ({cleaned.replace('from d', 'from d2')}),"""
+
+
+def _duck_checks() -> str:
+    from cartwheel.operators.quality import duck_check_results
+    return _duck_prepared() + duck_check_results("c")
+
+
+RUN_QUALITY_CHECKS_SQL = _duck_checks()
+
+CHECK_FAILURE_RATES_SQL = f"""
+select batch_date, "check", failed_rows, records,
+       case when records = 0 then null else failed_rows::double / records * 100 end as failure_pct
+from ({RUN_QUALITY_CHECKS_SQL}) where "check" not like 'column_exists:%'
+"""
+
+BUILD_SILVER_DAY_SQL = f"""
+with res as ({RUN_QUALITY_CHECKS_SQL})
+select 'silver' as layer, batch_date, max(records)::bigint as records, 11 as checks_total,
+       (count(*) filter (where status = 'PASS'))::int as checks_passed,
+       (count(*) filter (where status = 'FAIL'))::int as checks_failed,
+       case when count(*) filter (where status = 'FAIL') = 0 then 'PASSED' else 'FAILED' end as overall,
+       coalesce(list("check" order by i) filter (where status = 'FAIL'), []) as failed_checks
+from (select *, list_position([{", ".join("'" + c[0] + "'" for c in GATE_CHECKS)}], "check") as i from res)
+group by batch_date
+"""
+
+LAYER_COUNTS_SQL = f"""
+with s as ({BUILD_SILVER_DAY_SQL}),
+b as (select batch_date, count(*)::bigint as rows_read from bronze_events group by batch_date)
+select b.batch_date, rows_read, rows_read - s.records as duplicates_removed,
+       case when overall = 'PASSED' then s.records else 0 end::bigint as rows_written
+from b join s on b.batch_date = s.batch_date
+"""
+
+BACKFILL_DAYS_SQL = f"""
+with s as ({BUILD_SILVER_DAY_SQL})
+select batch_date, overall, case when overall = 'PASSED' then records else 0 end::bigint as rows_written,
+       batch_date = (select max(batch_date) from s) and overall = 'PASSED' as gold_refreshed
+from s
+"""
+
+QUARANTINE_BAD_ROWS_SQL = _duck_prepared() + """
+q as (select batch_date, source_partition, source_offset, event_id, list_filter([
+  case when event_id is null then 'null:event_id' end,
+  case when event_type is null then 'null:event_type' end,
+  case when not coalesce(event_type in ('page_view', 'add_to_cart', 'checkout', 'payment_success',
+                                        'payment_failed'), false) then 'invalid_value:event_type' end,
+  case when not coalesce(total_amount between 0 and 100000000, false) then 'out_of_range:total_amount' end,
+  case when not coalesce(quantity between 0 and 1000, false) then 'out_of_range:quantity' end,
+  case when raw_timestamp is not null and "timestamp" is null then 'unparseable:timestamp' end],
+  lambda x: x is not null) as errors from c)
+select * from q where len(errors) > 0
+"""

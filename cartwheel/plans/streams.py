@@ -72,3 +72,24 @@ def stream_dlq_error_counts(spark: SparkSession, root: str) -> DataFrame:
     sq.await_all(sq.start_dlq_error_counts(stream, f"{ws}/counts", f"{ws}/checkpoint"))
     return (spark.read.schema("error_code string, count bigint").parquet(f"{ws}/counts")
             .orderBy(F.desc("count"), F.asc("error_code")))
+
+
+# ---- DuckDB statements of the drained streams' results ----
+
+def _duck_stream_funnel() -> str:
+    from cartwheel.operators.ingest import DUCK_PARSED_MESSAGES, duck_errors
+    rows = "\nunion all ".join(
+        f"select {i} as i, '{st}' as stage, count(*) filter (where ok and kind = '{st}') as n, "
+        f"count(*) filter (where ok and kind = 'page_view') as pv from v"
+        for i, st in enumerate(FUNNEL_STAGES))
+    return DUCK_PARSED_MESSAGES + f""", v as (
+  select len({duck_errors('bronze')}) = 0 as ok,
+         case when obj and json_type(t, '$.event_type') = 'VARCHAR'
+              then json_extract_string(t, '$.event_type') end as kind from p),
+s as ({rows})
+select stage, n::bigint as count,
+       case when pv = 0 then null else round_even(n::double / pv * 100, 1) end as conversion_rate_pct
+from s order by i"""
+
+
+STREAM_FUNNEL_COUNTS_SQL = _duck_stream_funnel()

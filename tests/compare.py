@@ -23,6 +23,8 @@ def duck(root: str):
 
 
 def _norm(v):
+    if isinstance(v, (bytes, bytearray)):
+        return bytes(v)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, decimal.Decimal):
