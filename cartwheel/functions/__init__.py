@@ -3,11 +3,3 @@
 Everything here returns a ``Column`` built from Spark built-ins, so it runs in
 the JVM inside whole-stage code generation and needs no Python per row.
 """
-
-from cartwheel.functions.json_fields import (
-    field, has_key, is_integer, is_json_null, is_object, is_string, message_text, parse_message,
-    json_text_or_string,
-)
-from cartwheel.functions.rates import pct_half_even, pct_half_up, pct_times_hundred_first
-from cartwheel.functions.timefmt import parse_event_time, utc_date
-from cartwheel.functions.validation import bronze_errors, event_errors

@@ -1,19 +1,27 @@
 """Reading JSON event text by key presence and JSON type.
 
-Messages are parsed once into Spark's VARIANT type.  Unlike ``from_json``,
-a variant keeps three cases apart that the event rules depend on: a key that
-is absent (SQL null from ``variant_get``), a key whose value is JSON ``null``
-(a variant null), and a key with a value of the wrong JSON type (visible
-through ``schema_of_variant``).
+Messages are parsed once into Spark's VARIANT type and cast once into a
+struct of variants per level (the event, its ``user``, its ``product``).
+Unlike ``from_json``, this keeps three cases apart that the event rules
+depend on: a key that is absent (a null struct field), a key whose value is
+JSON ``null`` (a variant null) and a key with a value of the wrong JSON type
+(visible through ``schema_of_variant``).  Keys match case-sensitively.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.schemas import FLAT_FIELDS
+
+# Top-level, user and product keys of an event, as the producer writes them.
+TOP_KEYS = ("event_id", "event_type", "timestamp", "session_id", "device", "platform", "user", "product",
+            "quantity", "total_amount")
+USER_KEYS = ("user_id", "name", "email", "city", "age")
+PRODUCT_KEYS = ("id", "name", "price", "category")
 # Variant type names that a JSON integer can take.
-_INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
 def message_text(value: Column) -> Column:
@@ -33,39 +41,32 @@ def parse_message(text: Column) -> Column:
     return F.when(trailing_ok, v)
 
 
-def field(v: Column, path: str) -> Column:
-    """The variant at a dotted ``path``; SQL null when the key is absent."""
-    return F.variant_get(v, f"$.{path}", "variant")
-
-
-def kind(x: Column) -> Column:
-    """JSON type name of a variant value (OBJECT<...>, STRING, BIGINT, VOID ...)."""
-    return F.schema_of_variant(x)
-
-
-def is_object(x: Column) -> Column:
-    """True when the variant is a JSON object; false for absent values."""
-    return F.coalesce(kind(x).startswith("OBJECT"), F.lit(False))
-
+def _variant_struct(keys) -> str:
+    return "struct<" + ", ".join(f"`{k}`: variant" for k in keys) + ">"
 
-def is_json_null(x: Column) -> Column:
-    """True when the value is present and JSON null."""
-    return F.coalesce(F.is_variant_null(x), F.lit(False))
 
+def leaf(path: str) -> Column:
+    """A flat field's variant from the parsed parts (``user.name`` -> ``user.name``)."""
+    return F.col(path) if "." in path else F.col("top")[path]
 
-def is_string(x: Column) -> Column:
-    return F.coalesce(kind(x) == "STRING", F.lit(False))
 
+def event_parts(df: DataFrame, text_col: str = "text") -> DataFrame:
+    """Add the parsed parts of the event text in ``text_col``.
 
-def is_integer(x: Column) -> Column:
-    return F.coalesce(kind(x).isin(*_INTEGER_KINDS), F.lit(False))
-
-
-def has_key(v: Column, path: str) -> Column:
-    """True when ``path`` exists, even with a null value."""
-    return field(v, path).isNotNull()
-
-
-def json_text_or_string(x: Column) -> Column:
-    """A string value as itself; any other value as its JSON text ('null' for null)."""
-    return F.when(is_string(x), F.variant_get(x, "$", "string")).otherwise(F.to_json(x))
+    ``event`` (the whole variant), ``top`` (null unless the text is one JSON
+    object), ``user`` and ``product`` (null unless objects) and ``kinds`` (the
+    JSON type of each flat field).  Each step is its own projection, so every
+    part is computed once per row and then only referenced.
+    """
+    out = df.withColumn("event", parse_message(F.col(text_col)))
+    out = out.withColumn("top", F.try_variant_get(F.col("event"), "$", _variant_struct(TOP_KEYS)))
+    out = out.withColumn("user", F.try_variant_get(F.col("top.user"), "$", _variant_struct(USER_KEYS))) \
+        .withColumn("product", F.try_variant_get(F.col("top.product"), "$", _variant_struct(PRODUCT_KEYS)))
+    kinds = F.struct(*[F.schema_of_variant(leaf(path)).alias(name) for name, path, _ in FLAT_FIELDS])
+    return out.withColumn("kinds", kinds)
+
+
+def text_value(path: str, kind_of: str) -> Column:
+    """A field as text: a JSON string as itself, anything else as its JSON text."""
+    x = leaf(path)
+    return F.when(F.col("kinds")[kind_of] == "STRING", F.variant_get(x, "$", "string")).otherwise(F.to_json(x))

@@ -4,6 +4,12 @@ Two rule sets exist.  ``event_errors`` is the consumer's rule: the keys that
 every downstream reader needs.  ``bronze_errors`` adds what flattening into
 Bronze needs: every flat field present and of the right JSON type.  Both
 return an ``array<string>`` that is empty, never null, for a valid message.
+
+Both read the parts of a parsed message (see
+:func:`cartwheel.functions.json_fields.event_parts`): ``top`` (the top-level
+keys as variants, null when the text is not one JSON object), ``user`` and
+``product`` (their keys, null when the value is not an object) and ``kinds``
+(the JSON type name of every flat field, null when absent).
 """
 
 from __future__ import annotations
@@ -11,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cartwheel.functions.json_fields import field, has_key, is_integer, is_json_null, is_object, is_string
+from cartwheel.functions.json_fields import INTEGER_KINDS, leaf
 from cartwheel.schemas import FLAT_FIELDS
 
 MALFORMED = "malformed_json"
@@ -31,25 +37,25 @@ def _missing(path: str) -> Column:
     return F.lit(f"missing_field:{path}")
 
 
-def _event_codes(v: Column) -> list[Column]:
-    codes = [F.when(~has_key(v, k), _missing(k)) for k in REQUIRED_KEYS]
-    codes += [F.when(has_key(v, parent) & ~has_key(v, f"{parent}.{key}"), _missing(f"{parent}.{key}"))
+def _event_codes() -> list[Column]:
+    top = F.col("top")
+    codes = [F.when(top[k].isNull(), _missing(k)) for k in REQUIRED_KEYS]
+    codes += [F.when(top[parent].isNotNull() & leaf(f"{parent}.{key}").isNull(), _missing(f"{parent}.{key}"))
               for parent, key in REQUIRED_NESTED]
     return codes
 
 
-def _bronze_codes(v: Column) -> list[Column]:
+def _bronze_codes() -> list[Column]:
     codes = []
     for path in BRONZE_KEYS:
-        absent = ~has_key(v, path)
+        absent = leaf(path).isNull()
         if "." in path:
-            absent = is_object(field(v, path.split(".")[0])) & absent
+            absent = F.col(path.split(".")[0]).isNotNull() & absent
         codes.append(F.when(absent, _missing(path)))
-    wrong = [
-        ~is_json_null(field(v, p)) & has_key(v, p)
-        & ~(is_integer(field(v, p)) if k == "integer" else is_string(field(v, p)))
-        for _, p, k in FLAT_FIELDS
-    ]
+    kinds = F.col("kinds")
+    wrong = [kinds[name].isNotNull() & (kinds[name] != "VOID")
+             & ~kinds[name].isin(*(INTEGER_KINDS if k == "integer" else ("STRING",)))
+             for name, _, k in FLAT_FIELDS]
     mismatch = wrong[0]
     for w in wrong[1:]:
         mismatch = mismatch | w
@@ -57,24 +63,24 @@ def _bronze_codes(v: Column) -> list[Column]:
     return codes
 
 
-def _codes(v: Column, parts: list[Column]) -> Column:
-    ok = is_object(v)
-    return F.when(ok, F.array_compact(F.array(*parts))).otherwise(F.array(F.lit(MALFORMED)))
+def _codes(parts: list[Column]) -> Column:
+    return F.when(F.col("top").isNotNull(), F.array_compact(F.array(*parts))) \
+        .otherwise(F.array(F.lit(MALFORMED)))
 
 
-def event_errors(v: Column) -> Column:
-    """Error codes of the consumer's rule for a parsed message ``v``.
+def event_errors() -> Column:
+    """Error codes of the consumer's rule.
 
     ``[malformed_json]`` for null, empty, unparseable or non-object text;
     otherwise ``missing_field:<key>`` for each absent required key, then for
     ``user.name`` / ``product.name`` when the parent is present but is not an
     object holding that key.  A key present with a null value is present.
     """
-    return _codes(v, _event_codes(v))
+    return _codes(_event_codes())
 
 
-def bronze_errors(v: Column) -> Column:
+def bronze_errors() -> Column:
     """Error codes of the Bronze rule: the consumer's codes, then the other
     absent flat fields (nested ones only under an object parent), then one
     ``schema_mismatch`` when any present non-null field has the wrong JSON type."""
-    return _codes(v, _event_codes(v) + _bronze_codes(v))
+    return _codes(_event_codes() + _bronze_codes())

@@ -7,11 +7,12 @@ them aggregates, so each runs as a narrow, per-partition projection.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions.json_fields import field, is_integer, json_text_or_string, message_text, parse_message
+from cartwheel.functions.json_fields import INTEGER_KINDS, event_parts, leaf, message_text, text_value
 from cartwheel.functions.validation import bronze_errors, event_errors
 from cartwheel.schemas import FLAT_FIELDS
 
@@ -37,15 +38,27 @@ def iso_clock(at: dt.datetime | str | None) -> Column:
 
 
 def parse_messages(messages: DataFrame, rule: str = "event") -> DataFrame:
-    """Add ``text`` (the value as UTF-8), ``event`` (a variant) and ``errors``.
+    """Add ``text`` (the value as UTF-8), the parsed parts of the event and
+    ``errors``.
 
     ``rule`` is ``"event"`` for the consumer's rule or ``"bronze"`` for the
     stricter rule that loading into Bronze needs.
     """
-    text = message_text(F.col("value"))
-    out = messages.withColumn("text", text).withColumn("event", parse_message(F.col("text")))
-    errors = event_errors(F.col("event")) if rule == "event" else bronze_errors(F.col("event"))
-    return out.withColumn("errors", errors)
+    return check_text(messages.withColumn("text", message_text(F.col("value"))), rule)
+
+
+def check_text(df: DataFrame, rule: str = "event", text_col: str = "text") -> DataFrame:
+    """Parse the event text in ``text_col`` and add its ``errors`` under ``rule``.
+
+    The result carries named metrics (messages seen, valid messages) that
+    Spark reports per job or micro-batch.  The metrics node also keeps later
+    filters on ``errors`` from being pushed below the parse, where each
+    reference to a parsed part would parse the text again.
+    """
+    out = event_parts(df, text_col)
+    out = out.withColumn("errors", event_errors() if rule == "event" else bronze_errors())
+    return out.observe(f"parsed_messages_{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("messages"),
+                       F.count_if(F.size("errors") == 0).alias("valid"))
 
 
 def validate_events(messages: DataFrame) -> DataFrame:
@@ -78,10 +91,10 @@ def dead_letter_envelopes(invalid: DataFrame, failed_at=None) -> DataFrame:
         F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"))
 
 
-def _flat_value(v: Column, path: str, kind: str) -> Column:
-    x = field(v, path)
+def _flat_value(name: str, path: str, kind: str) -> Column:
+    x = leaf(path)
     if kind == "integer":
-        return F.when(is_integer(x), F.variant_get(x, "$", "bigint"))
+        return F.when(F.col("kinds")[name].isin(*INTEGER_KINDS), F.variant_get(x, "$", "bigint"))
     return F.try_variant_get(x, "$", "string")
 
 
@@ -89,30 +102,28 @@ def flatten_events(valid: DataFrame, ingested_at=None, extra=()) -> DataFrame:
     """Lift ``user.*`` and ``product.*`` of parsed valid messages to prefixed
     Bronze columns, copy text exactly, and stamp ``ingested_at`` (ISO text).
     ``extra`` columns (computed from the message) are appended."""
-    v = F.col("event")
-    cols = [_flat_value(v, path, kind).alias(name) for name, path, kind in FLAT_FIELDS]
+    cols = [_flat_value(name, path, kind).alias(name) for name, path, kind in FLAT_FIELDS]
     return valid.select(*cols, iso_clock(ingested_at).alias("ingested_at"),
                         F.col("partition").alias("source_partition"),
                         F.col("offset").alias("source_offset"), *extra)
 
 
-def _amount_text(v: Column) -> Column:
-    x = field(v, "total_amount")
-    amount = F.variant_get(x, "$", "bigint")
-    return F.when(is_integer(x) & (amount != 0), F.concat(F.lit("Rp "), F.format_number(amount, 0))) \
+def _amount_text() -> Column:
+    amount = F.variant_get(leaf("total_amount"), "$", "bigint")
+    is_int = F.coalesce(F.col("kinds.total_amount").isin(*INTEGER_KINDS), F.lit(False))
+    return F.when(is_int & (amount != 0), F.concat(F.lit("Rp "), F.format_number(amount, 0))) \
         .otherwise(F.lit("no amount"))
 
 
 def event_summaries(parsed_valid: DataFrame) -> DataFrame:
     """One readable line per valid message:
     ``[OK] [<offset>] <type> | <user name> | <product name> | <amount>``."""
-    v = F.col("event")
     line = F.concat(
         F.lit("[OK] ["), F.col("offset").cast("string"), F.lit("] "),
-        json_text_or_string(field(v, "event_type")), F.lit(" | "),
-        json_text_or_string(field(v, "user.name")), F.lit(" | "),
-        json_text_or_string(field(v, "product.name")), F.lit(" | "),
-        _amount_text(v))
+        text_value("event_type", "event_type"), F.lit(" | "),
+        text_value("user.name", "user_name"), F.lit(" | "),
+        text_value("product.name", "product_name"), F.lit(" | "),
+        _amount_text())
     return parsed_valid.select(F.col("partition").alias("source_partition"),
                                F.col("offset").alias("source_offset"), line.alias("summary"))
 

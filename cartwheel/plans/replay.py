@@ -13,9 +13,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.functions.json_fields import field, has_key, is_object, parse_message
-from cartwheel.functions.validation import bronze_errors
-from cartwheel.operators.ingest import flatten_events
+from cartwheel.functions.json_fields import parse_message
+from cartwheel.operators.ingest import check_text, flatten_events
 from cartwheel.schemas import BRONZE
 from cartwheel.sources.layers import path_exists
 
@@ -38,10 +37,12 @@ def repair_page_view_measures(text: Column) -> Column:
     ``page_view``; every other text is returned unchanged.
     """
     v = parse_message(text)
-    fix = is_object(v) & (F.try_variant_get(field(v, "event_type"), "$", "string") == "page_view")
+    keys = F.json_object_keys(text)
+    is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    fix = is_obj & (F.try_variant_get(v, "$.event_type", "string") == "page_view")
     add = F.array_compact(F.array(
-        F.when(~has_key(v, "quantity"), F.lit('"quantity": null')),
-        F.when(~has_key(v, "total_amount"), F.lit('"total_amount": null'))))
+        F.when(~F.array_contains(keys, "quantity"), F.lit('"quantity": null')),
+        F.when(~F.array_contains(keys, "total_amount"), F.lit('"total_amount": null'))))
     body = F.rtrim(text)
     inner = F.substring(body, 1, F.length(body) - 1)
     empty_obj = F.size(F.json_object_keys(text)) == 0
@@ -60,10 +61,9 @@ def replay(spark: SparkSession, dlq: DataFrame, loaded_ids: DataFrame, bronze_ro
     """
     env = latest_envelopes(dlq)
     text = repair_page_view_measures(F.col("original_event"))
-    checked = env.select("source_partition", "source_offset", "source_topic",
-                         text.alias("text")).withColumn("event", parse_message(F.col("text")))
-    checked = checked.withColumn("errors", bronze_errors(F.col("event"))).withColumn(
-        "event_id", F.try_variant_get(field(F.col("event"), "event_id"), "$", "string"))
+    checked = check_text(env.select("source_partition", "source_offset", "source_topic", text.alias("text")),
+                         rule="bronze")
+    checked = checked.withColumn("event_id", F.try_variant_get(F.col("top.event_id"), "$", "string"))
     done = replayed_offsets(spark, replay_root)
     ids = loaded_ids.select(F.col("event_id").alias("_loaded")).where(F.col("_loaded").isNotNull()).distinct()
     marked = (checked.join(ids, checked["event_id"] == ids["_loaded"], "left")
@@ -72,11 +72,11 @@ def replay(spark: SparkSession, dlq: DataFrame, loaded_ids: DataFrame, bronze_ro
                .when(F.col("_loaded").isNotNull() | F.col("_done").isNotNull(), "already_loaded")
                .otherwise("replayed"))
     result = marked.select("source_partition", "source_offset", "event_id", outcome.alias("outcome"),
-                           "errors", "event", "source_topic").checkpoint(eager=True)
+                           "errors", "text", "source_topic").checkpoint(eager=True)
     fresh = result.where(F.col("outcome") == "replayed")
     if not fresh.isEmpty():
-        msgs = fresh.select(F.col("source_partition").alias("partition"),
-                            F.col("source_offset").alias("offset"), "event")
+        msgs = check_text(fresh.select(F.col("source_partition").alias("partition"),
+                                       F.col("source_offset").alias("offset"), "text"), rule="bronze")
         rows = flatten_events(msgs, ingested_at=run_time).withColumn("batch_date", F.lit(day).cast("date"))
         rows.select(*BRONZE.fieldNames()).write.mode("append").partitionBy("batch_date").parquet(bronze_root)
         fresh.select("source_partition", "source_offset").write.mode("append").parquet(replay_root)

@@ -89,7 +89,7 @@ def start_funnel_counts(stream: DataFrame, path: str, checkpoint: str,
                         available_now: bool = True) -> list[StreamingQuery]:
     """Running count of valid (Bronze rule) messages per funnel stage."""
     valid, _ = split_routes(parse_messages(stream, rule="bronze"))
-    kind = F.try_variant_get(F.col("event"), "$.event_type", "string")
+    kind = F.try_variant_get(F.col("top.event_type"), "$", "string")
     counts = valid.agg(*[F.count_if(kind == F.lit(s)).alias(s) for s in FUNNEL_STAGES])
     return [_complete_to_folder(counts, path, checkpoint, available_now)]
 

@@ -1,31 +1,19 @@
 import os
-import tempfile
 
 import pytest
 
-from cartwheel.session import build_session
+from cartwheel.session import build_session, shared_dir
 
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[4]", "cartwheel-tests", shuffle_partitions=8,
-                      extra={"spark.checkpoint.dir": tempfile.mkdtemp(prefix="cartwheel-test-ckpt-")})
+    s = build_session("local[4]", "cartwheel-tests", shuffle_partitions=8)
+    shared_dir(s)
     yield s
     s.stop()
 
 
 @pytest.fixture(scope="session")
 def data_dir():
-    """Folder holding the sf0.001, sf0.01 and sf0.1 test tables."""
+    """Folder holding the sf0.001, sf0.01 and sf0.1 test tables (and the odd copy)."""
     return os.environ["TEST_DATA_DIR"]
-
-
-@pytest.fixture(scope="session")
-def sf001(data_dir):
-    return os.path.join(data_dir, "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def odd_dir(data_dir):
-    return os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(data_dir, "odd")) else os.path.join(data_dir, "odd")

@@ -69,8 +69,6 @@ ORDERED = {"revenue_by_category", "conversion_funnel", "top_products", "hourly_a
 def tables(request, data_dir):
     import os
     root = os.path.join(data_dir, request.param)
-    if not os.path.isdir(root):
-        root = os.path.join(os.path.dirname(data_dir.rstrip("/")), request.param)
     return root, duck(root)
 
 
