@@ -340,3 +340,59 @@ def duck_profile(table: str, schema) -> str:
         f"select '{f.name}' as column_name, '{f.dataType.simpleString()}' as data_type, "
         f"count(*) filter (where \"{f.name}\" is null)::bigint as null_count, count(*)::bigint as total_rows "
         f"from {table}" for f in schema.fields)
+
+
+# ---- duplicate diagnostics ----
+
+def retry_conflicts(bronze: DataFrame) -> DataFrame:
+    """Event ids that occur more than once in a Bronze day, with how their
+    copies differ: the number of copies, of distinct amounts, the amount of
+    the copy that deduplication keeps (lowest partition and offset) and the
+    largest amount seen.  Null ids are left out (the gate reports them)."""
+    first = F.min_by("total_amount", F.struct("source_partition", "source_offset"))
+    return (bronze.where(F.col("event_id").isNotNull())
+            .groupBy("batch_date", "event_id")
+            .agg(F.count(F.lit(1)).alias("copies"),
+                 F.count_distinct("total_amount").alias("distinct_amounts"),
+                 first.alias("kept_amount"), F.max("total_amount").alias("max_amount"))
+            .where(F.col("copies") > 1))
+
+
+RETRY_CONFLICTS_SQL = """
+select batch_date, event_id, count(*)::bigint as copies, count(distinct total_amount)::bigint as distinct_amounts,
+       arg_min_null(total_amount, (source_partition, source_offset)) as kept_amount, max(total_amount) as max_amount
+from bronze_events where event_id is not null
+group by batch_date, event_id having count(*) > 1
+"""
+
+
+def repeat_events_by_day(silver: DataFrame) -> DataFrame:
+    """Per processing day: events, events whose id was already loaded on an
+    earlier day, and the payment revenue those repeats add to the marts.
+
+    Copies are first combined per (event id, day), so the window that finds
+    each id's first day sees at most one row per day, however often a
+    producer retried one event.
+    """
+    from pyspark.sql import Window
+    per_day = silver.groupBy("event_id", "batch_date").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.when(F.col("event_type") == "payment_success", F.col("total_amount"))
+              .otherwise(F.lit(0).cast("bigint"))).alias("paid"))
+    first_day = F.min("batch_date").over(Window.partitionBy("event_id"))
+    marked = per_day.withColumn("repeat", F.col("batch_date") > first_day)
+    return marked.groupBy("batch_date").agg(
+        F.sum("n").alias("events"),
+        F.coalesce(F.sum(F.when(F.col("repeat"), F.col("n"))), F.lit(0)).cast("bigint").alias("repeated_events"),
+        F.coalesce(F.sum(F.when(F.col("repeat"), F.col("paid"))), F.lit(0)).cast("bigint").alias("repeated_revenue"))
+
+
+REPEAT_EVENTS_BY_DAY_SQL = """
+with f as (select event_id, min(batch_date) as first_day from silver_events group by event_id)
+select s.batch_date, count(*)::bigint as events,
+       count(*) filter (where s.batch_date > f.first_day)::bigint as repeated_events,
+       coalesce(sum(case when s.batch_date > f.first_day and event_type = 'payment_success'
+                         then total_amount else 0 end), 0)::bigint as repeated_revenue
+from silver_events s join f on s.event_id = f.event_id
+group by s.batch_date
+"""

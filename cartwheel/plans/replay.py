@@ -20,12 +20,13 @@ from cartwheel.sources.layers import path_exists
 
 
 def latest_envelopes(dlq: DataFrame) -> DataFrame:
-    """One envelope per source message: the one with the latest ``failed_at``.
+    """One envelope per source message: the one with the latest ``failed_at``;
+    among envelopes written at the same instant, the greatest text.
 
-    ``max_by`` is combined before the shuffle, so a message dead-lettered many
-    times costs one partial row per task.
+    The maximum is combined before the shuffle, so a message dead-lettered
+    many times costs one partial row per task.
     """
-    latest = F.max_by(F.struct("original_event", "failed_at", "source_topic"), "failed_at")
+    latest = F.max(F.struct("failed_at", "original_event", "source_topic"))
     return (dlq.groupBy("source_partition", "source_offset").agg(latest.alias("e"))
             .select("source_partition", "source_offset", "e.*"))
 
@@ -65,8 +66,13 @@ def replay(spark: SparkSession, dlq: DataFrame, loaded_ids: DataFrame, bronze_ro
                          rule="bronze")
     checked = checked.withColumn("event_id", F.try_variant_get(F.col("top.event_id"), "$", "string"))
     done = replayed_offsets(spark, replay_root)
-    ids = loaded_ids.select(F.col("event_id").alias("_loaded")).where(F.col("_loaded").isNotNull()).distinct()
-    marked = (checked.join(ids, checked["event_id"] == ids["_loaded"], "left")
+    # Semi-join the loaded ids against the dead letters' ids first: only the
+    # matching ids survive the (possibly broadcast) join, and only they are
+    # de-duplicated, instead of every id ever loaded.
+    wanted = checked.select("event_id").where(F.col("event_id").isNotNull())
+    hits = loaded_ids.select("event_id").join(wanted, "event_id", "left_semi").distinct() \
+        .withColumn("_loaded", F.lit(True))
+    marked = (checked.join(hits, "event_id", "left")
               .join(done.withColumn("_done", F.lit(True)), ["source_partition", "source_offset"], "left"))
     outcome = (F.when(F.size("errors") > 0, "still_invalid")
                .when(F.col("_loaded").isNotNull() | F.col("_done").isNotNull(), "already_loaded")

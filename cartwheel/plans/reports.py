@@ -249,3 +249,13 @@ def ingest_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return out.select("partition", "messages", "valid", "dead_lettered",
                       ((F.col("valid") + F.col("dead_lettered")) == F.col("messages")).alias("balanced"),
                       "min_offset", "max_offset")
+
+
+def retry_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze event ids with several copies in a day and how their amounts differ."""
+    return quality.retry_conflicts(_bronze(spark, root))
+
+
+def repeat_events_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per Silver day: events repeated from earlier days and the revenue they add."""
+    return quality.repeat_events_by_day(_silver(spark, root))

@@ -57,6 +57,8 @@ CASES = {
     "stream_event_summaries": (streams.stream_event_summaries, ingest.EVENT_SUMMARIES_SQL),
     "stream_funnel_counts": (streams.stream_funnel_counts, streams.STREAM_FUNNEL_COUNTS_SQL),
     "stream_dlq_error_counts": (streams.stream_dlq_error_counts, deadletters.DLQ_ERROR_BREAKDOWN_SQL),
+    "retry_conflicts": (reports.retry_conflicts, quality.RETRY_CONFLICTS_SQL),
+    "repeat_events_by_day": (reports.repeat_events_by_day, quality.REPEAT_EVENTS_BY_DAY_SQL),
 }
 
 # Reports whose row order is part of the result.
