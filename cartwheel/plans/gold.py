@@ -10,6 +10,7 @@ a rerun never mistakes a half-written set for a finished one.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -71,8 +72,15 @@ def build_gold(spark: SparkSession, silver: DataFrame, gold_root: str, day=None,
     rows = silver.where(F.col("batch_date") == F.lit(day).cast("date")).select(*_USED)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for name, build in SNAPSHOTS.items():
-            write_gold(build(rows), f"{gold_root}/{name}")
+        rows.count()
+        # The seven aggregations are independent small jobs over the same
+        # cached day; submitting them together lets the scheduler run them
+        # side by side instead of leaving executors idle between them.
+        with ThreadPoolExecutor(max_workers=len(SNAPSHOTS)) as pool:
+            done = [pool.submit(write_gold, build(rows), f"{gold_root}/{name}")
+                    for name, build in SNAPSHOTS.items()]
+            for f in done:
+                f.result()
     finally:
         rows.unpersist()
     if day is not None:

@@ -55,7 +55,7 @@ def run_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     the results as each day's quality report."""
     ws = Workspace(spark, "quality-checks")
     prepared = silver_job.prepare_days(read_table(spark, root, "bronze_events"))
-    _, _, results, summary = silver_job.evaluate_gate(prepared)
+    _, _, results, summary = silver_job.evaluate_gate(prepared, durable=True)
     silver_job.save_report(results, summary, ws.reports)
     return read_layer(spark, f"{ws.reports}/checks", CHECK_RESULT).select(*CHECK_RESULT.fieldNames())
 

@@ -28,10 +28,17 @@ def prepare_days(bronze: DataFrame) -> DataFrame:
     return clean_events(dedup_events(bronze), keep_raw_timestamp=True)
 
 
-def evaluate_gate(prepared: DataFrame):
-    """(checks, wide per-day counts, per-check results, per-day summary)."""
+def evaluate_gate(prepared: DataFrame, durable: bool = False):
+    """(checks, wide per-day counts, per-check results, per-day summary).
+
+    With ``durable`` the counts (one small row per day) are computed now and
+    checkpointed, so the report, the summary and the write decision all reuse
+    them instead of aggregating the days again.
+    """
     checks = gate_checks(prepared.columns)
     counts = check_counts(prepared, checks)
+    if durable:
+        counts = _durable(counts)
     return checks, counts, check_results(counts, checks), check_summary(counts, checks)
 
 
@@ -69,8 +76,7 @@ def build_silver(spark: SparkSession, bronze: DataFrame, silver_root: str, repor
     if not todo:
         return spark.createDataFrame([], summary_schema())
     prepared = _durable(prepare_days(bronze.where(F.col("batch_date").isin(todo))))
-    _, counts, results, summary = evaluate_gate(prepared)
-    summary = _durable(summary)
+    _, counts, results, summary = evaluate_gate(prepared, durable=True)
     save_report(results, summary, report_root)
     passed = [r.batch_date for r in summary.where(F.col("overall") == "PASSED").select("batch_date").collect()]
     if passed:
@@ -101,8 +107,7 @@ def quarantine(spark: SparkSession, bronze: DataFrame, silver_root: str, report_
         "source_partition", "source_offset")
     write_dead_letters(envelopes, dlq_root, unit)
     kept = prepared.where(F.size("errors") == 0).drop("errors")
-    _, counts, results, summary = evaluate_gate(kept)
-    summary = _durable(summary)
+    _, counts, results, summary = evaluate_gate(kept, durable=True)
     save_report(results, summary, report_root)
     passed = [r.batch_date for r in summary.where(F.col("overall") == "PASSED").select("batch_date").collect()]
     if passed:

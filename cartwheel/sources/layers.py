@@ -84,9 +84,13 @@ def read_layer(spark: SparkSession, root: str, schema: T.StructType,
 
 
 def write_gold(df: DataFrame, path: str) -> None:
-    """Replace an unpartitioned Gold snapshot; a snapshot is small (one row
-    per category, stage, hour or top-k entry), so it is written as one file."""
-    df.coalesce(1).write.mode("overwrite").parquet(path)
+    """Replace an unpartitioned Gold snapshot.
+
+    A snapshot is small (one row per category, stage, hour, product or top-k
+    entry), so it is gathered into one file; ``repartition(1)`` gathers only
+    the result and leaves the aggregation before it running in parallel.
+    """
+    df.repartition(1).write.mode("overwrite").parquet(path)
 
 
 def query_gold(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
