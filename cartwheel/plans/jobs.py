@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.functions.timefmt import utc_date
 from cartwheel.operators import ingest
 from cartwheel.operators.clean import union_batches
 from cartwheel.plans import bronze as bronze_job
@@ -25,15 +26,18 @@ from cartwheel.session import new_workspace
 from cartwheel.sources.layers import read_layer
 from cartwheel.sources.tables import read_table
 
-# The next processing day after the stored Bronze days, and its scheduled run time.
-NEXT_DAY = dt.date(2026, 3, 11)
-
-
 def scheduled_run(day: dt.date) -> dt.datetime:
     """The daily run starts at 06:00 local time."""
     return dt.datetime.combine(day, dt.time(6, 0))
 
 
+def next_processing_day(messages: DataFrame) -> dt.date:
+    """The processing day whose run loads what the topic holds now: the day
+    after the UTC broker date of the latest message (one small aggregate)."""
+    latest = messages.agg(F.max(utc_date(F.col("timestamp")))).first()[0]
+    return (latest or dt.date.today()) + dt.timedelta(days=1)
+
+
 class Workspace:
     """Folders of one job run: layers, stores and reports."""
 
@@ -60,12 +64,16 @@ def run_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     return read_layer(spark, f"{ws.reports}/checks", CHECK_RESULT).select(*CHECK_RESULT.fieldNames())
 
 
-def build_bronze_day(spark: SparkSession, root: str, day: dt.date = NEXT_DAY,
+def build_bronze_day(spark: SparkSession, root: str, day: dt.date | None = None,
                      run_time: dt.datetime | None = None) -> DataFrame:
-    """Load the topic tail after the saved offsets into Bronze day ``day``."""
+    """Load the topic tail after the saved offsets into Bronze day ``day``
+    (default: the day after the latest message), run at ``run_time``
+    (default: 06:00 of that day)."""
     ws = Workspace(spark, "bronze")
+    messages = read_table(spark, root, "event_messages")
+    day = day or next_processing_day(messages)
     return bronze_job.build_bronze_day(
-        spark, read_table(spark, root, "event_messages"), read_table(spark, root, "ingest_offsets"),
+        spark, messages, read_table(spark, root, "ingest_offsets"),
         ws.bronze, ws.dead_letters, ws.offsets, day, run_time or scheduled_run(day))
 
 
@@ -142,9 +150,11 @@ def build_marts(spark: SparkSession, root: str) -> DataFrame:
     return marts_job.build_marts(spark, read_table(spark, root, "silver_events"), ws.marts)
 
 
-def run_daily_chain(spark: SparkSession, root: str, day: dt.date = NEXT_DAY) -> DataFrame:
-    """Bronze, Silver gate, Gold and marts for one day; a failed stage blocks the rest."""
+def run_daily_chain(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
+    """Bronze, Silver gate, Gold and marts for one day (default: the day after
+    the latest message); a failed stage blocks the rest."""
     ws = Workspace(spark, "daily")
+    day = day or next_processing_day(read_table(spark, root, "event_messages"))
     stages: list[tuple[str, str, int]] = []
     ok = True
 
@@ -192,9 +202,11 @@ def run_daily_chain(spark: SparkSession, root: str, day: dt.date = NEXT_DAY) ->
     return spark.createDataFrame(stages, "stage string, status string, rows_written bigint")
 
 
-def replay_dead_letters(spark: SparkSession, root: str, day: dt.date = NEXT_DAY) -> DataFrame:
-    """Repair and revalidate dead letters; load those that now pass and are new."""
+def replay_dead_letters(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
+    """Repair and revalidate dead letters; load those that now pass and are new
+    into Bronze day ``day`` (default: the day after the latest message)."""
     ws = Workspace(spark, "replay")
+    day = day or next_processing_day(read_table(spark, root, "event_messages"))
     loaded = read_table(spark, root, "bronze_events").select("event_id").unionByName(
         read_table(spark, root, "silver_events").select("event_id"))
     return replay_job.replay(spark, read_table(spark, root, "dead_letters"), loaded, ws.bronze,

@@ -135,3 +135,32 @@ def test_publish_round_trip(spark, data_dir):
     b = sorted(map(repr, back.select(*cols).collect()))
     assert a == b
     assert encoded.where(~F.col("value").contains('"total_amount":')).count() == 0
+
+
+def test_daily_chain_runs_all_stages_on_a_clean_tail(spark, data_dir):
+    from cartwheel.plans import jobs
+    root = folder()
+    clean = [full_event(event_id=f"c{i}", event_type=t, timestamp=f"2026-03-08T0{i}:00:00")
+             for i, t in enumerate(["page_view", "add_to_cart", "checkout", "payment_success"])]
+    messages(spark, clean + ["{bad"], first_offset=50).write.parquet(f"{root}/event_messages.parquet")
+    spark.createDataFrame([(dt.date(2026, 3, 7), "shop-events", 0, 0, 50, RUN)], OFFSETS) \
+        .write.parquet(f"{root}/ingest_offsets.parquet")
+    read_table(spark, os.path.join(data_dir, "sf0.001"), "silver_events") \
+        .write.parquet(f"{root}/silver_events.parquet")
+    stages = {r.stage: (r.status, r.rows_written) for r in jobs.run_daily_chain(spark, root).collect()}
+    assert stages["bronze"] == ("succeeded", 4)
+    assert stages["silver"] == ("succeeded", 4)
+    assert stages["gold"][0] == "succeeded" and stages["gold"][1] > 0
+    assert stages["marts"][0] == "succeeded" and stages["marts"][1] > 0
+
+
+def test_daily_chain_blocks_after_a_failed_gate(spark):
+    from cartwheel.plans import jobs
+    root = folder()
+    bad = [full_event(event_id="r1", event_type="refund")]
+    messages(spark, bad).write.parquet(f"{root}/event_messages.parquet")
+    spark.createDataFrame([], OFFSETS).write.parquet(f"{root}/ingest_offsets.parquet")
+    spark.createDataFrame([], SILVER).write.parquet(f"{root}/silver_events.parquet")
+    stages = [(r.stage, r.status, r.rows_written) for r in jobs.run_daily_chain(spark, root).collect()]
+    assert stages == [("bronze", "succeeded", 1), ("silver", "failed", 0), ("gold", "blocked", 0),
+                      ("marts", "blocked", 0)]
