@@ -27,6 +27,11 @@ def paid_amount() -> Column:
     return F.when(is_paid(), F.col("total_amount")).otherwise(F.lit(0).cast("bigint"))
 
 
+def filter_event_type(df: DataFrame, kind: str) -> DataFrame:
+    """Rows of one event type (compared exactly); pushed down to the scan."""
+    return df.where(F.col("event_type") == F.lit(kind))
+
+
 def of_type(kind: str) -> Column:
     return F.count_if(F.col("event_type") == F.lit(kind))
 

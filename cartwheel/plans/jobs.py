@@ -25,6 +25,7 @@ from cartwheel.schemas import BRONZE, CHECK_RESULT, SILVER
 from cartwheel.session import new_workspace
 from cartwheel.sources.layers import read_layer
 from cartwheel.sources.tables import read_table
+from cartwheel.sources.topic import write_messages
 
 def scheduled_run(day: dt.date) -> dt.datetime:
     """The daily run starts at 06:00 local time."""
@@ -217,6 +218,5 @@ def publish_events(spark: SparkSession, root: str) -> DataFrame:
     """Encode Bronze rows as JSON event messages and write them to a text sink."""
     ws = Workspace(spark, "publish")
     encoded = ingest.encode_events(read_table(spark, root, "bronze_events"))
-    encoded.write.mode("overwrite").parquet(ws.topic)
-    encoded.select("value").write.mode("overwrite").text(f"{ws.topic}-text")
-    return spark.read.schema(encoded.schema).parquet(ws.topic)
+    write_messages(encoded, ws.topic, fmt="text")
+    return encoded

@@ -26,12 +26,17 @@ def audit_verdicts(silver: DataFrame) -> DataFrame:
     return quality.audit_verdicts(audits(silver, metrics.daily_funnel(silver), metrics.daily_revenue(silver)))
 
 
-def build_marts(spark: SparkSession, silver: DataFrame, marts_root: str) -> DataFrame:
+class AuditFailed(RuntimeError):
+    """At least one audit found violations (raised only in strict mode)."""
+
+
+def build_marts(spark: SparkSession, silver: DataFrame, marts_root: str, strict: bool = False) -> DataFrame:
     """Rebuild staging (a view) and the daily marts (tables), then audit.
 
-    The marts are fully replaced; the audit verdicts are saved next to them
-    and a failing audit does not stop the job.  Returns one row per built
-    relation with its kind and row count.
+    The marts are fully replaced; the audit verdicts are saved next to them.
+    A failing audit does not stop the job unless ``strict``, which raises
+    :class:`AuditFailed` after the verdicts are saved.  Returns one row per
+    built relation with its kind and row count.
     """
     staging = materialize(staging_events(silver), "staging_events", "view")
     revenue = materialize(metrics.daily_revenue(silver), "daily_revenue", "table",
@@ -40,6 +45,11 @@ def build_marts(spark: SparkSession, silver: DataFrame, marts_root: str) -> Data
                          f"{marts_root}/daily_funnel")
     verdicts = quality.audit_verdicts(audits(silver, funnel, revenue))
     verdicts.coalesce(1).write.mode("overwrite").parquet(f"{marts_root}/audit_verdicts")
+    if strict:
+        failing = [r.test for r in spark.read.parquet(f"{marts_root}/audit_verdicts")
+                   .where(F.col("should_error")).collect()]
+        if failing:
+            raise AuditFailed(f"audits failed: {', '.join(sorted(failing))}")
     rows = [("staging_events", "view", staging), ("daily_revenue", "table", revenue),
             ("daily_funnel", "table", funnel)]
     parts = [df.agg(F.count(F.lit(1)).alias("row_count"))

@@ -63,14 +63,25 @@ def pending_days(spark: SparkSession, bronze: DataFrame, silver_root: str,
     return [d for d in days if force or not is_complete(spark, day_path(silver_root, d))]
 
 
+class GateFailed(RuntimeError):
+    """The quality gate failed for at least one day; the report is saved."""
+
+    def __init__(self, failures: dict):
+        self.failures = failures
+        text = "; ".join(f"{d}: {', '.join(c)}" for d, c in sorted(failures.items()))
+        super().__init__(f"quality gate failed ({text})")
+
+
 def build_silver(spark: SparkSession, bronze: DataFrame, silver_root: str, report_root: str,
-                 force: bool = False, days=None) -> DataFrame:
+                 force: bool = False, days=None, strict: bool = False) -> DataFrame:
     """Clean, gate and write Silver for each pending Bronze day.
 
     Returns one summary row per evaluated day (layer, batch_date, records,
     checks_total, checks_passed, checks_failed, overall, failed_checks).
     A FAILED day keeps its report and gets no Silver; a PASSED day replaces
-    its Silver partition and then gets its ``_SUCCESS`` marker.
+    its Silver partition and then gets its ``_SUCCESS`` marker.  With
+    ``strict`` a failed day raises :class:`GateFailed` (naming the failed
+    checks) after the report is saved and the passing days are written.
     """
     todo = pending_days(spark, bronze, silver_root, force, days)
     if not todo:
@@ -83,6 +94,11 @@ def build_silver(spark: SparkSession, bronze: DataFrame, silver_root: str, repor
         write_days(prepared.where(F.col("batch_date").isin(passed)).drop("raw_timestamp"), silver_root)
         for d in passed:
             write_marker(spark, f"{day_path(silver_root, d)}/_SUCCESS")
+    if strict:
+        failed = {r.batch_date: list(r.failed_checks)
+                  for r in summary.where(F.col("overall") == "FAILED").collect()}
+        if failed:
+            raise GateFailed(failed)
     return summary
 
 

@@ -93,11 +93,17 @@ def write_gold(df: DataFrame, path: str) -> None:
     df.repartition(1).write.mode("overwrite").parquet(path)
 
 
-def query_gold(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a Gold snapshot; a missing snapshot reads as an empty table."""
+def query_gold(spark: SparkSession, path: str, schema: T.StructType, sql: str | None = None) -> DataFrame:
+    """Read a Gold snapshot, optionally through SQL that names it ``{t}``.
+
+    A missing snapshot reads as an empty table of ``schema`` instead of an
+    error, so a query over it returns no rows.
+    """
     if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+        df = spark.createDataFrame([], schema)
+    else:
+        df = spark.read.schema(schema).parquet(path)
+    return spark.sql(sql, t=df) if sql else df
 
 
 def materialize(df: DataFrame, name: str, kind: str, path: str | None = None) -> DataFrame:
@@ -111,3 +117,15 @@ def materialize(df: DataFrame, name: str, kind: str, path: str | None = None) ->
     table = spark.read.schema(df.schema).parquet(path)
     table.createOrReplaceTempView(name)
     return table
+
+
+def write_once(spark: SparkSession, path: str, build, force: bool = False) -> bool:
+    """Run ``build(path)`` unless ``path`` is already complete.
+
+    Returns True when it built.  Completion is the ``_SUCCESS`` marker that
+    Spark writes when a write commits, so a half-written folder is rebuilt.
+    """
+    if not force and is_complete(spark, path):
+        return False
+    build(path)
+    return True

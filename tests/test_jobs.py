@@ -164,3 +164,25 @@ def test_daily_chain_blocks_after_a_failed_gate(spark):
     stages = [(r.stage, r.status, r.rows_written) for r in jobs.run_daily_chain(spark, root).collect()]
     assert stages == [("bronze", "succeeded", 1), ("silver", "failed", 0), ("gold", "blocked", 0),
                       ("marts", "blocked", 0)]
+
+
+def test_strict_gate_raises_after_saving_the_report(spark):
+    import pytest
+    root = folder()
+    bad = good_day(spark, dt.date(2026, 3, 2)).withColumn("quantity", F.lit(5000).cast("bigint"))
+    with pytest.raises(silver_job.GateFailed) as err:
+        silver_job.build_silver(spark, bad, f"{root}/silver", f"{root}/reports", strict=True)
+    assert err.value.failures == {dt.date(2026, 3, 2): ["out_of_range:quantity"]}
+    assert spark.read.parquet(f"{root}/reports/summary").count() == 1
+
+
+def test_query_gold_with_sql_and_missing_snapshot(spark):
+    from cartwheel.sources.layers import query_gold, write_gold
+    root = folder()
+    schema = "stage string, count bigint"
+    write_gold(spark.createDataFrame([("page_view", 3), ("checkout", 1)], schema), f"{root}/funnel")
+    from pyspark.sql.types import _parse_datatype_string
+    st = _parse_datatype_string(schema)
+    got = query_gold(spark, f"{root}/funnel", st, "select sum(count) as n from {t}").first().n
+    assert got == 4
+    assert query_gold(spark, f"{root}/missing", st, "select * from {t}").count() == 0
