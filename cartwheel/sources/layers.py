@@ -107,16 +107,18 @@ def query_gold(spark: SparkSession, path: str, schema: T.StructType, sql: str |
 
 
 def materialize(df: DataFrame, name: str, kind: str, path: str | None = None) -> DataFrame:
-    """Expose ``df`` under ``name``: a temporary view, or a table written to
-    ``path`` and registered as a view over the written files."""
+    """Expose ``df`` under ``name`` so SQL can refer to it.
+
+    ``kind="view"`` registers a temporary view (recomputed when read);
+    ``kind="table"`` fully replaces a Parquet table stored at ``path`` and
+    registers it in the session's catalog under ``name``.
+    """
     spark = df.sparkSession
     if kind == "view":
         df.createOrReplaceTempView(name)
         return df
-    df.write.mode("overwrite").parquet(path)
-    table = spark.read.schema(df.schema).parquet(path)
-    table.createOrReplaceTempView(name)
-    return table
+    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def write_once(spark: SparkSession, path: str, build, force: bool = False) -> bool:

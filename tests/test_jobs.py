@@ -186,3 +186,14 @@ def test_query_gold_with_sql_and_missing_snapshot(spark):
     got = query_gold(spark, f"{root}/funnel", st, "select sum(count) as n from {t}").first().n
     assert got == 4
     assert query_gold(spark, f"{root}/missing", st, "select * from {t}").count() == 0
+
+
+def test_marts_are_registered_tables_and_staging_a_view(spark, data_dir):
+    from cartwheel.plans import marts as marts_job
+    root = folder()
+    silver = read_table(spark, os.path.join(data_dir, "sf0.001"), "silver_events")
+    built = {r.relation: (r.kind, r.row_count) for r in marts_job.build_marts(spark, silver, root).collect()}
+    assert built["staging_events"] == ("view", silver.count())
+    assert spark.table("daily_funnel").count() == built["daily_funnel"][1]
+    assert spark.table("daily_revenue").count() == built["daily_revenue"][1]
+    assert spark.read.parquet(f"{root}/audit_verdicts").count() == 8
