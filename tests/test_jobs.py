@@ -62,6 +62,7 @@ def test_folder_without_marker_is_rebuilt(spark):
 
 
 def test_bronze_load_saves_range_and_rerun_rereads_it(spark):
+    # Made-up messages; the last one is deliberately broken JSON.
     root = folder()
     msgs = messages(spark, [full_event(event_id=f"e{i}") for i in range(4)] + ["{bad"], first_offset=100)
     saved = spark.createDataFrame([(dt.date(2026, 3, 10), "shop-events", 0, 0, 102, RUN)], OFFSETS)
@@ -79,6 +80,7 @@ def test_bronze_load_saves_range_and_rerun_rereads_it(spark):
 
 
 def test_empty_batch_writes_no_partition(spark):
+    # A deliberately broken message, made up for the test.
     root = folder()
     msgs = messages(spark, ["{bad"], first_offset=7)
     empty = spark.createDataFrame([], OFFSETS)

@@ -24,6 +24,7 @@ def stream(spark, root):
 
 
 def test_route_resumes_without_loss_or_repeats(spark):
+    # Topic chunks with deliberately broken messages, made up for the test.
     src, out = tempfile.mkdtemp(), tempfile.mkdtemp()
     chunks = [[full_event(event_id="a"), "{bad"], [full_event(event_type=None), {"x": 1}],
               [full_event(event_id="a"), ""]]
@@ -43,6 +44,7 @@ def test_route_resumes_without_loss_or_repeats(spark):
 
 
 def test_running_funnel_counts_survive_restart(spark):
+    # Made-up events, one of them deliberately broken.
     src, out = tempfile.mkdtemp(), tempfile.mkdtemp()
     chunks = [[full_event(event_type="page_view")] * 3, [full_event(event_type="add_to_cart"), "{bad"],
               [full_event(event_type="page_view"), full_event(event_type="payment_success")]]

@@ -15,6 +15,7 @@ def codes(spark, texts, rule="event"):
 
 
 def test_consumer_cases(spark):
+    # Events with missing keys, made up for the test.
     no_type = {k: v for k, v in BASE_EVENT.items() if k != "event_type"}
     empty_user = {**BASE_EVENT, "user": {}, "total_amount": 0}
     empty_product = {**BASE_EVENT, "product": {}, "total_amount": 0}
@@ -28,6 +29,7 @@ def test_consumer_cases(spark):
 
 
 def test_null_value_is_present_and_broken_text_is_malformed(spark):
+    # The broken and truncated messages below are made up for the test.
     page_view = {**BASE_EVENT, "event_type": "page_view", "total_amount": None}
     user_null = {**BASE_EVENT, "user": None}
     wrong_type = {**BASE_EVENT, "total_amount": "x"}
