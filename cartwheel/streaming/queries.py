@@ -23,12 +23,10 @@ def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
-def _file_sink(df: DataFrame, path: str, checkpoint: str, name: str, available_now: bool = True,
+def _file_sink(df: DataFrame, path: str, checkpoint: str, available_now: bool = True,
                interval: str = "10 seconds", partition_by: list[str] | None = None) -> StreamingQuery:
     writer = (df.writeStream.format("parquet").outputMode("append")
               .option("path", path).option("checkpointLocation", checkpoint))
-    if name:
-        writer = writer.queryName(name)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     return _trigger(writer, available_now, interval).start()
@@ -45,9 +43,9 @@ def start_validate_and_route(stream: DataFrame, dlq_path: str, valid_path: str,
     valid, invalid = split_routes(parse_messages(stream))
     envelopes = dead_letter_envelopes(invalid)
     return [
-        _file_sink(envelopes, dlq_path, f"{checkpoint_root}/dead_letters", None, available_now),
+        _file_sink(envelopes, dlq_path, f"{checkpoint_root}/dead_letters", available_now),
         _file_sink(valid.select("topic", "partition", "offset", "timestamp", "value"), valid_path,
-                   f"{checkpoint_root}/valid", None, available_now),
+                   f"{checkpoint_root}/valid", available_now),
     ]
 
 
@@ -59,9 +57,9 @@ def start_bronze_ingest(stream: DataFrame, bronze_path: str, dlq_path: str, chec
     valid, invalid = split_routes(parse_messages(stream, rule="bronze"))
     rows = flatten_events(valid, extra=[utc_date(F.col("timestamp")).alias("batch_date")])
     return [
-        _file_sink(rows.select(*BRONZE.fieldNames()), bronze_path, f"{checkpoint_root}/bronze", None,
+        _file_sink(rows.select(*BRONZE.fieldNames()), bronze_path, f"{checkpoint_root}/bronze",
                    available_now, partition_by=["batch_date"]),
-        _file_sink(dead_letter_envelopes(invalid), dlq_path, f"{checkpoint_root}/dead_letters", None,
+        _file_sink(dead_letter_envelopes(invalid), dlq_path, f"{checkpoint_root}/dead_letters",
                    available_now),
     ]
 
@@ -70,7 +68,7 @@ def start_event_summaries(stream: DataFrame, path: str, checkpoint: str,
                           available_now: bool = True) -> list[StreamingQuery]:
     """Append one summary line per valid message."""
     valid, _ = split_routes(parse_messages(stream))
-    return [_file_sink(event_summaries(valid), path, checkpoint, None, available_now)]
+    return [_file_sink(event_summaries(valid), path, checkpoint, available_now)]
 
 
 def _complete_to_folder(counts: DataFrame, path: str, checkpoint: str, available_now: bool,
