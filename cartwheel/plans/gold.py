@@ -58,32 +58,35 @@ def marker_path(gold_root: str, day) -> str:
 
 
 def build_gold(spark: SparkSession, silver: DataFrame, gold_root: str, day=None,
-               force: bool = False) -> DataFrame:
+               force: bool = False, names=None) -> DataFrame:
     """Build the seven snapshots from one Silver day (default: the latest).
 
     Returns one row per snapshot with its row count; an existing marker for
     the day skips the build unless ``force``, and the stored counts are
-    returned instead.
+    returned instead.  ``names`` refreshes only some snapshots; the day's
+    completion marker, which vouches for all seven, is then not written.
     """
     day = day if day is not None else latest_day(silver)
     marker = marker_path(gold_root, day)
     if day is not None and path_exists(spark, marker) and not force:
         return snapshot_counts(spark, gold_root)
+    chosen = {n: SNAPSHOTS[n] for n in (names or SNAPSHOTS)}
     rows = silver.where(F.col("batch_date") == F.lit(day).cast("date")).select(*_USED)
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    if len(chosen) > 1:
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         rows.count()
+    try:
         # The seven aggregations are independent small jobs over the same
         # cached day; submitting them together lets the scheduler run them
         # side by side instead of leaving executors idle between them.
-        with ThreadPoolExecutor(max_workers=len(SNAPSHOTS)) as pool:
+        with ThreadPoolExecutor(max_workers=len(chosen)) as pool:
             done = [pool.submit(write_gold, build(rows), f"{gold_root}/{name}")
-                    for name, build in SNAPSHOTS.items()]
+                    for name, build in chosen.items()]
             for f in done:
                 f.result()
     finally:
         rows.unpersist()
-    if day is not None:
+    if day is not None and names is None:
         write_marker(spark, marker)
     return snapshot_counts(spark, gold_root)
 

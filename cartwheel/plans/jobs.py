@@ -119,30 +119,30 @@ def build_gold_day(spark: SparkSession, root: str) -> DataFrame:
     return gold_job.build_gold(spark, read_table(spark, root, "silver_events"), ws.gold)
 
 
-def _served(spark: SparkSession, root: str, serve) -> DataFrame:
+def _served(spark: SparkSession, root: str, snapshot: str, serve) -> DataFrame:
     ws = Workspace(spark, "serve")
-    gold_job.build_gold(spark, read_table(spark, root, "silver_events"), ws.gold)
+    gold_job.build_gold(spark, read_table(spark, root, "silver_events"), ws.gold, names=[snapshot])
     return serve(spark, ws.gold)
 
 
 def serve_revenue(spark: SparkSession, root: str) -> DataFrame:
-    """Build the latest Gold snapshots, then serve revenue by category."""
-    return _served(spark, root, gold_job.serve_revenue)
+    """Build the latest revenue-by-category snapshot, then serve it."""
+    return _served(spark, root, "revenue_by_category", gold_job.serve_revenue)
 
 
 def serve_funnel(spark: SparkSession, root: str) -> DataFrame:
-    """Build the latest Gold snapshots, then serve the funnel in stage order."""
-    return _served(spark, root, gold_job.serve_funnel)
+    """Build the latest conversion-funnel snapshot, then serve it in stage order."""
+    return _served(spark, root, "conversion_funnel", gold_job.serve_funnel)
 
 
 def serve_top_products(spark: SparkSession, root: str) -> DataFrame:
-    """Build the latest Gold snapshots, then serve the top products."""
-    return _served(spark, root, gold_job.serve_top_products)
+    """Build the latest top-products snapshot, then serve it."""
+    return _served(spark, root, "top_products", gold_job.serve_top_products)
 
 
 def serve_hourly_activity(spark: SparkSession, root: str) -> DataFrame:
-    """Build the latest Gold snapshots, then serve hourly activity."""
-    return _served(spark, root, gold_job.serve_hourly_activity)
+    """Build the latest hourly-activity snapshot, then serve it."""
+    return _served(spark, root, "hourly_activity", gold_job.serve_hourly_activity)
 
 
 def build_marts(spark: SparkSession, root: str) -> DataFrame:
