@@ -76,18 +76,24 @@ where error_code is not null group by all
 
 def dlq_rate_alert(dlq: DataFrame, bronze: DataFrame, silver: DataFrame,
                    threshold: float = 0.01) -> DataFrame:
-    """Flag dead-lettered messages above ``threshold`` of all messages read."""
-    def distinct_msgs(df: DataFrame, alias: str) -> DataFrame:
-        return df.agg(F.count_distinct("source_partition", "source_offset").alias(alias))
-
-    dead = distinct_msgs(dlq, "dead_lettered")
-    loaded = distinct_msgs(bronze, "_b").crossJoin(distinct_msgs(silver, "_s")) \
-        .select((F.col("_b") + F.col("_s")).alias("loaded"))
-    both = dead.crossJoin(loaded)
+    """Flag dead-lettered messages above ``threshold`` of all messages read.
+
+    Each input contributes one row of distinct source messages; the three
+    rows are stacked and reduced by one global aggregate.
+    """
+    def distinct_msgs(df: DataFrame, tag: str) -> DataFrame:
+        return df.agg(F.count_distinct("source_partition", "source_offset").alias("n")) \
+            .select(F.lit(tag).alias("tag"), "n")
+
+    stacked = distinct_msgs(dlq, "dead").unionByName(distinct_msgs(bronze, "bronze")) \
+        .unionByName(distinct_msgs(silver, "silver"))
+    counts = stacked.agg(
+        F.sum(F.when(F.col("tag") == "dead", F.col("n"))).alias("dead_lettered"),
+        F.sum(F.when(F.col("tag") != "dead", F.col("n"))).alias("loaded"))
     total = F.col("dead_lettered") + F.col("loaded")
     rate = F.when(total != 0, F.col("dead_lettered").cast("double") / total)
-    return both.select("dead_lettered", "loaded", rate.alias("dlq_rate"),
-                       F.coalesce(rate > F.lit(threshold), F.lit(False)).alias("alert"))
+    return counts.select("dead_lettered", "loaded", rate.alias("dlq_rate"),
+                         F.coalesce(rate > F.lit(threshold), F.lit(False)).alias("alert"))
 
 
 DLQ_RATE_ALERT_SQL = """

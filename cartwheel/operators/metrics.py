@@ -11,7 +11,7 @@ named ``silver_events``; tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.rates import pct_half_even, pct_half_up, pct_times_hundred_first
@@ -262,20 +262,28 @@ from d
 
 def headline_kpis(revenue: DataFrame, funnel: DataFrame) -> DataFrame:
     """One row: total revenue and orders, top category and purchase conversion,
-    from the revenue-by-category and conversion-funnel results."""
-    money = revenue.agg(
-        F.coalesce(F.sum("total_revenue"), F.lit(0).cast("bigint")).alias("total_revenue"),
-        F.coalesce(F.sum("total_orders"), F.lit(0).cast("bigint")).alias("total_orders"),
-        F.min_by("product_category",
-                 F.struct(-F.col("total_revenue"), F.col("product_category"))).alias("top_category"))
+    from the revenue-by-category and conversion-funnel results.
 
-    def stage_count(stage: str) -> Column:
-        return F.max(F.when(F.col("stage") == stage, F.col("count")))
-
-    conv = funnel.agg(pct_half_up(F.coalesce(stage_count(PAID), F.lit(0)),
-                                  F.coalesce(stage_count("page_view"), F.lit(0)),
-                                  when_zero=0.0).alias("conversion_pct"))
-    return money.crossJoin(conv)
+    Both inputs are stacked into one relation and reduced by one global
+    aggregate, so no join is needed.
+    """
+    null_long = F.lit(None).cast("bigint")
+    stacked = revenue.select("product_category", "total_revenue", "total_orders",
+                             null_long.alias("_views"), null_long.alias("_paid")).unionByName(
+        funnel.select(F.lit(None).cast("string").alias("product_category"), null_long.alias("total_revenue"),
+                      null_long.alias("total_orders"),
+                      F.when(F.col("stage") == "page_view", F.col("count")).alias("_views"),
+                      F.when(F.col("stage") == PAID, F.col("count")).alias("_paid")))
+    zero = F.lit(0).cast("bigint")
+    best = F.min_by("product_category",
+                    F.when(F.col("product_category").isNotNull(),
+                           F.struct(-F.col("total_revenue"), F.col("product_category"))))
+    return stacked.agg(
+        F.coalesce(F.sum("total_revenue"), zero).alias("total_revenue"),
+        F.coalesce(F.sum("total_orders"), zero).alias("total_orders"),
+        best.alias("top_category"),
+        pct_half_up(F.coalesce(F.max("_paid"), zero), F.coalesce(F.max("_views"), zero),
+                    when_zero=0.0).alias("conversion_pct"))
 
 
 HEADLINE_KPIS_SQL = """
@@ -317,9 +325,9 @@ def revenue_reconciliation(silver: DataFrame) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    expected = all_paid.select(F.col("total_revenue").alias("_expected"))
-    return out.crossJoin(F.broadcast(expected)).select(
-        "source", "total_revenue", (F.col("total_revenue") == F.col("_expected")).alias("matches_all_paid"))
+    # Five rows: compare each with the all-paid row over one unpartitioned window.
+    expected = F.max(F.when(F.col("source") == "all_paid", F.col("total_revenue"))).over(Window.partitionBy())
+    return out.select("source", "total_revenue", (F.col("total_revenue") == expected).alias("matches_all_paid"))
 
 
 REVENUE_RECONCILIATION_SQL = """

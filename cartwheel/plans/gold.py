@@ -13,7 +13,7 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.operators import metrics
@@ -107,9 +107,12 @@ def read_snapshot(spark: SparkSession, gold_root: str, name: str) -> DataFrame:
 
 
 def _with_row_count(df: DataFrame) -> DataFrame:
-    """Attach the number of served rows to every row (snapshots are small)."""
-    n = df.agg(F.count(F.lit(1)).alias("row_count"))
-    return df.crossJoin(F.broadcast(n))
+    """Attach the number of served rows to every row.
+
+    The count runs over one unpartitioned window: a snapshot holds one row
+    per category, stage, hour or top-k entry, so it fits one task.
+    """
+    return df.withColumn("row_count", F.count(F.lit(1)).over(Window.partitionBy()))
 
 
 def serve_revenue(spark: SparkSession, gold_root: str) -> DataFrame:
