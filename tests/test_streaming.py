@@ -66,3 +66,38 @@ def test_bronze_ingest_partitions_by_broker_day(spark):
     assert os.path.isdir(f"{out}/bronze/batch_date=2026-03-08")
     assert spark.read.parquet(f"{out}/bronze").count() == 1
     assert [list(r.errors) for r in spark.read.parquet(f"{out}/dlq").collect()] == [["schema_mismatch"]]
+
+
+def test_summaries_resume_without_repeats(spark):
+    # Made-up events, one of them deliberately broken.
+    src, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+    chunks = [[full_event(event_id="a", total_amount=150000)], ["{bad", full_event(total_amount=0)]]
+    topic_files(spark, src, chunks[:1])
+    sq.await_all(sq.start_event_summaries(stream(spark, src), f"{out}/s", f"{out}/ck"))
+    topic_files(spark, src, chunks, start=1)
+    sq.await_all(sq.start_event_summaries(stream(spark, src), f"{out}/s", f"{out}/ck"))
+    got = sorted(r.summary for r in spark.read.parquet(f"{out}/s").collect())
+    assert got == ["[OK] [0] payment_success | Budi | Sepatu | Rp 150,000",
+                   "[OK] [101] payment_success | Budi | Sepatu | no amount"]
+
+
+def test_dead_letter_code_counts_survive_restart(spark):
+    from cartwheel.schemas import DEAD_LETTER
+    import datetime as dt
+    src, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+    at = dt.datetime(2026, 3, 1)
+
+    def envelopes(i, codes):
+        spark.createDataFrame([("{}", c, at, "shop-events", 0, i * 10 + j) for j, c in enumerate(codes)],
+                              DEAD_LETTER).coalesce(1).write.parquet(f"{src}/part-{i}")
+
+    def run():
+        s = spark.readStream.schema(DEAD_LETTER).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
+        sq.await_all(sq.start_dlq_error_counts(s, f"{out}/counts", f"{out}/ck"))
+
+    envelopes(0, [["missing_field:user", "missing_field:user"], None, []])
+    run()
+    envelopes(1, [["malformed_json"], ["missing_field:user", "schema_mismatch"]])
+    run()
+    got = {r.error_code: r["count"] for r in spark.read.parquet(f"{out}/counts").collect()}
+    assert got == {"missing_field:user": 2, "malformed_json": 1, "schema_mismatch": 1}
