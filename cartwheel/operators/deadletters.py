@@ -105,3 +105,24 @@ select d.n::bigint as dead_lettered, (b.n + s.n)::bigint as loaded,
        coalesce(d.n::double / nullif(d.n + b.n + s.n, 0) > 0.01, false) as alert
 from d, b, s
 """
+
+
+def dlq_by_partition(dlq: DataFrame) -> DataFrame:
+    """Dead-lettered messages per source partition and error code, with the
+    first and last failure time, to spot a producer partition that went bad.
+    A message counts once per partition and code, however often it was
+    dead-lettered again."""
+    codes = _codes(dlq, "source_topic", "source_partition", "source_offset", "failed_at")
+    return codes.groupBy("source_topic", "source_partition", "error_code").agg(
+        F.count_distinct("source_offset").alias("messages"),
+        F.min("failed_at").alias("first_failed_at"), F.max("failed_at").alias("last_failed_at"))
+
+
+DLQ_BY_PARTITION_SQL = """
+select source_topic, source_partition, error_code, count(distinct source_offset)::bigint as messages,
+       min(failed_at) as first_failed_at, max(failed_at) as last_failed_at
+from (select source_topic, source_partition, source_offset, failed_at,
+             unnest(list_distinct(errors)) as error_code from dead_letters) x
+where error_code is not null
+group by all
+"""

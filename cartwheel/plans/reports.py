@@ -259,3 +259,8 @@ def retry_conflicts(spark: SparkSession, root: str) -> DataFrame:
 def repeat_events_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Per Silver day: events repeated from earlier days and the revenue they add."""
     return quality.repeat_events_by_day(_silver(spark, root))
+
+
+def dlq_by_partition(spark: SparkSession, root: str) -> DataFrame:
+    """Dead-lettered messages per source partition and error code."""
+    return deadletters.dlq_by_partition(_dlq(spark, root))

@@ -59,6 +59,7 @@ CASES = {
     "stream_dlq_error_counts": (streams.stream_dlq_error_counts, deadletters.DLQ_ERROR_BREAKDOWN_SQL),
     "retry_conflicts": (reports.retry_conflicts, quality.RETRY_CONFLICTS_SQL),
     "repeat_events_by_day": (reports.repeat_events_by_day, quality.REPEAT_EVENTS_BY_DAY_SQL),
+    "dlq_by_partition": (reports.dlq_by_partition, deadletters.DLQ_BY_PARTITION_SQL),
 }
 
 # Reports whose row order is part of the result.
