@@ -14,6 +14,9 @@ keys as variants, null when the text is not one JSON object), ``user`` and
 
 from __future__ import annotations
 
+import functools
+
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -68,6 +71,26 @@ def _codes(parts: list[Column]) -> Column:
         .otherwise(F.array(F.lit(MALFORMED)))
 
 
+def _once_per_context(build):
+    """Build a constant rule expression once per Spark context.
+
+    A rule expression is the same for every batch; constructing it costs a
+    few hundred calls into the JVM, so it is built once and reused by every
+    DataFrame of the same context.
+    """
+    cache: dict = {}
+
+    @functools.wraps(build)
+    def get() -> Column:
+        key = id(SparkContext._active_spark_context)
+        if key not in cache:
+            cache.clear()
+            cache[key] = build()
+        return cache[key]
+    return get
+
+
+@_once_per_context
 def event_errors() -> Column:
     """Error codes of the consumer's rule.
 
@@ -79,6 +102,7 @@ def event_errors() -> Column:
     return _codes(_event_codes())
 
 
+@_once_per_context
 def bronze_errors() -> Column:
     """Error codes of the Bronze rule: the consumer's codes, then the other
     absent flat fields (nested ones only under an object parent), then one
