@@ -12,6 +12,8 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark.sql import SparkSession
+
 from cartwheel.plans import jobs, reports, streams
 from cartwheel.session import build_session
 
@@ -39,13 +41,15 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--out", help="write the result as Parquet here instead of printing")
     args = parser.parse_args(argv)
-    spark = build_session(args.master, f"cartwheel-{args.name}", args.shuffle_partitions)
+    existing = SparkSession.getActiveSession()
+    spark = existing or build_session(args.master, f"cartwheel-{args.name}", args.shuffle_partitions)
     df = catalog[args.name](spark, args.root)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
     else:
         df.show(args.show, truncate=False)
-    spark.stop()
+    if existing is None:
+        spark.stop()
     return 0
 
 
