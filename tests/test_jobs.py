@@ -199,3 +199,14 @@ def test_marts_are_registered_tables_and_staging_a_view(spark, data_dir):
     assert spark.table("daily_funnel").count() == built["daily_funnel"][1]
     assert spark.table("daily_revenue").count() == built["daily_revenue"][1]
     assert spark.read.parquet(f"{root}/audit_verdicts").count() == 8
+
+
+def test_backfill_refreshes_gold_only_from_the_latest_passing_day(spark):
+    from cartwheel.plans import jobs
+    root = folder()
+    days = [dt.date(2026, 3, 1), dt.date(2026, 3, 2)]
+    good_day(spark, days[0], 2).unionByName(good_day(spark, days[1], 3)) \
+        .write.parquet(f"{root}/bronze_events.parquet")
+    got = {r.batch_date: (r.overall, r.rows_written, r.gold_refreshed)
+           for r in jobs.backfill_days(spark, root).collect()}
+    assert got == {days[0]: ("PASSED", 2, False), days[1]: ("PASSED", 3, True)}
