@@ -75,7 +75,11 @@ def _failing(name: str, present: set[str]) -> Column:
     if kind == "null":
         return F.count_if(F.col(col).isNull())
     if kind == "duplicate":
-        return F.count(F.lit(1)) - F.count_distinct(F.struct(col))
+        # Rows minus distinct ids, all nulls counting as one id.  Counting the
+        # plain column keeps the distinct step keyed on (day, id), which the
+        # deduplication has already partitioned the rows by: no extra shuffle.
+        any_null = F.max(F.when(F.col(col).isNull(), F.lit(1)).otherwise(F.lit(0)))
+        return F.count(F.lit(1)) - F.count_distinct(col) - any_null
     if kind == "invalid_value":
         return F.count_if(invalid_type())
     if kind == "out_of_range":
