@@ -38,6 +38,25 @@ def build_session(master: str = "local[*]", app_name: str = "cartwheel",
     return spark
 
 
+def scale_settings(shuffle_bytes: int, cores: int, target_partition_bytes: int = 200 * 1024 ** 2) -> dict:
+    """Session settings for a job that shuffles about ``shuffle_bytes``.
+
+    Starts with enough shuffle partitions for about ``target_partition_bytes``
+    each (never fewer than the cores, so every core has work), lets adaptive
+    execution merge small ones back to that size and split skewed ones, and
+    reads Parquet in 256 MB splits.  Pass the result as ``extra`` to
+    :func:`build_session`.
+    """
+    partitions = max(cores, -(-shuffle_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 ** 2),
+    }
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Return the cluster's shared folder for checkpoints and job output.
 

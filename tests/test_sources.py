@@ -47,3 +47,11 @@ def test_command_line_runs_a_report(spark, data_dir, capsys):
     from cartwheel.__main__ import main
     out = tempfile.mkdtemp(prefix="cartwheel-cli-")
     assert main(["hourly_activity", os.path.join(data_dir, "sf0.001"), "--out", f"{out}/h", "--master", "local[2]"]) == 0
+
+
+def test_scale_settings_size_partitions_to_the_shuffle():
+    from cartwheel.session import scale_settings
+    big = scale_settings(100 * 1024 ** 4, cores=8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 512000
+    small = scale_settings(10 * 1024 ** 2, cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "8"
