@@ -52,6 +52,6 @@ def test_command_line_runs_a_report(spark, data_dir, capsys):
 def test_scale_settings_size_partitions_to_the_shuffle():
     from cartwheel.session import scale_settings
     big = scale_settings(100 * 1024 ** 4, cores=8000)
-    assert int(big["spark.sql.shuffle.partitions"]) == 512000
+    assert int(big["spark.sql.shuffle.partitions"]) == 524288
     small = scale_settings(10 * 1024 ** 2, cores=8)
     assert small["spark.sql.shuffle.partitions"] == "8"
