@@ -11,19 +11,22 @@ from cartwheel.sources.layers import materialize
 
 
 def audits(silver: DataFrame, daily_funnel: DataFrame, daily_revenue: DataFrame) -> dict[str, DataFrame]:
-    """The eight audits as violation relations (zero rows = pass)."""
-    nulls = quality.null_violations(silver)
-    out = {f"not_null_{c}": nulls.where(F.col("audited_column") == c) for c in quality.AUDITED_NOT_NULL}
-    out["unique_event_id"] = quality.unique_violations(silver)
-    out["accepted_values_event_type"] = quality.accepted_value_violations(silver)
-    out["funnel_consistency"] = quality.funnel_violations(daily_funnel)
-    out["no_negative_revenue"] = quality.negative_revenue(daily_revenue)
-    return out
+    """The four audits other than not-null, as violation relations (zero rows = pass)."""
+    return {
+        "unique_event_id": quality.unique_violations(silver),
+        "accepted_values_event_type": quality.accepted_value_violations(silver),
+        "funnel_consistency": quality.funnel_violations(daily_funnel),
+        "no_negative_revenue": quality.negative_revenue(daily_revenue),
+    }
 
 
-def audit_verdicts(silver: DataFrame) -> DataFrame:
-    """Verdicts of the eight audits computed straight from Silver."""
-    return quality.audit_verdicts(audits(silver, metrics.daily_funnel(silver), metrics.daily_revenue(silver)))
+def audit_verdicts(silver: DataFrame, daily_funnel: DataFrame | None = None,
+                   daily_revenue: DataFrame | None = None) -> DataFrame:
+    """Verdicts of the eight audits: the four not-null audits from one scan,
+    the others from their violation relations (marts given or built)."""
+    funnel = daily_funnel if daily_funnel is not None else metrics.daily_funnel(silver)
+    revenue = daily_revenue if daily_revenue is not None else metrics.daily_revenue(silver)
+    return quality.audit_verdicts(audits(silver, funnel, revenue), quality.not_null_counts(silver))
 
 
 class AuditFailed(RuntimeError):
@@ -43,7 +46,7 @@ def build_marts(spark: SparkSession, silver: DataFrame, marts_root: str, strict:
                           f"{marts_root}/daily_revenue")
     funnel = materialize(metrics.daily_funnel(silver), "daily_funnel", "table",
                          f"{marts_root}/daily_funnel")
-    verdicts = quality.audit_verdicts(audits(silver, funnel, revenue))
+    verdicts = audit_verdicts(silver, funnel, revenue)
     verdicts.coalesce(1).write.mode("overwrite").parquet(f"{marts_root}/audit_verdicts")
     if strict:
         failing = [r.test for r in spark.read.parquet(f"{marts_root}/audit_verdicts")
