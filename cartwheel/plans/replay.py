@@ -60,6 +60,12 @@ def replay(spark: SparkSession, dlq: DataFrame, loaded_ids: DataFrame, bronze_ro
     Returns one row per source message: source_partition, source_offset,
     event_id, outcome (still_invalid / already_loaded / replayed), errors.
     """
+    if path_exists(spark, bronze_root):
+        # Events this replay target already holds count as loaded, so a rerun
+        # after a failure between the Bronze append and the offset record
+        # cannot append them twice.
+        target = spark.read.schema(BRONZE).option("basePath", bronze_root).parquet(bronze_root)
+        loaded_ids = loaded_ids.select("event_id").unionByName(target.select("event_id"))
     env = latest_envelopes(dlq)
     text = repair_page_view_measures(F.col("original_event"))
     checked = check_text(env.select("source_partition", "source_offset", "source_topic", text.alias("text")),

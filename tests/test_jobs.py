@@ -210,3 +210,20 @@ def test_backfill_refreshes_gold_only_from_the_latest_passing_day(spark):
     got = {r.batch_date: (r.overall, r.rows_written, r.gold_refreshed)
            for r in jobs.backfill_days(spark, root).collect()}
     assert got == {days[0]: ("PASSED", 2, False), days[1]: ("PASSED", 3, True)}
+
+
+def test_replay_rerun_after_lost_offset_record_adds_nothing(spark):
+    # A made-up page view lacking its measure keys; the offset record of the
+    # first run is written elsewhere, as if it had been lost.
+    root = folder()
+    pv = {k: v for k, v in full_event(event_id="pv-9", event_type="page_view").items()
+          if k not in ("quantity", "total_amount")}
+    dlq = spark.createDataFrame(
+        [(json.dumps(pv), ["missing_field:total_amount"], dt.datetime(2026, 3, 1), "shop-events", 1, 7)],
+        "original_event string, errors array<string>, failed_at timestamp, source_topic string, "
+        "source_partition int, source_offset bigint")
+    loaded = spark.createDataFrame([], "event_id string")
+    replay_job.replay(spark, dlq, loaded, f"{root}/bronze", f"{root}/lost", P, RUN)
+    again = replay_job.replay(spark, dlq, loaded, f"{root}/bronze", f"{root}/replayed", P, RUN).collect()
+    assert [r.outcome for r in again] == ["already_loaded"]
+    assert read_layer(spark, f"{root}/bronze", BRONZE).count() == 1
