@@ -9,6 +9,7 @@ DataFrame.  The input tables are only read.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ from cartwheel.sources.layers import read_layer
 from cartwheel.sources.tables import read_table
 from cartwheel.sources.topic import write_messages
 
+log = logging.getLogger("cartwheel")
+
+
 def scheduled_run(day: dt.date) -> dt.datetime:
     """The daily run starts at 06:00 local time."""
     return dt.datetime.combine(day, dt.time(6, 0))
@@ -167,6 +171,7 @@ def run_daily_chain(spark: SparkSession, root: str, day: dt.date | None = None)
         try:
             status, rows, value = step()
         except Exception:
+            log.exception("stage %s of processing day %s failed", name, day)
             status, rows, value = "failed", 0, None
         ok = status == "succeeded"
         stages.append((name, status, rows if ok else 0))
