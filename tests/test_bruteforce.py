@@ -156,3 +156,32 @@ def test_stream_outputs_equal_batch(spark, root):
     cols = [c for c, _, _ in FLAT] + ["source_partition", "source_offset"]
     assert sorted(map(repr, bronze.select(*cols).collect())) == sorted(map(repr, flat.select(*cols).collect()))
     assert bronze.where(F.col("batch_date").isNull()).count() == 0
+
+
+def test_daily_chain_on_stored_tables(spark, root, tmp_path):
+    from cartwheel.plans.silver import BUILD_SILVER_DAY_SQL
+    con = duckdb.connect()
+    starts = dict(((t, p), s) for t, p, s in con.sql(
+        f"select topic, \"partition\", max(end_offset) from read_parquet('{root}/ingest_offsets.parquet') "
+        f"group by all").fetchall())
+    tail = [(p, o, json.loads(t)) for tp, p, o, t in topic(root)
+            if o >= starts.get((tp, p), -1) and not bronze_rule(t)]
+    # The expected gate verdict: the DuckDB gate over the loaded rows as one processing day.
+    rows = [dict(zip([c for c, _, _ in FLAT], flat_row(e)), source_partition=p, source_offset=o)
+            for p, o, e in tail]
+    con.sql("create table loaded (" + ", ".join(
+        f"{c} {'bigint' if k is int else 'varchar'}" for c, _, k in FLAT) +
+        ", source_partition integer, source_offset bigint)")
+    if rows:
+        con.executemany(f"insert into loaded values ({', '.join('?' for _ in range(len(FLAT) + 2))})",
+                        [tuple(r[c] for c, _, _ in FLAT) + (r["source_partition"], r["source_offset"])
+                         for r in rows])
+    con.sql("create view bronze_events as select *, '2026-03-11T06:00:00' as ingested_at, "
+            "date '2026-03-11' as batch_date from loaded")
+    verdict = con.sql(BUILD_SILVER_DAY_SQL).fetchall()
+    passed = bool(verdict) and all(v[6] == "PASSED" for v in verdict)
+    stages = {r.stage: (r.status, r.rows_written) for r in jobs.run_daily_chain(spark, root).collect()}
+    assert stages["bronze"] == ("succeeded", len(rows))
+    assert stages["silver"][0] == ("succeeded" if passed else "failed")
+    if not passed:
+        assert stages["gold"] == ("blocked", 0) and stages["marts"] == ("blocked", 0)
