@@ -87,7 +87,14 @@ def build_silver(spark: SparkSession, bronze: DataFrame, silver_root: str, repor
     if not todo:
         return spark.createDataFrame([], summary_schema())
     prepared = _durable(prepare_days(bronze.where(F.col("batch_date").isin(todo))))
-    _, counts, results, summary = evaluate_gate(prepared, durable=True)
+    return gate_and_write(spark, prepared, silver_root, report_root, strict)
+
+
+def gate_and_write(spark: SparkSession, prepared: DataFrame, silver_root: str, report_root: str,
+                   strict: bool = False) -> DataFrame:
+    """Gate prepared (deduplicated, cleaned) days, save the report, write the
+    passing days with their markers, and return the per-day summary."""
+    _, _, results, summary = evaluate_gate(prepared, durable=True)
     save_report(results, summary, report_root)
     passed = [r.batch_date for r in summary.where(F.col("overall") == "PASSED").select("batch_date").collect()]
     if passed:
@@ -117,19 +124,15 @@ def quarantine(spark: SparkSession, bronze: DataFrame, silver_root: str, report_
     """
     prepared = _durable(prepare_days(bronze).withColumn("errors", row_codes()))
     bad = prepared.where(F.size("errors") > 0)
-    envelopes = bad.select(
-        F.to_json(F.struct(*[c for c in bronze.columns])).alias("original_event"), "errors",
+    # The envelope holds the event as JSON, with its timestamp as it was written.
+    envelopes = bad.withColumn("timestamp", F.col("raw_timestamp")).select(
+        F.to_json(F.struct(*[c for c in bronze.columns if c != "batch_date"]),
+                  {"ignoreNullFields": "false"}).alias("original_event"), "errors",
         F.current_timestamp().alias("failed_at"), F.lit("bronze_events").alias("source_topic"),
         "source_partition", "source_offset")
     write_dead_letters(envelopes, dlq_root, unit)
-    kept = prepared.where(F.size("errors") == 0).drop("errors")
-    _, counts, results, summary = evaluate_gate(kept, durable=True)
-    save_report(results, summary, report_root)
-    passed = [r.batch_date for r in summary.where(F.col("overall") == "PASSED").select("batch_date").collect()]
-    if passed:
-        write_days(kept.where(F.col("batch_date").isin(passed)).drop("raw_timestamp"), silver_root)
-        for d in passed:
-            write_marker(spark, f"{day_path(silver_root, d)}/_SUCCESS")
+    summary = gate_and_write(spark, prepared.where(F.size("errors") == 0).drop("errors"), silver_root,
+                             report_root)
     quarantined = bad.select("batch_date", "source_partition", "source_offset", "event_id", "errors")
     return quarantined, summary
 
