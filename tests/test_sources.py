@@ -55,3 +55,11 @@ def test_scale_settings_size_partitions_to_the_shuffle():
     assert int(big["spark.sql.shuffle.partitions"]) == 524288
     small = scale_settings(10 * 1024 ** 2, cores=8)
     assert small["spark.sql.shuffle.partitions"] == "8"
+
+
+def test_dead_letter_topic_envelopes_round_trip(spark, data_dir):
+    from cartwheel.sources.deadletters import decode_dead_letters, encode_dead_letters
+    from cartwheel.sources.tables import read_table
+    dlq = read_table(spark, os.path.join(data_dir, "odd"), "dead_letters")
+    back = decode_dead_letters(encode_dead_letters(dlq))
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, dlq.collect()))
