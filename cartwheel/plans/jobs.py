@@ -26,7 +26,7 @@ from cartwheel.schemas import BRONZE, CHECK_RESULT, SILVER
 from cartwheel.session import new_workspace
 from cartwheel.sources.layers import read_layer
 from cartwheel.sources.tables import read_table
-from cartwheel.sources.topic import write_messages
+from cartwheel.sources.topic import read_topic_range, write_messages
 
 log = logging.getLogger("cartwheel")
 
@@ -36,10 +36,18 @@ def scheduled_run(day: dt.date) -> dt.datetime:
     return dt.datetime.combine(day, dt.time(6, 0))
 
 
-def next_processing_day(messages: DataFrame) -> dt.date:
+def next_processing_day(messages: DataFrame, offsets: DataFrame) -> dt.date:
     """The processing day whose run loads what the topic holds now: the day
-    after the UTC broker date of the latest message (one small aggregate)."""
-    latest = messages.agg(F.max(utc_date(F.col("timestamp")))).first()[0]
+    after the UTC broker date of the latest message.
+
+    Only the tail after the saved offsets can hold that message, so only the
+    tail is scanned (the saved starts prune the scan); with an empty tail the
+    day after the last saved load is used.
+    """
+    tail = read_topic_range(messages, offsets)
+    latest = tail.agg(F.max(utc_date(F.col("timestamp")))).first()[0]
+    if latest is None:
+        latest = offsets.agg(F.max("batch_date")).first()[0]
     return (latest or dt.date.today()) + dt.timedelta(days=1)
 
 
@@ -75,11 +83,10 @@ def build_bronze_day(spark: SparkSession, root: str, day: dt.date | None = None,
     (default: the day after the latest message), run at ``run_time``
     (default: 06:00 of that day)."""
     ws = Workspace(spark, "bronze")
-    messages = read_table(spark, root, "event_messages")
-    day = day or next_processing_day(messages)
-    return bronze_job.build_bronze_day(
-        spark, messages, read_table(spark, root, "ingest_offsets"),
-        ws.bronze, ws.dead_letters, ws.offsets, day, run_time or scheduled_run(day))
+    messages, offsets = read_table(spark, root, "event_messages"), read_table(spark, root, "ingest_offsets")
+    day = day or next_processing_day(messages, offsets)
+    return bronze_job.build_bronze_day(spark, messages, offsets, ws.bronze, ws.dead_letters, ws.offsets, day,
+                                       run_time or scheduled_run(day))
 
 
 def build_silver_day(spark: SparkSession, root: str) -> DataFrame:
@@ -159,7 +166,8 @@ def run_daily_chain(spark: SparkSession, root: str, day: dt.date | None = None)
     """Bronze, Silver gate, Gold and marts for one day (default: the day after
     the latest message); a failed stage blocks the rest."""
     ws = Workspace(spark, "daily")
-    day = day or next_processing_day(read_table(spark, root, "event_messages"))
+    day = day or next_processing_day(read_table(spark, root, "event_messages"),
+                                     read_table(spark, root, "ingest_offsets"))
     stages: list[tuple[str, str, int]] = []
     ok = True
 
@@ -212,7 +220,8 @@ def replay_dead_letters(spark: SparkSession, root: str, day: dt.date | None = No
     """Repair and revalidate dead letters; load those that now pass and are new
     into Bronze day ``day`` (default: the day after the latest message)."""
     ws = Workspace(spark, "replay")
-    day = day or next_processing_day(read_table(spark, root, "event_messages"))
+    day = day or next_processing_day(read_table(spark, root, "event_messages"),
+                                     read_table(spark, root, "ingest_offsets"))
     loaded = read_table(spark, root, "bronze_events").select("event_id").unionByName(
         read_table(spark, root, "silver_events").select("event_id"))
     return replay_job.replay(spark, read_table(spark, root, "dead_letters"), loaded, ws.bronze,
