@@ -17,6 +17,7 @@ from cartwheel.functions.timefmt import utc_date
 from cartwheel.operators.ingest import (dead_letter_envelopes, event_summaries, flatten_events,
                                         parse_messages, split_routes)
 from cartwheel.schemas import BRONZE, FUNNEL_STAGES
+from cartwheel.sources.deadletters import encode_dead_letters
 
 
 def _trigger(writer, available_now: bool, interval: str):
@@ -24,28 +25,43 @@ def _trigger(writer, available_now: bool, interval: str):
 
 
 def _file_sink(df: DataFrame, path: str, checkpoint: str, available_now: bool = True,
-               interval: str = "10 seconds", partition_by: list[str] | None = None) -> StreamingQuery:
-    writer = (df.writeStream.format("parquet").outputMode("append")
-              .option("path", path).option("checkpointLocation", checkpoint))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+               interval: str = "10 seconds", partition_by: list[str] | None = None,
+               fmt: str = "parquet", options: dict | None = None) -> StreamingQuery:
+    """An append-only sink with its own checkpoint: a file folder (exactly
+    once through the sink's metadata log) or, with ``fmt="kafka"``, a topic
+    named in ``options`` (at least once; ``df`` must carry ``value``)."""
+    writer = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    if fmt == "kafka":
+        writer = writer.format("kafka").options(**(options or {}))
+    else:
+        writer = writer.format(fmt).option("path", path).options(**(options or {}))
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
     return _trigger(writer, available_now, interval).start()
 
 
 def start_validate_and_route(stream: DataFrame, dlq_path: str, valid_path: str, checkpoint_root: str,
-                             available_now: bool = True) -> list[StreamingQuery]:
+                             available_now: bool = True, fmt: str = "parquet",
+                             dlq_options: dict | None = None,
+                             valid_options: dict | None = None) -> list[StreamingQuery]:
     """Validate every message; append invalid ones to the dead-letter store
     and pass valid ones, unchanged, to the valid-event sink.
 
     An invalid message never stops the stream: it is routed, not raised.
-    Each sink is its own exactly-once file sink with its own checkpoint.
+    Each sink is its own query with its own checkpoint.  With ``fmt="kafka"``
+    both sinks are topics: dead letters as JSON envelopes, valid messages as
+    their original values.
     """
     valid, invalid = split_routes(parse_messages(stream))
     envelopes = dead_letter_envelopes(invalid)
+    passed = valid.select("topic", "partition", "offset", "timestamp", "value")
+    if fmt == "kafka":
+        envelopes, passed = encode_dead_letters(envelopes), passed.select("value")
     return [
-        _file_sink(envelopes, dlq_path, f"{checkpoint_root}/dead_letters", available_now),
-        _file_sink(valid.select("topic", "partition", "offset", "timestamp", "value"), valid_path,
-                   f"{checkpoint_root}/valid", available_now),
+        _file_sink(envelopes, dlq_path, f"{checkpoint_root}/dead_letters", available_now,
+                   fmt=fmt, options=dlq_options),
+        _file_sink(passed, valid_path, f"{checkpoint_root}/valid", available_now, fmt=fmt,
+                   options=valid_options),
     ]
 
 
