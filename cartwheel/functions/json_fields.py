@@ -37,7 +37,7 @@ def parse_message(text: Column) -> Column:
     object ends in its closing brace.
     """
     v = F.try_parse_json(text)
-    trailing_ok = F.rtrim(text).endswith("}") | ~F.ltrim(text).startswith("{")
+    trailing_ok = text.rlike(r"\}\s*$") | ~text.rlike(r"^\s*\{")
     return F.when(trailing_ok, v)
 
 

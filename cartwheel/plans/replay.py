@@ -44,8 +44,7 @@ def repair_page_view_measures(text: Column) -> Column:
     add = F.array_compact(F.array(
         F.when(~F.array_contains(keys, "quantity"), F.lit('"quantity": null')),
         F.when(~F.array_contains(keys, "total_amount"), F.lit('"total_amount": null'))))
-    body = F.rtrim(text)
-    inner = F.substring(body, 1, F.length(body) - 1)
+    inner = F.regexp_replace(text, r"\}\s*$", "")
     empty_obj = F.size(F.json_object_keys(text)) == 0
     sep = F.when(empty_obj, F.lit("")).otherwise(F.lit(", "))
     repaired = F.concat(inner, sep, F.array_join(add, ", "), F.lit("}"))

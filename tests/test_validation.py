@@ -33,12 +33,14 @@ def test_null_value_is_present_and_broken_text_is_malformed(spark):
     page_view = {**BASE_EVENT, "event_type": "page_view", "total_amount": None}
     user_null = {**BASE_EVENT, "user": None}
     wrong_type = {**BASE_EVENT, "total_amount": "x"}
-    got = codes(spark, [page_view, "{bad", "[1]", "null", "", None, user_null, wrong_type, '{"a": 1} x'])
+    padded = "\n\t " + json.dumps(BASE_EVENT) + " \r\n"
+    got = codes(spark, [page_view, "{bad", "[1]", "null", "", None, user_null, wrong_type, '{"a": 1} x', padded])
     assert got[0] == []
     assert got[1:6] == [["malformed_json"]] * 5
     assert got[6] == ["missing_field:user.name"]
     assert got[7] == []
     assert got[8] == ["malformed_json"]
+    assert got[9] == []
 
 
 def test_bronze_rule_adds_fields_and_types(spark):
