@@ -414,3 +414,11 @@ select s.batch_date, count(*)::bigint as events,
 from silver_events s join f on s.event_id = f.event_id
 group by s.batch_date
 """
+
+
+def _bronze_profile_sql() -> str:
+    from cartwheel.schemas import BRONZE
+    return duck_profile("bronze_events", BRONZE)
+
+
+PROFILE_COLUMNS_SQL = _bronze_profile_sql()

@@ -4,7 +4,6 @@ import pytest
 
 from cartwheel.operators import clean, deadletters, ingest, metrics, quality
 from cartwheel.plans import gold, jobs, marts, reports, silver, streams
-from cartwheel.schemas import BRONZE
 from tests.compare import assert_same, duck, rows_of_duck, rows_of_spark
 
 CASES = {
@@ -36,7 +35,7 @@ CASES = {
     "clean_events": (reports.clean_events, clean.CLEAN_EVENTS_SQL),
     "staging_events": (reports.staging_events, clean.STAGING_EVENTS_SQL),
     "union_batches": (reports.union_batches, clean.UNION_BATCHES_SQL),
-    "profile_columns": (reports.profile_columns, quality.duck_profile("bronze_events", BRONZE)),
+    "profile_columns": (reports.profile_columns, quality.PROFILE_COLUMNS_SQL),
     "check_failure_rates": (reports.check_failure_rates, silver.CHECK_FAILURE_RATES_SQL),
     "layer_counts": (reports.layer_counts, silver.LAYER_COUNTS_SQL),
     "run_quality_checks": (jobs.run_quality_checks, silver.RUN_QUALITY_CHECKS_SQL),
