@@ -84,3 +84,71 @@ def test_validation_rules_match_python(spark, texts):
     bronze = [list(r.errors) for r in parse_messages(msgs, "bronze").orderBy("offset").collect()]
     assert event == [python_event_rule(t) for t in texts]
     assert bronze == [bronze_rule(t) for t in texts]
+
+
+bronze_row = st.fixed_dictionaries({
+    "event_id": st.sampled_from([None, "a", "b", "c", " a", "A"]),
+    "event_type": st.sampled_from([None, "page_view", "checkout", "payment_success", "refund", " checkout"]),
+    "timestamp": st.sampled_from([None, "2026-03-01T10:00:00", "2026-03-01 23:59:59.5", "01/03/2026 10:00",
+                                  "2026-02-30T00:00:00"]),
+    "total_amount": st.sampled_from([None, 0, 1000, -1000, 100_000_000, 100_000_001]),
+    "quantity": st.sampled_from([None, 0, 1, 1000, 1001]),
+    "batch_date": st.sampled_from([dt.date(2026, 3, 1), dt.date(2026, 3, 2)]),
+    "source_partition": st.integers(0, 2),
+    "source_offset": st.integers(0, 5),
+})
+
+
+def _unique_positions(rows):
+    """Give each row a distinct (partition, offset) within its day, as copies are the only repeats."""
+    seen, out = set(), []
+    for r in rows:
+        key = (r["batch_date"], r["source_partition"], r["source_offset"])
+        if key not in seen:
+            seen.add(key)
+            out.append({**r, "ingested_at": "x"})
+    return out
+
+
+@SETTINGS
+@given(st.lists(bronze_row, min_size=1, max_size=30).map(_unique_positions))
+def test_dedup_keeps_first_row_per_day_and_id(spark, rows):
+    from cartwheel.operators.clean import dedup_events
+    from tests.rows import bronze_rows
+    want = {}
+    for r in rows:
+        key = (r["batch_date"], r["event_id"])
+        if key not in want or (r["source_partition"], r["source_offset"]) < \
+                (want[key]["source_partition"], want[key]["source_offset"]):
+            want[key] = r
+    got = dedup_events(bronze_rows(spark, rows)).collect()
+    assert sorted((str(r.batch_date), r.event_id or "", r.source_partition, r.source_offset) for r in got) == \
+        sorted((str(k[0]), k[1] or "", v["source_partition"], v["source_offset"]) for k, v in want.items())
+
+
+@SETTINGS
+@given(st.lists(bronze_row, min_size=1, max_size=30).map(_unique_positions))
+def test_gate_counts_match_python(spark, rows):
+    from cartwheel.operators.clean import clean_events
+    from cartwheel.plans.silver import evaluate_gate
+    from tests.rows import bronze_rows
+    types = {"page_view", "add_to_cart", "checkout", "payment_success", "payment_failed"}
+    _, _, results, _ = evaluate_gate(clean_events(bronze_rows(spark, rows), keep_raw_timestamp=True))
+    got = {(r.batch_date, r.check): r.failed_rows for r in results.collect()}
+    for day in {r["batch_date"] for r in rows}:
+        day_rows = [r for r in rows if r["batch_date"] == day]
+        ids = [r["event_id"] for r in day_rows]
+        amount = [0 if r["total_amount"] is None else r["total_amount"] for r in day_rows]
+        qty = [0 if r["quantity"] is None else r["quantity"] for r in day_rows]
+        want = {
+            "null:event_id": sum(i is None for i in ids),
+            "null:event_type": sum(r["event_type"] is None for r in day_rows),
+            "duplicate:event_id": len(ids) - len(set(ids)),
+            "invalid_value:event_type": sum(r["event_type"] not in types for r in day_rows),
+            "out_of_range:total_amount": sum(not 0 <= a <= 100_000_000 for a in amount),
+            "out_of_range:quantity": sum(not 0 <= q <= 1000 for q in qty),
+            "unparseable:timestamp": sum(r["timestamp"] is not None and python_time(r["timestamp"]) is None
+                                         for r in day_rows),
+        }
+        for check, n in want.items():
+            assert got[(day, check)] == n, check
