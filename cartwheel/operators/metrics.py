@@ -67,9 +67,15 @@ order by total_revenue desc, product_category
 def conversion_funnel(silver: DataFrame, stages=FUNNEL_STAGES) -> DataFrame:
     """Always one row per stage: event count and rate against the first stage
     (one decimal, half to even; null when the first stage has no events)."""
-    counts = silver.agg(*[of_type(s).alias(s) for s in stages])
-    rows = F.array(*[F.struct(F.lit(s).alias("stage"), F.col(s).alias("count")) for s in stages])
-    first = F.col(stages[0])
+    return funnel_from_counts(silver.agg(*[of_type(s).alias(s) for s in stages]), stages)
+
+
+def funnel_from_counts(counts: DataFrame, stages=FUNNEL_STAGES) -> DataFrame:
+    """Funnel rows from one row holding a count column per stage (a missing
+    count is 0): stage, count and rate against the first stage."""
+    rows = F.array(*[F.struct(F.lit(s).alias("stage"), F.coalesce(F.col(s), F.lit(0)).cast("bigint")
+                              .alias("count")) for s in stages])
+    first = F.coalesce(F.col(stages[0]), F.lit(0))
     out = counts.select(first.alias("_first"), F.inline(rows))
     return out.select("stage", "count",
                       pct_half_even(F.col("count"), F.col("_first")).alias("conversion_rate_pct"))

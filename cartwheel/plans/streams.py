@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.functions.rates import pct_half_even
+from cartwheel.operators.metrics import funnel_from_counts
 from cartwheel.schemas import BRONZE, DEAD_LETTER, FUNNEL_STAGES
 from cartwheel.session import new_workspace
 from cartwheel.sources.tables import stream_table
@@ -49,11 +49,7 @@ def stream_event_summaries(spark: SparkSession, root: str) -> DataFrame:
 
 def funnel_rows(counts: DataFrame) -> DataFrame:
     """Four funnel rows from one row of stage counts (zero when absent)."""
-    rows = F.array(*[F.struct(F.lit(s).alias("stage"), F.coalesce(F.col(s), F.lit(0)).cast("bigint")
-                              .alias("count")) for s in FUNNEL_STAGES])
-    first = F.coalesce(F.col(FUNNEL_STAGES[0]), F.lit(0))
-    out = counts.select(first.alias("_first"), F.inline(rows))
-    return out.select("stage", "count", pct_half_even(F.col("count"), F.col("_first")).alias("conversion_rate_pct"))
+    return funnel_from_counts(counts, FUNNEL_STAGES)
 
 
 def stream_funnel_counts(spark: SparkSession, root: str) -> DataFrame:
