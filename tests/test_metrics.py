@@ -86,3 +86,18 @@ def test_approx_distinct_users_within_five_percent(spark, data_dir):
     assert set(exact) == set(est)
     for city, n in exact.items():
         assert (est[city] == 0) if n == 0 else abs(est[city] - n) <= 0.05 * n
+
+
+def test_one_batch_spanning_three_event_dates(spark):
+    days = [dt.date(2026, 2, 1), dt.date(2026, 2, 2), dt.date(2026, 2, 3)]
+    rows = [{"event_type": "page_view", "date": d, "batch_date": dt.date(2026, 2, 4)} for d in days]
+    assert sorted(r.date for r in metrics.daily_funnel(silver_rows(spark, rows)).collect()) == days
+
+
+def test_null_event_time(spark):
+    rows = [{"event_type": "page_view", "hour": None, "date": None},
+            {"event_type": "page_view", "hour": 5, "date": dt.date(2026, 2, 1)}]
+    df = silver_rows(spark, rows)
+    assert [(r.hour, r.total_events) for r in metrics.hourly_activity(df).collect()] == [(5, 1)]
+    funnel = {r.date: r.page_views for r in metrics.daily_funnel(df).collect()}
+    assert funnel == {None: 1, dt.date(2026, 2, 1): 1}
