@@ -38,10 +38,6 @@ class Check:
     failing: Column
     details: str
 
-    @property
-    def row_level(self) -> bool:
-        return not self.name.startswith("column_exists:")
-
 
 def _outside(col: str, lo: int, hi: int) -> Column:
     return ~F.coalesce(F.col(col).between(lo, hi), F.lit(False))
@@ -68,24 +64,37 @@ GATE_CHECKS = (
 )
 
 
+def row_failure(name: str) -> Column:
+    """Whether one row fails the row-level check ``name`` (never null)."""
+    kind, _, col = name.partition(":")
+    if kind == "null":
+        return F.col(col).isNull()
+    if kind == "invalid_value":
+        return invalid_type()
+    if kind == "out_of_range":
+        lo, hi = AMOUNT_RANGE if col == "total_amount" else QUANTITY_RANGE
+        return _outside(col, lo, hi)
+    if kind == "unparseable":
+        return F.col("raw_timestamp").isNotNull() & F.col("timestamp").isNull()
+    raise ValueError(f"{name} is not a row-level check")
+
+
+# Checks that judge one row on its own, in report order (the quarantine's codes).
+ROW_CHECKS = tuple(name for name, _, _ in GATE_CHECKS
+                   if not name.startswith(("column_exists:", "duplicate:")))
+
+
 def _failing(name: str, present: set[str]) -> Column:
     kind, _, col = name.partition(":")
     if kind == "column_exists":
         return F.lit(0).cast("bigint") if col in present else F.count(F.lit(1))
-    if kind == "null":
-        return F.count_if(F.col(col).isNull())
     if kind == "duplicate":
         # Rows minus distinct ids, all nulls counting as one id.  Counting the
         # plain column keeps the distinct step keyed on (day, id), which the
         # deduplication has already partitioned the rows by: no extra shuffle.
         any_null = F.max(F.when(F.col(col).isNull(), F.lit(1)).otherwise(F.lit(0)))
         return F.count(F.lit(1)) - F.count_distinct(col) - any_null
-    if kind == "invalid_value":
-        return F.count_if(invalid_type())
-    if kind == "out_of_range":
-        lo, hi = AMOUNT_RANGE if col == "total_amount" else QUANTITY_RANGE
-        return F.count_if(_outside(col, lo, hi))
-    return F.count_if(F.col("raw_timestamp").isNotNull() & F.col("timestamp").isNull())
+    return F.count_if(row_failure(name))
 
 
 def gate_checks(columns: Sequence[str]) -> list[Check]:
@@ -163,15 +172,7 @@ def failure_rates(results: DataFrame) -> DataFrame:
 
 def row_codes() -> Column:
     """The gate's row-level failures of one row, as codes in check order."""
-    return F.array_compact(F.array(
-        F.when(F.col("event_id").isNull(), F.lit("null:event_id")),
-        F.when(F.col("event_type").isNull(), F.lit("null:event_type")),
-        F.when(invalid_type(), F.lit("invalid_value:event_type")),
-        F.when(_outside("total_amount", *AMOUNT_RANGE), F.lit("out_of_range:total_amount")),
-        F.when(_outside("quantity", *QUANTITY_RANGE), F.lit("out_of_range:quantity")),
-        F.when(F.col("raw_timestamp").isNotNull() & F.col("timestamp").isNull(),
-               F.lit("unparseable:timestamp")),
-    ))
+    return F.array_compact(F.array(*[F.when(row_failure(name), F.lit(name)) for name in ROW_CHECKS]))
 
 
 # ---- audits after the marts (nulls are ignored where the gate counts them) ----
