@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions.rates import pct_half_even, pct_half_up, pct_times_hundred_first
 from cartwheel.schemas import FUNNEL_STAGES, PAID
 
+
 def is_paid() -> Column:
     """True for a successful payment."""
     return F.col("event_type") == F.lit(PAID)
@@ -33,6 +34,7 @@ def filter_event_type(df: DataFrame, kind: str) -> DataFrame:
 
 
 def of_type(kind: str) -> Column:
+    """Number of rows of one event type (compared exactly)."""
     return F.count_if(F.col("event_type") == F.lit(kind))
 
 
