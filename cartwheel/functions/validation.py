@@ -20,6 +20,7 @@ from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cartwheel.functions.arrays import present
 from cartwheel.functions.json_fields import INTEGER_KINDS, leaf
 from cartwheel.schemas import FLAT_FIELDS
 
@@ -67,7 +68,7 @@ def _bronze_codes() -> list[Column]:
 
 
 def _codes(parts: list[Column]) -> Column:
-    return F.when(F.col("top").isNotNull(), F.array_compact(F.array(*parts))) \
+    return F.when(F.col("top").isNotNull(), present(*parts)) \
         .otherwise(F.array(F.lit(MALFORMED)))
 
 
@@ -108,3 +109,16 @@ def bronze_errors() -> Column:
     absent flat fields (nested ones only under an object parent), then one
     ``schema_mismatch`` when any present non-null field has the wrong JSON type."""
     return _codes(_event_codes() + _bronze_codes())
+
+
+@_once_per_context
+def bronze_extra_errors() -> Column:
+    """Only the codes that the Bronze rule adds to the consumer's codes
+    (empty for text that is not one JSON object).
+
+    This expression is large; measured on 460k messages, evaluating it
+    outside generated code (``array_compact`` keeps its projection
+    interpreted) was about twice as fast as compiling it into the stage.
+    """
+    return F.when(F.col("top").isNotNull(), F.array_compact(F.array(*_bronze_codes()))) \
+        .otherwise(F.array().cast("array<string>"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.json_fields import INTEGER_KINDS, event_parts, leaf, message_text, text_value
-from cartwheel.functions.validation import bronze_errors, event_errors
+from cartwheel.functions.validation import bronze_extra_errors, event_errors
 from cartwheel.schemas import FLAT_FIELDS
 
 ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -55,8 +55,11 @@ def check_text(df: DataFrame, rule: str = "event", text_col: str = "text") -> Da
     filters on ``errors`` from being pushed below the parse, where each
     reference to a parsed part would parse the text again.
     """
-    out = event_parts(df, text_col)
-    out = out.withColumn("errors", event_errors() if rule == "event" else bronze_errors())
+    out = event_parts(df, text_col).withColumn("errors", event_errors())
+    if rule == "bronze":
+        # Appending the Bronze-only codes in a second step keeps each
+        # projection small enough for whole-stage code generation.
+        out = out.withColumn("errors", F.concat(F.col("errors"), bronze_extra_errors()))
     return out.observe(f"parsed_messages_{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("messages"),
                        F.count_if(F.size("errors") == 0).alias("valid"))
 

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.functions.arrays import present
 from cartwheel.schemas import EVENT_TYPES
 
 REQUIRED_COLUMNS = ("event_id", "event_type", "timestamp", "total_amount")
@@ -148,8 +149,7 @@ def check_results(counts: DataFrame, checks: list[Check], by: str = "batch_date"
 def check_summary(counts: DataFrame, checks: list[Check], layer: str = "silver",
                   by: str = "batch_date") -> DataFrame:
     """One row per day: totals of passed and failed checks and the verdict."""
-    failed = F.array_compact(F.array(*[
-        F.when(F.col(f"`{c.name}`") > 0, F.lit(c.name)) for c in checks]))
+    failed = present(*[F.when(F.col(f"`{c.name}`") > 0, F.lit(c.name)) for c in checks])
     n = len(checks)
     out = counts.select(F.lit(layer).alias("layer"), by, "records", failed.alias("failed_checks"))
     n_failed = F.size("failed_checks")
@@ -172,7 +172,7 @@ def failure_rates(results: DataFrame) -> DataFrame:
 
 def row_codes() -> Column:
     """The gate's row-level failures of one row, as codes in check order."""
-    return F.array_compact(F.array(*[F.when(row_failure(name), F.lit(name)) for name in ROW_CHECKS]))
+    return present(*[F.when(row_failure(name), F.lit(name)) for name in ROW_CHECKS])
 
 
 # ---- audits after the marts (nulls are ignored where the gate counts them) ----
@@ -182,7 +182,7 @@ AUDITED_NOT_NULL = ("event_id", "event_type", "user_id", "total_amount")
 
 def null_violations(silver: DataFrame, columns=AUDITED_NOT_NULL) -> DataFrame:
     """One row per (audited column, row) where the column is null, in one scan."""
-    names = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns]))
+    names = present(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns])
     return (silver.select(F.explode(names).alias("audited_column"), "event_id", "batch_date",
                           "source_partition", "source_offset"))
 

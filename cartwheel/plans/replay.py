@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.functions.arrays import present
 from cartwheel.functions.json_fields import parse_message
 from cartwheel.operators.ingest import check_text, flatten_events
 from cartwheel.schemas import BRONZE
@@ -41,9 +42,9 @@ def repair_page_view_measures(text: Column) -> Column:
     keys = F.json_object_keys(text)
     is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     fix = is_obj & (F.try_variant_get(v, "$.event_type", "string") == "page_view")
-    add = F.array_compact(F.array(
+    add = present(
         F.when(~F.array_contains(keys, "quantity"), F.lit('"quantity": null')),
-        F.when(~F.array_contains(keys, "total_amount"), F.lit('"total_amount": null'))))
+        F.when(~F.array_contains(keys, "total_amount"), F.lit('"total_amount": null')))
     inner = F.regexp_replace(text, r"\}\s*$", "")
     empty_obj = F.size(F.json_object_keys(text)) == 0
     sep = F.when(empty_obj, F.lit("")).otherwise(F.lit(", "))
