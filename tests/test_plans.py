@@ -50,3 +50,10 @@ def test_no_python_in_the_hot_path(spark, root):
                   reports.clean_events, reports.check_failure_rates):
         text = formatted(build(spark, root))
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text, build.__name__
+
+
+def test_validation_runs_in_generated_code(spark, root):
+    df = reports.validate_events(spark, root)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    projects = [line.strip(" +-:") for line in plan.split("\n") if "Project [" in line]
+    assert projects and all(p.startswith("*(") for p in projects), projects
