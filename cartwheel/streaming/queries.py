@@ -28,11 +28,12 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, available_now: bool =
                interval: str = "10 seconds", partition_by: list[str] | None = None,
                fmt: str = "parquet", options: dict | None = None) -> StreamingQuery:
     """An append-only sink with its own checkpoint: a file folder (exactly
-    once through the sink's metadata log) or, with ``fmt="kafka"``, a topic
-    named in ``options`` (at least once; ``df`` must carry ``value``)."""
+    once through the sink's metadata log), with ``fmt="kafka"`` a topic
+    named in ``options`` (at least once; ``df`` must carry ``value``), or
+    with ``fmt="console"`` the driver's standard output."""
     writer = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-    if fmt == "kafka":
-        writer = writer.format("kafka").options(**(options or {}))
+    if fmt in ("kafka", "console"):
+        writer = writer.format(fmt).options(**(options or {}))
     else:
         writer = writer.format(fmt).option("path", path).options(**(options or {}))
         if partition_by:
@@ -80,11 +81,15 @@ def start_bronze_ingest(stream: DataFrame, bronze_path: str, dlq_path: str, chec
     ]
 
 
-def start_event_summaries(stream: DataFrame, path: str, checkpoint: str,
-                          available_now: bool = True) -> list[StreamingQuery]:
-    """Append one summary line per valid message."""
+def start_event_summaries(stream: DataFrame, path: str | None, checkpoint: str,
+                          available_now: bool = True, fmt: str = "parquet") -> list[StreamingQuery]:
+    """Store (or, with ``fmt="console"``, print) one summary line per valid message."""
     valid, _ = split_routes(parse_messages(stream))
-    return [_file_sink(event_summaries(valid), path, checkpoint, available_now)]
+    lines = event_summaries(valid)
+    if fmt == "console":
+        lines = lines.select("summary")
+    return [_file_sink(lines, path, checkpoint, available_now, fmt=fmt,
+                       options={"truncate": "false"} if fmt == "console" else None)]
 
 
 def _complete_to_folder(counts: DataFrame, path: str, checkpoint: str, available_now: bool,

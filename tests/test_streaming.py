@@ -101,3 +101,13 @@ def test_dead_letter_code_counts_survive_restart(spark):
     run()
     got = {r.error_code: r["count"] for r in spark.read.parquet(f"{out}/counts").collect()}
     assert got == {"missing_field:user": 2, "malformed_json": 1, "schema_mismatch": 1}
+
+
+def test_summaries_can_be_printed(spark):
+    # The console sink prints from the JVM; the test checks that the query drains and ends cleanly.
+    src, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+    topic_files(spark, src, [[full_event(event_id="p", total_amount=2500)]])
+    queries = sq.start_event_summaries(stream(spark, src), None, f"{out}/ck", fmt="console")
+    sq.await_all(queries)
+    assert all(q.exception() is None for q in queries)
+    assert queries[0].lastProgress["numInputRows"] == 1
