@@ -34,7 +34,8 @@ def main(argv: list[str] | None = None) -> int:
     catalog = _catalog()
     parser = argparse.ArgumentParser(prog="cartwheel", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
-    parser.add_argument("name", choices=sorted(catalog))
+    parser.add_argument("name", choices=sorted(catalog), metavar="name",
+                        help="job, report or stream: " + ", ".join(sorted(catalog)))
     parser.add_argument("root", help="folder holding the input tables")
     parser.add_argument("--master", default="local[*]")
     parser.add_argument("--shuffle-partitions", type=int, default=8)
