@@ -374,3 +374,53 @@ select batch_date, count(*)::bigint as events,
        max(date_diff('microsecond', "timestamp", ingested_at)) / 3600000000.0 as max_lag_hours
 from silver_events group by batch_date
 """
+
+
+def funnel_by_device(silver: DataFrame) -> DataFrame:
+    """Funnel stage counts per (device, platform) with step-to-step rates
+    (``n * 100 / previous``, one decimal half up, null on a zero denominator)."""
+    out = silver.groupBy("device", "platform").agg(
+        of_type("page_view").alias("page_views"), of_type("add_to_cart").alias("add_to_carts"),
+        of_type("checkout").alias("checkouts"), of_type(PAID).alias("purchases"))
+    return out.select(
+        "*",
+        pct_times_hundred_first(F.col("add_to_carts"), F.col("page_views")).alias("cart_rate_pct"),
+        pct_times_hundred_first(F.col("checkouts"), F.col("add_to_carts")).alias("checkout_rate_pct"),
+        pct_times_hundred_first(F.col("purchases"), F.col("checkouts")).alias("purchase_rate_pct"))
+
+
+FUNNEL_BY_DEVICE_SQL = """
+with d as (
+  select device, platform,
+         count(*) filter (where event_type = 'page_view')::bigint as page_views,
+         count(*) filter (where event_type = 'add_to_cart')::bigint as add_to_carts,
+         count(*) filter (where event_type = 'checkout')::bigint as checkouts,
+         count(*) filter (where event_type = 'payment_success')::bigint as purchases
+  from silver_events group by device, platform)
+select *,
+       round(add_to_carts * 100.0::double / nullif(page_views, 0), 1) as cart_rate_pct,
+       round(checkouts * 100.0::double / nullif(add_to_carts, 0), 1) as checkout_rate_pct,
+       round(purchases * 100.0::double / nullif(checkouts, 0), 1) as purchase_rate_pct
+from d
+"""
+
+
+def payment_failure_rate(silver: DataFrame) -> DataFrame:
+    """Per event date and platform: successful and failed payments and the
+    share of payment attempts that failed (percent, one decimal half up,
+    null without attempts)."""
+    out = silver.where(F.col("event_type").isin(PAID, "payment_failed")).groupBy("date", "platform").agg(
+        of_type(PAID).alias("payments"), of_type("payment_failed").alias("failed_payments"))
+    attempts = F.col("payments") + F.col("failed_payments")
+    return out.select("*", pct_times_hundred_first(F.col("failed_payments"), attempts).alias("failure_rate_pct"))
+
+
+PAYMENT_FAILURE_RATE_SQL = """
+select "date", platform,
+       count(*) filter (where event_type = 'payment_success')::bigint as payments,
+       count(*) filter (where event_type = 'payment_failed')::bigint as failed_payments,
+       round((count(*) filter (where event_type = 'payment_failed')) * 100.0::double
+             / nullif(count(*), 0), 1) as failure_rate_pct
+from silver_events where event_type in ('payment_success', 'payment_failed')
+group by "date", platform
+"""

@@ -264,3 +264,13 @@ def repeat_events_by_day(spark: SparkSession, root: str) -> DataFrame:
 def dlq_by_partition(spark: SparkSession, root: str) -> DataFrame:
     """Dead-lettered messages per source partition and error code."""
     return deadletters.dlq_by_partition(_dlq(spark, root))
+
+
+def funnel_by_device(spark: SparkSession, root: str) -> DataFrame:
+    """Funnel counts and step rates per device and platform."""
+    return metrics.funnel_by_device(_silver(spark, root))
+
+
+def payment_failure_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Failed against successful payments per event date and platform."""
+    return metrics.payment_failure_rate(_silver(spark, root))

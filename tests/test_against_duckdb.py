@@ -59,6 +59,8 @@ CASES = {
     "retry_conflicts": (reports.retry_conflicts, quality.RETRY_CONFLICTS_SQL),
     "repeat_events_by_day": (reports.repeat_events_by_day, quality.REPEAT_EVENTS_BY_DAY_SQL),
     "dlq_by_partition": (reports.dlq_by_partition, deadletters.DLQ_BY_PARTITION_SQL),
+    "funnel_by_device": (reports.funnel_by_device, metrics.FUNNEL_BY_DEVICE_SQL),
+    "payment_failure_rate": (reports.payment_failure_rate, metrics.PAYMENT_FAILURE_RATE_SQL),
 }
 
 # Reports whose row order is part of the result.
