@@ -10,6 +10,7 @@ a rerun never mistakes a half-written set for a finished one.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -44,6 +45,8 @@ SNAPSHOT_SCHEMAS = {
     "device_analysis": "device string, platform string, total_events bigint, revenue bigint",
 }
 
+log = logging.getLogger("cartwheel")
+
 _USED = ["event_id", "event_type", "product_id", "product_name", "product_category", "quantity",
          "total_amount", "hour", "user_city", "user_id", "device", "platform"]
 
@@ -69,6 +72,7 @@ def build_gold(spark: SparkSession, silver: DataFrame, gold_root: str, day=None,
     day = day if day is not None else latest_day(silver)
     marker = marker_path(gold_root, day)
     if day is not None and path_exists(spark, marker) and not force:
+        log.info("gold %s: completion marker found, skipped", day)
         return snapshot_counts(spark, gold_root)
     chosen = {n: SNAPSHOTS[n] for n in (names or SNAPSHOTS)}
     rows = silver.where(F.col("batch_date") == F.lit(day).cast("date")).select(*_USED)
@@ -88,6 +92,7 @@ def build_gold(spark: SparkSession, silver: DataFrame, gold_root: str, day=None,
         rows.unpersist()
     if day is not None and names is None:
         write_marker(spark, marker)
+    log.info("gold %s: built %s", day, ", ".join(chosen))
     return snapshot_counts(spark, gold_root)
 
 

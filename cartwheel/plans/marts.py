@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,9 @@ def audit_verdicts(silver: DataFrame, daily_funnel: DataFrame | None = None,
     return quality.audit_verdicts(audits(silver, funnel, revenue), quality.not_null_counts(silver))
 
 
+log = logging.getLogger("cartwheel")
+
+
 class AuditFailed(RuntimeError):
     """At least one audit found violations (raised only in strict mode)."""
 
@@ -48,11 +53,13 @@ def build_marts(spark: SparkSession, silver: DataFrame, marts_root: str, strict:
                          f"{marts_root}/daily_funnel")
     verdicts = audit_verdicts(silver, funnel, revenue)
     verdicts.coalesce(1).write.mode("overwrite").parquet(f"{marts_root}/audit_verdicts")
+    failing = sorted(r.test for r in spark.read.parquet(f"{marts_root}/audit_verdicts")
+                     .where(F.col("should_error")).collect())
+    if failing:
+        log.warning("mart audits with violations: %s", ", ".join(failing))
     if strict:
-        failing = [r.test for r in spark.read.parquet(f"{marts_root}/audit_verdicts")
-                   .where(F.col("should_error")).collect()]
         if failing:
-            raise AuditFailed(f"audits failed: {', '.join(sorted(failing))}")
+            raise AuditFailed(f"audits failed: {', '.join(failing)}")
     rows = [("staging_events", "view", staging), ("daily_revenue", "table", revenue),
             ("daily_funnel", "table", funnel)]
     parts = [df.agg(F.count(F.lit(1)).alias("row_count"))

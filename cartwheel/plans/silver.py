@@ -11,6 +11,7 @@ per day, reach the driver.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from cartwheel.sources.layers import day_path, is_complete, write_days, write_ma
 from cartwheel.sources.deadletters import write_dead_letters
 from cartwheel.session import shared_dir
 
+log = logging.getLogger("cartwheel")
+
 
 def prepare_days(bronze: DataFrame) -> DataFrame:
     """Deduplicate then clean Bronze rows, keeping the raw timestamp text."""
@@ -60,7 +63,11 @@ def pending_days(spark: SparkSession, bronze: DataFrame, silver_root: str,
     if days is None:
         days = [r[0] for r in bronze.select("batch_date").distinct().collect()]
     days = sorted(d for d in days if d is not None)
-    return [d for d in days if force or not is_complete(spark, day_path(silver_root, d))]
+    todo = [d for d in days if force or not is_complete(spark, day_path(silver_root, d))]
+    skipped = sorted(set(days) - set(todo))
+    if skipped:
+        log.info("silver days already complete, skipped: %s", ", ".join(map(str, skipped)))
+    return todo
 
 
 class GateFailed(RuntimeError):
@@ -96,14 +103,17 @@ def gate_and_write(spark: SparkSession, prepared: DataFrame, silver_root: str, r
     passing days with their markers, and return the per-day summary."""
     _, _, results, summary = evaluate_gate(prepared, durable=True)
     save_report(results, summary, report_root)
-    passed = [r.batch_date for r in summary.where(F.col("overall") == "PASSED").select("batch_date").collect()]
+    verdicts = summary.select("batch_date", "overall", "records", "failed_checks").collect()
+    for v in sorted(verdicts):
+        log.info("silver gate %s: %s, %d records%s", v.batch_date, v.overall, v.records,
+                 f", failed {', '.join(v.failed_checks)}" if v.failed_checks else "")
+    passed = [v.batch_date for v in verdicts if v.overall == "PASSED"]
     if passed:
         write_days(prepared.where(F.col("batch_date").isin(passed)).drop("raw_timestamp"), silver_root)
         for d in passed:
             write_marker(spark, f"{day_path(silver_root, d)}/_SUCCESS")
     if strict:
-        failed = {r.batch_date: list(r.failed_checks)
-                  for r in summary.where(F.col("overall") == "FAILED").collect()}
+        failed = {v.batch_date: list(v.failed_checks) for v in verdicts if v.overall == "FAILED"}
         if failed:
             raise GateFailed(failed)
     return summary
