@@ -10,6 +10,7 @@ The result is printed (``--show`` rows) or written as Parquet (``--out``).
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 
 from pyspark.sql import SparkSession
@@ -42,6 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--out", help="write the result as Parquet here instead of printing")
     args = parser.parse_args(argv)
+    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(levelname)s %(message)s")
     existing = SparkSession.getActiveSession()
     spark = existing or build_session(args.master, f"cartwheel-{args.name}", args.shuffle_partitions)
     df = catalog[args.name](spark, args.root)
