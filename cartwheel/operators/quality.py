@@ -80,7 +80,7 @@ def row_failure(name: str) -> Column:
     raise ValueError(f"{name} is not a row-level check")
 
 
-# Checks that judge one row on its own, in report order (the quarantine's codes).
+# Checks that look at one row on its own, in report order (the quarantine's codes).
 ROW_CHECKS = tuple(name for name, _, _ in GATE_CHECKS
                    if not name.startswith(("column_exists:", "duplicate:")))
 
