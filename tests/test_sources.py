@@ -63,3 +63,21 @@ def test_dead_letter_topic_envelopes_round_trip(spark, data_dir):
     dlq = read_table(spark, os.path.join(data_dir, "odd"), "dead_letters")
     back = decode_dead_letters(encode_dead_letters(dlq))
     assert sorted(map(repr, back.collect())) == sorted(map(repr, dlq.collect()))
+
+
+def test_published_events_read_back_as_the_same_bronze_rows(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from cartwheel.operators.ingest import encode_events, flatten_events, parse_messages, split_routes
+    from cartwheel.sources.tables import read_table
+    from cartwheel.sources.topic import read_topic, write_messages
+    bronze = read_table(spark, os.path.join(data_dir, "sf0.01"), "bronze_events")
+    topic = tempfile.mkdtemp(prefix="cartwheel-topic-") + "/records"
+    write_messages(encode_events(bronze), topic, fmt="parquet")
+    messages = read_topic(spark, topic)
+    valid, invalid = split_routes(parse_messages(messages, rule="bronze"))
+    assert invalid.count() == 0
+    cols = [c for c in bronze.columns if c not in ("ingested_at", "batch_date")]
+    back = flatten_events(valid, ingested_at="x").select(*cols)
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, bronze.select(*cols).collect()))
+    assert messages.where(F.col("topic") != "shop-events").count() == 0
