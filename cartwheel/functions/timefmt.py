@@ -6,8 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO date, 'T' or space, time with up to six fraction digits, optional zone suffix.
+# Anchored with \z (the very end), since $ would also accept a trailing line break.
 EVENT_TIME_PATTERN = (r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)"
-                      r"(?:Z|[+-]\d{2}:\d{2})?$")
+                      r"(?:Z|[+-]\d{2}:\d{2})?\z")
 _MICROS_PER_DAY = 86_400_000_000
 
 

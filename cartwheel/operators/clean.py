@@ -67,7 +67,7 @@ def union_batches(*frames: DataFrame) -> DataFrame:
 # ---- DuckDB statements of the same steps ----
 
 _DUCK_TIME = (r"'^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)"
-              r"(?:Z|[+-]\d{2}:\d{2})?$'")
+              r"(?:Z|[+-]\d{2}:\d{2})?\z'")
 
 
 def duck_event_time(col: str) -> str:

@@ -19,7 +19,7 @@ from tests.test_bruteforce import bronze_rule
 
 SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
 
-_TIME = re.compile(r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$")
+_TIME = re.compile(r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\Z")
 
 
 def python_time(text):
@@ -44,7 +44,8 @@ time_text = st.one_of(
               st.sampled_from(["00", "59", "60"]),
               st.sampled_from(["", ".1", ".123456", ".1234567", "."]),
               st.sampled_from(["", "Z", "+07:00", "-03:30", "+0700", "z"])),
-    st.text(max_size=30))
+    st.text(max_size=30),
+    st.sampled_from(["2026-03-01T10:00:00\n", "2026-03-01 10:00:00\r\n", "\n2026-03-01T10:00:00"]))
 
 
 @SETTINGS
