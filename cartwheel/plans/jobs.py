@@ -168,51 +168,45 @@ def run_daily_chain(spark: SparkSession, root: str, day: dt.date | None = None)
     ws = Workspace(spark, "daily")
     day = day or next_processing_day(read_table(spark, root, "event_messages"),
                                      read_table(spark, root, "ingest_offsets"))
-    stages: list[tuple[str, str, int]] = []
-    ok = True
-
-    def run(name, step):
-        nonlocal ok
-        if not ok:
-            stages.append((name, "blocked", 0))
-            return None
-        try:
-            status, rows, value = step()
-        except Exception:
-            log.exception("stage %s of processing day %s failed", name, day)
-            status, rows, value = "failed", 0, None
-        ok = status == "succeeded"
-        stages.append((name, status, rows if ok else 0))
-        return value
-
     def bronze_step():
         rows = bronze_job.build_bronze_day(
             spark, read_table(spark, root, "event_messages"), read_table(spark, root, "ingest_offsets"),
             ws.bronze, ws.dead_letters, ws.offsets, day, scheduled_run(day))
-        return "succeeded", rows.count(), None
+        return True, rows.count()
 
     def silver_step():
         bronze = read_layer(spark, ws.bronze, BRONZE, day)
         summary = silver_job.build_silver(spark, bronze, ws.silver, ws.reports, days=[day]).collect()
         passed = bool(summary) and all(r.overall == "PASSED" for r in summary)
-        written = sum(r.records for r in summary) if passed else 0
-        return ("succeeded" if passed else "failed"), written, None
+        return passed, sum(r.records for r in summary)
 
     def gold_step():
         silver = read_layer(spark, ws.silver, SILVER, day)
         counts = gold_job.build_gold(spark, silver, ws.gold, day=day)
-        return "succeeded", counts.agg(F.sum("row_count")).first()[0] or 0, None
+        return True, counts.agg(F.sum("row_count")).first()[0] or 0
 
     def marts_step():
         history = union_batches(read_table(spark, root, "silver_events"),
                                 read_layer(spark, ws.silver, SILVER, day).select(*SILVER.fieldNames()))
         built = marts_job.build_marts(spark, history, ws.marts)
-        return "succeeded", built.where(F.col("kind") == "table").agg(F.sum("row_count")).first()[0] or 0, None
+        return True, built.where(F.col("kind") == "table").agg(F.sum("row_count")).first()[0] or 0
 
-    run("bronze", bronze_step)
-    run("silver", silver_step)
-    run("gold", gold_step)
-    run("marts", marts_step)
+    # Each step returns (succeeded, rows written); a step that fails or
+    # raises marks its stage failed and every later stage blocked.
+    stages: list[tuple[str, str, int]] = []
+    blocked = False
+    for name, step in (("bronze", bronze_step), ("silver", silver_step), ("gold", gold_step),
+                       ("marts", marts_step)):
+        if blocked:
+            stages.append((name, "blocked", 0))
+            continue
+        try:
+            succeeded, rows = step()
+        except Exception:
+            log.exception("stage %s of processing day %s failed", name, day)
+            succeeded, rows = False, 0
+        stages.append((name, "succeeded" if succeeded else "failed", rows if succeeded else 0))
+        blocked = not succeeded
     return spark.createDataFrame(stages, "stage string, status string, rows_written bigint")
 
 
