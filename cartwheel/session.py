@@ -16,8 +16,10 @@ def build_session(master: str = "local[*]", app_name: str = "cartwheel",
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at run
     time; the session time zone is pinned to UTC so broker and failure times
-    (instants) render the same everywhere, and checkpoint files are removed
-    once the checkpointed data is no longer referenced.  On a cluster pass
+    (instants) render the same everywhere, checkpoint files are removed once
+    the checkpointed data is no longer referenced, and a JSON message that
+    repeats a key is read with its last value (as common JSON readers do)
+    instead of counting as malformed.  On a cluster pass
     the cluster's master and a ``shuffle_partitions`` sized to the data
     (about 128-256 MB of shuffle output per partition).
     """
@@ -30,6 +32,7 @@ def build_session(master: str = "local[*]", app_name: str = "cartwheel",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.sql.variant.allowDuplicateKeys", "true")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)

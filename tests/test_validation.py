@@ -87,3 +87,10 @@ def test_matches_python_rule_on_stored_topic(spark, data_dir):
                         F.col("value").cast("string").alias("t")), ["source_partition", "source_offset"])
         for r in got.collect():
             assert list(r.errors) == _python_rule(r.t), r.t
+
+
+def test_repeated_key_keeps_the_last_value(spark):
+    # A made-up message that repeats a key; the session built by the library reads the last value.
+    text = '{"event_type": "x", "event_type": "page_view", "user": {"name": "a"}, "product": {"name": "b"}, ' \
+           '"total_amount": null}'
+    assert codes(spark, [text]) == [[]]
