@@ -42,7 +42,7 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, available_now: bool =
 
 
 def start_validate_and_route(stream: DataFrame, dlq_path: str, valid_path: str, checkpoint_root: str,
-                             available_now: bool = True, fmt: str = "parquet",
+                             available_now: bool = True, interval: str = "10 seconds", fmt: str = "parquet",
                              dlq_options: dict | None = None,
                              valid_options: dict | None = None) -> list[StreamingQuery]:
     """Validate every message; append invalid ones to the dead-letter store
@@ -59,15 +59,15 @@ def start_validate_and_route(stream: DataFrame, dlq_path: str, valid_path: str,
     if fmt == "kafka":
         envelopes, passed = encode_dead_letters(envelopes), passed.select("value")
     return [
-        _file_sink(envelopes, dlq_path, f"{checkpoint_root}/dead_letters", available_now,
+        _file_sink(envelopes, dlq_path, f"{checkpoint_root}/dead_letters", available_now, interval,
                    fmt=fmt, options=dlq_options),
-        _file_sink(passed, valid_path, f"{checkpoint_root}/valid", available_now, fmt=fmt,
+        _file_sink(passed, valid_path, f"{checkpoint_root}/valid", available_now, interval, fmt=fmt,
                    options=valid_options),
     ]
 
 
 def start_bronze_ingest(stream: DataFrame, bronze_path: str, dlq_path: str, checkpoint_root: str,
-                        available_now: bool = True) -> list[StreamingQuery]:
+                        available_now: bool = True, interval: str = "10 seconds") -> list[StreamingQuery]:
     """Append messages that pass the Bronze rule as flat Bronze rows,
     partitioned by the UTC day of their broker time; the rest go to the
     dead-letter store.  ``ingested_at`` is the micro-batch's write time."""
@@ -75,20 +75,21 @@ def start_bronze_ingest(stream: DataFrame, bronze_path: str, dlq_path: str, chec
     rows = flatten_events(valid, extra=[utc_date(F.col("timestamp")).alias("batch_date")])
     return [
         _file_sink(rows.select(*BRONZE.fieldNames()), bronze_path, f"{checkpoint_root}/bronze",
-                   available_now, partition_by=["batch_date"]),
+                   available_now, interval, partition_by=["batch_date"]),
         _file_sink(dead_letter_envelopes(invalid), dlq_path, f"{checkpoint_root}/dead_letters",
-                   available_now),
+                   available_now, interval),
     ]
 
 
 def start_event_summaries(stream: DataFrame, path: str | None, checkpoint: str,
-                          available_now: bool = True, fmt: str = "parquet") -> list[StreamingQuery]:
+                          available_now: bool = True, fmt: str = "parquet",
+                          interval: str = "10 seconds") -> list[StreamingQuery]:
     """Store (or, with ``fmt="console"``, print) one summary line per valid message."""
     valid, _ = split_routes(parse_messages(stream))
     lines = event_summaries(valid)
     if fmt == "console":
         lines = lines.select("summary")
-    return [_file_sink(lines, path, checkpoint, available_now, fmt=fmt,
+    return [_file_sink(lines, path, checkpoint, available_now, interval, fmt=fmt,
                        options={"truncate": "false"} if fmt == "console" else None)]
 
 
@@ -105,21 +106,21 @@ def _complete_to_folder(counts: DataFrame, path: str, checkpoint: str, available
 
 
 def start_funnel_counts(stream: DataFrame, path: str, checkpoint: str,
-                        available_now: bool = True) -> list[StreamingQuery]:
+                        available_now: bool = True, interval: str = "10 seconds") -> list[StreamingQuery]:
     """Running count of valid (Bronze rule) messages per funnel stage."""
     valid, _ = split_routes(parse_messages(stream, rule="bronze"))
     kind = F.try_variant_get(F.col("top.event_type"), "$", "string")
     counts = valid.agg(*[F.count_if(kind == F.lit(s)).alias(s) for s in FUNNEL_STAGES])
-    return [_complete_to_folder(counts, path, checkpoint, available_now)]
+    return [_complete_to_folder(counts, path, checkpoint, available_now, interval)]
 
 
 def start_dlq_error_counts(dead_letters: DataFrame, path: str, checkpoint: str,
-                           available_now: bool = True) -> list[StreamingQuery]:
+                           available_now: bool = True, interval: str = "10 seconds") -> list[StreamingQuery]:
     """Running count of envelopes per error code (a code counts once per envelope)."""
     codes = dead_letters.select(F.explode(F.array_distinct("errors")).alias("error_code")) \
         .where(F.col("error_code").isNotNull())
     counts = codes.groupBy("error_code").agg(F.count(F.lit(1)).alias("count"))
-    return [_complete_to_folder(counts, path, checkpoint, available_now)]
+    return [_complete_to_folder(counts, path, checkpoint, available_now, interval)]
 
 
 def await_all(queries: list[StreamingQuery]) -> None:

@@ -111,3 +111,23 @@ def test_summaries_can_be_printed(spark):
     sq.await_all(queries)
     assert all(q.exception() is None for q in queries)
     assert queries[0].lastProgress["numInputRows"] == 1
+
+
+def test_continuous_mode_processes_what_arrives(spark):
+    # Made-up events, one deliberately broken; the queries keep running until stopped.
+    src, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+    topic_files(spark, src, [[full_event(event_id="a"), "{bad"]])
+    queries = sq.start_validate_and_route(stream(spark, src), f"{out}/dlq", f"{out}/valid", f"{out}/ck",
+                                          available_now=False, interval="1 second")
+    try:
+        for q in queries:
+            q.processAllAvailable()
+        topic_files(spark, src, [[], [full_event(event_id="b")]], start=1)
+        for q in queries:
+            q.processAllAvailable()
+        assert all(q.isActive for q in queries)
+    finally:
+        for q in queries:
+            q.stop()
+    assert spark.read.parquet(f"{out}/valid").count() == 2
+    assert [list(r.errors) for r in spark.read.parquet(f"{out}/dlq").collect()] == [["malformed_json"]]
