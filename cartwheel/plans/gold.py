@@ -70,8 +70,11 @@ def build_gold(spark: SparkSession, silver: DataFrame, gold_root: str, day=None,
     completion marker, which vouches for all seven, is then not written.
     """
     day = day if day is not None else latest_day(silver)
+    if day is None:
+        log.info("gold: Silver holds no processing day, nothing built")
+        return snapshot_counts(spark, gold_root)
     marker = marker_path(gold_root, day)
-    if day is not None and path_exists(spark, marker) and not force:
+    if path_exists(spark, marker) and not force:
         log.info("gold %s: completion marker found, skipped", day)
         return snapshot_counts(spark, gold_root)
     chosen = {n: SNAPSHOTS[n] for n in (names or SNAPSHOTS)}
@@ -90,7 +93,7 @@ def build_gold(spark: SparkSession, silver: DataFrame, gold_root: str, day=None,
                 f.result()
     finally:
         rows.unpersist()
-    if day is not None and names is None:
+    if names is None:
         write_marker(spark, marker)
     log.info("gold %s: built %s", day, ", ".join(chosen))
     return snapshot_counts(spark, gold_root)
@@ -107,8 +110,8 @@ def snapshot_counts(spark: SparkSession, gold_root: str) -> DataFrame:
 
 
 def read_snapshot(spark: SparkSession, gold_root: str, name: str) -> DataFrame:
-    from pyspark.sql.types import _parse_datatype_string
-    return query_gold(spark, f"{gold_root}/{name}", _parse_datatype_string(SNAPSHOT_SCHEMAS[name]))
+    """A stored snapshot with its declared schema (empty when missing)."""
+    return query_gold(spark, f"{gold_root}/{name}", SNAPSHOT_SCHEMAS[name])
 
 
 def _with_row_count(df: DataFrame) -> DataFrame:

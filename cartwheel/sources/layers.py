@@ -93,7 +93,7 @@ def write_gold(df: DataFrame, path: str) -> None:
     df.repartition(1).write.mode("overwrite").parquet(path)
 
 
-def query_gold(spark: SparkSession, path: str, schema: T.StructType, sql: str | None = None) -> DataFrame:
+def query_gold(spark: SparkSession, path: str, schema: T.StructType | str, sql: str | None = None) -> DataFrame:
     """Read a Gold snapshot, optionally through SQL that names it ``{t}``.
 
     A missing snapshot reads as an empty table of ``schema`` instead of an

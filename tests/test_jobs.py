@@ -183,11 +183,9 @@ def test_query_gold_with_sql_and_missing_snapshot(spark):
     root = folder()
     schema = "stage string, count bigint"
     write_gold(spark.createDataFrame([("page_view", 3), ("checkout", 1)], schema), f"{root}/funnel")
-    from pyspark.sql.types import _parse_datatype_string
-    st = _parse_datatype_string(schema)
-    got = query_gold(spark, f"{root}/funnel", st, "select sum(count) as n from {t}").first().n
+    got = query_gold(spark, f"{root}/funnel", schema, "select sum(count) as n from {t}").first().n
     assert got == 4
-    assert query_gold(spark, f"{root}/missing", st, "select * from {t}").count() == 0
+    assert query_gold(spark, f"{root}/missing", schema, "select * from {t}").count() == 0
 
 
 def test_marts_are_registered_tables_and_staging_a_view(spark, data_dir):
@@ -227,3 +225,11 @@ def test_replay_rerun_after_lost_offset_record_adds_nothing(spark):
     again = replay_job.replay(spark, dlq, loaded, f"{root}/bronze", f"{root}/replayed", P, RUN).collect()
     assert [r.outcome for r in again] == ["already_loaded"]
     assert read_layer(spark, f"{root}/bronze", BRONZE).count() == 1
+
+
+def test_gold_from_empty_silver_builds_nothing(spark):
+    root = folder()
+    counts = {r.snapshot: r.row_count for r in
+              gold_job.build_gold(spark, spark.createDataFrame([], SILVER), root).collect()}
+    assert set(counts.values()) == {0} and len(counts) == 7
+    assert gold_job.serve_funnel(spark, root).count() == 0
