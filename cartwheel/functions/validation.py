@@ -83,7 +83,7 @@ def _once_per_context(build):
 
     @functools.wraps(build)
     def get() -> Column:
-        key = id(SparkContext._active_spark_context)
+        key = id(SparkContext.getOrCreate())
         if key not in cache:
             cache.clear()
             cache[key] = build()
