@@ -233,3 +233,37 @@ def test_gold_from_empty_silver_builds_nothing(spark):
               gold_job.build_gold(spark, spark.createDataFrame([], SILVER), root).collect()}
     assert set(counts.values()) == {0} and len(counts) == 7
     assert gold_job.serve_funnel(spark, root).count() == 0
+
+
+def test_incremental_marts_equal_a_full_rebuild(spark, data_dir):
+    from cartwheel.operators import metrics
+    from cartwheel.plans import marts as marts_job
+    root = folder()
+    silver = read_table(spark, os.path.join(data_dir, "odd"), "silver_events")
+    days = sorted(r[0] for r in silver.select("batch_date").distinct().collect())
+    # All days but the last, then the last one on its own, as a daily run would add it.
+    marts_job.update_partials(silver.where(F.col("batch_date") < days[-1]), root)
+    marts_job.update_partials(silver.where(F.col("batch_date") == days[-1]), root)
+    revenue, funnel = marts_job.marts_from_partials(spark, root)
+    assert sorted(map(repr, revenue.collect())) == sorted(map(repr, metrics.daily_revenue(silver).collect()))
+    assert sorted(map(repr, funnel.collect())) == sorted(map(repr, metrics.daily_funnel(silver).collect()))
+    # Re-running a day replaces its partials instead of adding them twice.
+    marts_job.update_partials(silver.where(F.col("batch_date") == days[-1]), root)
+    again, _ = marts_job.marts_from_partials(spark, root)
+    assert sorted(map(repr, again.collect())) == sorted(map(repr, revenue.collect()))
+
+
+def test_build_marts_incrementally(spark, data_dir):
+    from cartwheel.plans import marts as marts_job
+    root = folder()
+    silver = read_table(spark, os.path.join(data_dir, "sf0.01"), "silver_events")
+    full = {r.relation: r.row_count for r in marts_job.build_marts(spark, silver, f"{root}/full").collect()}
+    days = sorted(r[0] for r in silver.select("batch_date").distinct().collect())
+    marts_job.build_marts(spark, silver.where(F.col("batch_date") < days[-1]), f"{root}/inc",
+                          partials_root=f"{root}/partials")
+    inc = {r.relation: r.row_count for r in marts_job.build_marts(
+        spark, silver, f"{root}/inc", partials_root=f"{root}/partials", days=[days[-1]]).collect()}
+    assert inc == full
+    a = spark.read.parquet(f"{root}/full/daily_revenue")
+    b = spark.read.parquet(f"{root}/inc/daily_revenue")
+    assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
