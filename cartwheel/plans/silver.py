@@ -109,7 +109,12 @@ def gate_and_write(spark: SparkSession, prepared: DataFrame, silver_root: str, r
                  f", failed {', '.join(v.failed_checks)}" if v.failed_checks else "")
     passed = [v.batch_date for v in verdicts if v.overall == "PASSED"]
     if passed:
-        write_days(prepared.where(F.col("batch_date").isin(passed)).drop("raw_timestamp"), silver_root)
+        # Sorting each file by type and event date (after the day, which the
+        # partitioned writer sorts by anyway) makes Parquet min/max statistics
+        # useful: readers that want one event type or a few dates skip the
+        # other row groups.  It is a local sort; nothing is shuffled.
+        rows = prepared.where(F.col("batch_date").isin(passed)).drop("raw_timestamp")
+        write_days(rows.sortWithinPartitions("batch_date", "event_type", "date"), silver_root)
         for d in passed:
             write_marker(spark, f"{day_path(silver_root, d)}/_SUCCESS")
     if strict:
