@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.operators import metrics
+from cartwheel.plans.parallel import run_together
 from cartwheel.schemas import FUNNEL_STAGES
 from cartwheel.sources.layers import path_exists, query_gold, write_gold, write_marker
 
@@ -86,11 +86,8 @@ def build_gold(spark: SparkSession, silver: DataFrame, gold_root: str, day=None,
         # The seven aggregations are independent small jobs over the same
         # cached day; submitting them together lets the scheduler run them
         # side by side instead of leaving executors idle between them.
-        with ThreadPoolExecutor(max_workers=len(chosen)) as pool:
-            done = [pool.submit(write_gold, build(rows), f"{gold_root}/{name}")
-                    for name, build in chosen.items()]
-            for f in done:
-                f.result()
+        run_together(*[(lambda b=build, n=name: write_gold(b(rows), f"{gold_root}/{n}"))
+                       for name, build in chosen.items()])
     finally:
         rows.unpersist()
     if names is None:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions.rates import pct_times_hundred_first
 from cartwheel.operators import metrics, quality
 from cartwheel.operators.clean import staging_events
+from cartwheel.plans.parallel import run_together
 from cartwheel.sources.layers import materialize
 
 
@@ -60,8 +61,9 @@ def build_marts(spark: SparkSession, silver: DataFrame, marts_root: str, strict:
         fresh = silver if days is None else silver.where(F.col("batch_date").isin(list(days)))
         update_partials(fresh, partials_root)
         revenue_df, funnel_df = marts_from_partials(spark, partials_root)
-    revenue = materialize(revenue_df, "daily_revenue", "table", f"{marts_root}/daily_revenue")
-    funnel = materialize(funnel_df, "daily_funnel", "table", f"{marts_root}/daily_funnel")
+    revenue, funnel = run_together(
+        lambda: materialize(revenue_df, "daily_revenue", "table", f"{marts_root}/daily_revenue"),
+        lambda: materialize(funnel_df, "daily_funnel", "table", f"{marts_root}/daily_funnel"))
     verdicts = audit_verdicts(silver, funnel, revenue)
     verdicts.coalesce(1).write.mode("overwrite").parquet(f"{marts_root}/audit_verdicts")
     failing = sorted(r.test for r in spark.read.parquet(f"{marts_root}/audit_verdicts")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators.clean import clean_events, dedup_events
+from cartwheel.plans.parallel import run_together
 from cartwheel.operators.quality import (GATE_CHECKS, check_counts, check_results, check_summary, gate_checks,
                                          row_codes)
 from cartwheel.sources.layers import day_path, is_complete, write_days, write_marker
@@ -52,8 +53,8 @@ def _durable(df: DataFrame) -> DataFrame:
 
 def save_report(results: DataFrame, summary: DataFrame, report_root: str) -> None:
     """Save the check results and the run summary of each evaluated day."""
-    write_days(results, f"{report_root}/checks")
-    write_days(summary, f"{report_root}/summary")
+    run_together(lambda: write_days(results, f"{report_root}/checks"),
+                 lambda: write_days(summary, f"{report_root}/summary"))
 
 
 def pending_days(spark: SparkSession, bronze: DataFrame, silver_root: str,
