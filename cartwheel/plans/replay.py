@@ -27,7 +27,7 @@ def latest_envelopes(dlq: DataFrame) -> DataFrame:
     The maximum is combined before the shuffle, so a message dead-lettered
     many times costs one partial row per task.
     """
-    latest = F.max(F.struct("failed_at", "original_event", "source_topic"))
+    latest = F.max(F.struct("failed_at", "original_event", "source_topic", "errors"))
     return (dlq.groupBy("source_partition", "source_offset").agg(latest.alias("e"))
             .select("source_partition", "source_offset", "e.*"))
 
@@ -52,39 +52,55 @@ def repair_page_view_measures(text: Column) -> Column:
     return F.when(fix & (F.size(add) > 0), repaired).otherwise(text)
 
 
-def replay(spark: SparkSession, dlq: DataFrame, loaded_ids: DataFrame, bronze_root: str,
-           replay_root: str, day: dt.date, run_time: dt.datetime) -> DataFrame:
-    """Replay dead letters into Bronze partition ``day``.
+def replay_outcomes(dlq: DataFrame, loaded_ids: DataFrame, done: DataFrame | None = None) -> DataFrame:
+    """What a replay would do, without writing anything.
 
-    ``loaded_ids`` holds the event ids already loaded (Bronze and Silver).
-    Returns one row per source message: source_partition, source_offset,
-    event_id, outcome (still_invalid / already_loaded / replayed), errors.
+    One row per dead-lettered source message (its latest envelope):
+    source_partition, source_offset, event_id, outcome (still_invalid /
+    already_loaded / replayed), errors (Bronze rule on the repaired text),
+    original_errors (the envelope's codes), text (repaired) and source_topic.
+    ``loaded_ids`` holds event ids already loaded; ``done`` the offsets that
+    earlier replays loaded.
     """
-    if path_exists(spark, bronze_root):
-        # Events this replay target already holds count as loaded, so a rerun
-        # after a failure between the Bronze append and the offset record
-        # cannot append them twice.
-        target = spark.read.schema(BRONZE).option("basePath", bronze_root).parquet(bronze_root)
-        loaded_ids = loaded_ids.select("event_id").unionByName(target.select("event_id"))
     env = latest_envelopes(dlq)
     text = repair_page_view_measures(F.col("original_event"))
-    checked = check_text(env.select("source_partition", "source_offset", "source_topic", text.alias("text")),
+    checked = check_text(env.select("source_partition", "source_offset", "source_topic",
+                                    F.col("errors").alias("original_errors"), text.alias("text")),
                          rule="bronze")
     checked = checked.withColumn("event_id", F.try_variant_get(F.col("top.event_id"), "$", "string"))
-    done = replayed_offsets(spark, replay_root)
     # Semi-join the loaded ids against the dead letters' ids first: only the
     # matching ids survive the (possibly broadcast) join, and only they are
     # de-duplicated, instead of every id ever loaded.
     wanted = checked.select("event_id").where(F.col("event_id").isNotNull())
     hits = loaded_ids.select("event_id").join(wanted, "event_id", "left_semi").distinct() \
         .withColumn("_loaded", F.lit(True))
-    marked = (checked.join(hits, "event_id", "left")
-              .join(done.withColumn("_done", F.lit(True)), ["source_partition", "source_offset"], "left"))
+    marked = checked.join(hits, "event_id", "left")
+    replayed_before = F.lit(False)
+    if done is not None:
+        marked = marked.join(done.withColumn("_done", F.lit(True)), ["source_partition", "source_offset"], "left")
+        replayed_before = F.col("_done").isNotNull()
     outcome = (F.when(F.size("errors") > 0, "still_invalid")
-               .when(F.col("_loaded").isNotNull() | F.col("_done").isNotNull(), "already_loaded")
+               .when(F.col("_loaded").isNotNull() | replayed_before, "already_loaded")
                .otherwise("replayed"))
-    result = marked.select("source_partition", "source_offset", "event_id", outcome.alias("outcome"),
-                           "errors", "text", "source_topic").checkpoint(eager=True)
+    return marked.select("source_partition", "source_offset", "event_id", outcome.alias("outcome"),
+                         "errors", "original_errors", "text", "source_topic")
+
+
+def replay(spark: SparkSession, dlq: DataFrame, loaded_ids: DataFrame, bronze_root: str,
+           replay_root: str, day: dt.date, run_time: dt.datetime) -> DataFrame:
+    """Replay dead letters into Bronze partition ``day``.
+
+    ``loaded_ids`` holds the event ids already loaded (Bronze and Silver).
+    Returns one row per source message: source_partition, source_offset,
+    event_id, outcome (still_invalid / already_loaded / replayed), errors.
+    """
+    if path_exists(spark, bronze_root):
+        # Events this replay target already holds count as loaded, so a rerun
+        # after a failure between the Bronze append and the offset record
+        # cannot append them twice.
+        target = spark.read.schema(BRONZE).option("basePath", bronze_root).parquet(bronze_root)
+        loaded_ids = loaded_ids.select("event_id").unionByName(target.select("event_id"))
+    result = replay_outcomes(dlq, loaded_ids, replayed_offsets(spark, replay_root)).checkpoint(eager=True)
     fresh = result.where(F.col("outcome") == "replayed")
     if not fresh.isEmpty():
         msgs = check_text(fresh.select(F.col("source_partition").alias("partition"),
@@ -95,6 +111,13 @@ def replay(spark: SparkSession, dlq: DataFrame, loaded_ids: DataFrame, bronze_ro
     return result.select("source_partition", "source_offset", "event_id", "outcome", "errors")
 
 
+def replay_by_code(outcomes: DataFrame) -> DataFrame:
+    """Replay outcomes per original error code: a message counts once per code."""
+    codes = outcomes.select(F.explode(F.array_distinct("original_errors")).alias("error_code"), "outcome") \
+        .where(F.col("error_code").isNotNull())
+    return codes.groupBy("error_code", "outcome").agg(F.count(F.lit(1)).alias("messages"))
+
+
 def replayed_offsets(spark: SparkSession, replay_root: str) -> DataFrame:
     """Offsets already replayed by earlier runs."""
     if not path_exists(spark, replay_root):

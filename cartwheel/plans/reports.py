@@ -274,3 +274,11 @@ def funnel_by_device(spark: SparkSession, root: str) -> DataFrame:
 def payment_failure_rate(spark: SparkSession, root: str) -> DataFrame:
     """Failed against successful payments per event date and platform."""
     return metrics.payment_failure_rate(_silver(spark, root))
+
+
+def dlq_replay_by_code(spark: SparkSession, root: str) -> DataFrame:
+    """Dry run of a replay: per original error code, how many dead-lettered
+    messages would be replayed, are already loaded, or stay invalid."""
+    from cartwheel.plans.replay import replay_by_code, replay_outcomes
+    loaded = _bronze(spark, root).select("event_id").unionByName(_silver(spark, root).select("event_id"))
+    return replay_by_code(replay_outcomes(_dlq(spark, root), loaded))

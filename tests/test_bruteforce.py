@@ -185,3 +185,30 @@ def test_daily_chain_on_stored_tables(spark, root, tmp_path):
     assert stages["silver"][0] == ("succeeded" if passed else "failed")
     if not passed:
         assert stages["gold"] == ("blocked", 0) and stages["marts"] == ("blocked", 0)
+
+
+def test_replay_by_code_dry_run(spark, root):
+    import collections
+    con = duckdb.connect()
+    env = con.sql(f"select source_partition, source_offset, original_event, failed_at, errors from "
+                  f"read_parquet('{root}/dead_letters.parquet')").fetchall()
+    latest = {}
+    for p, o, text, at, codes in env:
+        if (p, o) not in latest or (at, text is not None, text or "") > \
+                (latest[(p, o)][1], latest[(p, o)][0] is not None, latest[(p, o)][0] or ""):
+            latest[(p, o)] = (text, at, codes)
+    loaded = {r[0] for r in con.sql(
+        f"select event_id from read_parquet('{root}/bronze_events.parquet') union "
+        f"select event_id from read_parquet('{root}/silver_events.parquet')").fetchall()}
+    want = collections.Counter()
+    for text, _, codes in latest.values():
+        fixed = repair(text)
+        errors = bronze_rule(fixed)
+        e = load(fixed)
+        eid = get(e, "event_id") if isinstance(e, dict) else MISSING
+        eid = eid if isinstance(eid, str) else None
+        outcome = "still_invalid" if errors else ("already_loaded" if eid in loaded else "replayed")
+        for code in set(c for c in (codes or []) if c is not None):
+            want[(code, outcome)] += 1
+    got = {(r.error_code, r.outcome): r.messages for r in reports.dlq_replay_by_code(spark, root).collect()}
+    assert got == dict(want)
