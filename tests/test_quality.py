@@ -97,3 +97,16 @@ def test_profile_counts_nulls_not_empty_strings(spark):
     assert prof["source_partition"] == ("int", 0, 2)
     assert prof["batch_date"] == ("date", 0, 2)
     assert prof["user_age"] == ("bigint", 2, 2)
+
+
+def test_caller_supplied_check_runs_with_the_gate(spark):
+    df = clean_events(base(spark), keep_raw_timestamp=True)
+    custom = quality.Check("positive:quantity_on_payments", "payments must have a quantity",
+                           F.count_if((F.col("event_type") == "payment_success") & (F.col("quantity") <= 0)),
+                           "{n} payments without quantity")
+    checks = quality.gate_checks(df.columns) + [custom]
+    counts = quality.check_counts(df, checks)
+    results = {r.check: (r.status, r.details) for r in quality.check_results(counts, checks).collect()}
+    assert results["positive:quantity_on_payments"] == ("PASS", "0 payments without quantity")
+    summary = quality.check_summary(counts, checks).first()
+    assert summary.checks_total == 12 and summary.overall == "PASSED"
