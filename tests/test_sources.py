@@ -81,3 +81,11 @@ def test_published_events_read_back_as_the_same_bronze_rows(spark, data_dir):
     back = flatten_events(valid, ingested_at="x").select(*cols)
     assert sorted(map(repr, back.collect())) == sorted(map(repr, bronze.select(*cols).collect()))
     assert messages.where(F.col("topic") != "shop-events").count() == 0
+
+
+def test_kafka_starting_offsets_option():
+    import json as _json
+
+    from cartwheel.sources.topic import kafka_offsets_json
+    got = _json.loads(kafka_offsets_json([("shop-events", 0, 42), ("shop-events", 3, 7), ("other", 1, 0)]))
+    assert got == {"shop-events": {"0": 42, "3": 7}, "other": {"1": 0}}
