@@ -32,6 +32,7 @@ def _catalog() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the named job or report, and show or save its result."""
     catalog = _catalog()
     parser = argparse.ArgumentParser(prog="cartwheel", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)

@@ -45,6 +45,7 @@ def _outside(col: str, lo: int, hi: int) -> Column:
 
 
 def invalid_type() -> Column:
+    """True when ``event_type`` is null or not exactly one of the five types."""
     return ~F.coalesce(F.col("event_type").isin(*EVENT_TYPES), F.lit(False))
 
 

@@ -57,6 +57,7 @@ def latest_day(silver: DataFrame) -> dt.date | None:
 
 
 def marker_path(gold_root: str, day) -> str:
+    """Where the completion marker of one day's Gold build lives."""
     return f"{gold_root.rstrip('/')}/_markers/batch_date={day}"
 
 

@@ -125,7 +125,8 @@ def gate_and_write(spark: SparkSession, prepared: DataFrame, silver_root: str, r
     return summary
 
 
-def summary_schema():
+def summary_schema() -> str:
+    """Schema of the per-day gate summary, as DDL."""
     return ("layer string, batch_date date, records bigint, checks_total int, checks_passed int, "
             "checks_failed int, overall string, failed_checks array<string>")
 

@@ -43,6 +43,7 @@ def write_marker(spark: SparkSession, path: str) -> None:
 
 
 def day_path(root: str, day: dt.date | str) -> str:
+    """The folder of one processing day inside a layer."""
     return f"{root.rstrip('/')}/batch_date={day}"
 
 

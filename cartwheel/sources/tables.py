@@ -14,6 +14,7 @@ from cartwheel.schemas import TABLES
 
 
 def table_path(root: str, name: str) -> str:
+    """Where the stored table ``name`` lives under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
