@@ -89,3 +89,39 @@ def test_kafka_starting_offsets_option():
     from cartwheel.sources.topic import kafka_offsets_json
     got = _json.loads(kafka_offsets_json([("shop-events", 0, 42), ("shop-events", 3, 7), ("other", 1, 0)]))
     assert got == {"shop-events": {"0": 42, "3": 7}, "other": {"1": 0}}
+
+
+class _Conf(dict):
+    def get(self, key, default=None):
+        return dict.get(self, key, default)
+
+
+class _Context:
+    def __init__(self, master, conf):
+        self.master, self._conf, self.dir = master, _Conf(conf), None
+
+    def getConf(self):
+        return self._conf
+
+    def getCheckpointDir(self):
+        return self.dir
+
+    def setCheckpointDir(self, d):
+        self.dir = d + "/cp"
+
+
+class _Session:
+    def __init__(self, master, conf):
+        self.sparkContext = _Context(master, conf)
+        self.conf = _Conf()
+
+
+def test_shared_folder_comes_from_the_session():
+    import pytest
+
+    from cartwheel.session import shared_dir
+    assert shared_dir(_Session("yarn", {"spark.checkpoint.dir": "hdfs://nn/shared/"})) == "hdfs://nn/shared"
+    with pytest.raises(RuntimeError):
+        shared_dir(_Session("yarn", {}))
+    local = shared_dir(_Session("local[2]", {}))
+    assert local.startswith(tempfile.gettempdir())
