@@ -69,7 +69,9 @@ ORDERED = {"revenue_by_category", "conversion_funnel", "top_products", "hourly_a
            "serve_top_products", "serve_hourly_activity", "stream_funnel_counts", "stream_dlq_error_counts"}
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+# sf0.001 is the scale where every Bronze day passes the gate; sf0.01 and the
+# odd copy exercise failing days, nulls and repeated keys.
+@pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "odd"])
 def tables(request, data_dir):
     import os
     root = os.path.join(data_dir, request.param)
