@@ -22,7 +22,7 @@ from cartwheel.plans import gold as gold_job
 from cartwheel.plans import marts as marts_job
 from cartwheel.plans import replay as replay_job
 from cartwheel.plans import silver as silver_job
-from cartwheel.schemas import BRONZE, CHECK_RESULT, SILVER
+from cartwheel.schemas import BRONZE, SILVER
 from cartwheel.session import new_workspace
 from cartwheel.sources.layers import read_layer
 from cartwheel.sources.tables import read_table
@@ -74,7 +74,7 @@ def run_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     prepared = silver_job.prepare_days(read_table(spark, root, "bronze_events"))
     _, _, results, summary = silver_job.evaluate_gate(prepared, durable=True)
     silver_job.save_report(results, summary, ws.reports)
-    return read_layer(spark, f"{ws.reports}/checks", CHECK_RESULT).select(*CHECK_RESULT.fieldNames())
+    return silver_job.read_report(spark, ws.reports)[0]
 
 
 def build_bronze_day(spark: SparkSession, root: str, day: dt.date | None = None,

@@ -57,6 +57,15 @@ def save_report(results: DataFrame, summary: DataFrame, report_root: str) -> Non
                  lambda: write_days(summary, f"{report_root}/summary"))
 
 
+def read_report(spark: SparkSession, report_root: str, day=None) -> tuple[DataFrame, DataFrame]:
+    """(check results, summary) saved by a gate run, for all days or one day."""
+    from cartwheel.schemas import CHECK_RESULT
+    from cartwheel.sources.layers import read_layer
+    checks = read_layer(spark, f"{report_root}/checks", CHECK_RESULT, day)
+    summary = read_layer(spark, f"{report_root}/summary", spark.createDataFrame([], summary_schema()).schema, day)
+    return checks.select(*CHECK_RESULT.fieldNames()), summary
+
+
 def pending_days(spark: SparkSession, bronze: DataFrame, silver_root: str,
                  force: bool, days=None) -> list[dt.date]:
     """Processing days to build: requested (or all Bronze days), minus the

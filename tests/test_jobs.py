@@ -267,3 +267,15 @@ def test_build_marts_incrementally(spark, data_dir):
     a = spark.read.parquet(f"{root}/full/daily_revenue")
     b = spark.read.parquet(f"{root}/inc/daily_revenue")
     assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
+
+
+def test_saved_report_can_be_read_back_per_day(spark):
+    root = folder()
+    bad_day = dt.date(2026, 3, 2)
+    bronze = good_day(spark, dt.date(2026, 3, 1)).unionByName(
+        good_day(spark, bad_day).withColumn("total_amount", F.lit(-1).cast("bigint")))
+    silver_job.build_silver(spark, bronze, f"{root}/silver", f"{root}/reports")
+    checks, summary = silver_job.read_report(spark, f"{root}/reports", bad_day)
+    assert [r.overall for r in summary.collect()] == ["FAILED"]
+    failing = {r.check: r.failed_rows for r in checks.where(F.col("status") == "FAIL").collect()}
+    assert failing == {"out_of_range:total_amount": 3}
