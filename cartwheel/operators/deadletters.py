@@ -78,18 +78,19 @@ def dlq_rate_alert(dlq: DataFrame, bronze: DataFrame, silver: DataFrame,
                    threshold: float = 0.01) -> DataFrame:
     """Flag dead-lettered messages above ``threshold`` of all messages read.
 
-    Each input contributes one row of distinct source messages; the three
-    rows are stacked and reduced by one global aggregate.
+    The message keys of the three inputs are tagged and stacked, and one
+    distinct count per tag covers all three: two shuffles in total instead
+    of two per input.
     """
-    def distinct_msgs(df: DataFrame, tag: str) -> DataFrame:
-        return df.agg(F.count_distinct("source_partition", "source_offset").alias("n")) \
-            .select(F.lit(tag).alias("tag"), "n")
-
-    stacked = distinct_msgs(dlq, "dead").unionByName(distinct_msgs(bronze, "bronze")) \
-        .unionByName(distinct_msgs(silver, "silver"))
-    counts = stacked.agg(
-        F.sum(F.when(F.col("tag") == "dead", F.col("n"))).alias("dead_lettered"),
-        F.sum(F.when(F.col("tag") != "dead", F.col("n"))).alias("loaded"))
+    def keys(df: DataFrame, tag: str) -> DataFrame:
+        return df.select(F.lit(tag).alias("tag"), "source_partition", "source_offset")
+
+    stacked = keys(dlq, "dead").unionByName(keys(bronze, "bronze")).unionByName(keys(silver, "silver"))
+    per_tag = stacked.groupBy("tag").agg(F.count_distinct("source_partition", "source_offset").alias("n"))
+    zero = F.lit(0).cast("bigint")
+    counts = per_tag.agg(
+        F.coalesce(F.sum(F.when(F.col("tag") == "dead", F.col("n"))), zero).alias("dead_lettered"),
+        F.coalesce(F.sum(F.when(F.col("tag") != "dead", F.col("n"))), zero).alias("loaded"))
     total = F.col("dead_lettered") + F.col("loaded")
     rate = F.when(total != 0, F.col("dead_lettered").cast("double") / total)
     return counts.select("dead_lettered", "loaded", rate.alias("dlq_rate"),
