@@ -44,15 +44,17 @@ def top_k(df: DataFrame, k: int, *order: Column) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
-def revenue_by_category(silver: DataFrame) -> DataFrame:
-    """Revenue, orders and average order value of successful payments per category."""
+def revenue_by_category(silver: DataFrame, ordered: bool = True) -> DataFrame:
+    """Revenue, orders and average order value of successful payments per category.
+
+    ``ordered=False`` skips the final sort (for callers that only total it)."""
     out = (silver.where(is_paid() & F.col("product_category").isNotNull())
            .groupBy("product_category")
            .agg(F.sum("total_amount").alias("total_revenue"),
                 F.count("event_id").alias("total_orders")))
     out = out.withColumn("avg_order_value",
                          F.try_divide(F.col("total_revenue").cast("double"), F.col("total_orders")))
-    return out.orderBy(F.desc("total_revenue"), F.asc("product_category"))
+    return out.orderBy(F.desc("total_revenue"), F.asc("product_category")) if ordered else out
 
 
 REVENUE_BY_CATEGORY_SQL = """
@@ -168,7 +170,7 @@ def approx_city_unique_users(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("user_id", rsd).cast("double").alias("unique_users_estimate"))
 
 
-def product_performance(silver: DataFrame) -> DataFrame:
+def product_performance(silver: DataFrame, ordered: bool = True) -> DataFrame:
     """Views, carts, purchases, revenue and cart conversion per product name
     and category (not id); conversion is 0 without views."""
     out = silver.groupBy("product_name", "product_category").agg(
@@ -176,7 +178,7 @@ def product_performance(silver: DataFrame) -> DataFrame:
         of_type(PAID).alias("purchases"), F.sum(paid_amount()).alias("revenue"))
     out = out.withColumn("cart_conversion_pct",
                          pct_half_up(F.col("add_to_carts"), F.col("views"), when_zero=0.0))
-    return out.orderBy(F.desc("revenue"), F.asc("product_name"), F.asc("product_category"))
+    return out.orderBy(F.desc("revenue"), F.asc("product_name"), F.asc("product_category")) if ordered else out
 
 
 PRODUCT_PERFORMANCE_SQL = """
@@ -194,11 +196,11 @@ order by revenue desc, product_name nulls first, product_category nulls first
 """
 
 
-def device_analysis(silver: DataFrame) -> DataFrame:
+def device_analysis(silver: DataFrame, ordered: bool = True) -> DataFrame:
     """Event count and payment revenue per (device, platform)."""
     out = silver.groupBy("device", "platform").agg(
         F.count("event_id").alias("total_events"), F.sum(paid_amount()).alias("revenue"))
-    return out.orderBy(F.desc("total_events"), F.asc("device"), F.asc("platform"))
+    return out.orderBy(F.desc("total_events"), F.asc("device"), F.asc("platform")) if ordered else out
 
 
 DEVICE_ANALYSIS_SQL = """
@@ -209,7 +211,7 @@ order by total_events desc, device nulls first, platform nulls first
 """
 
 
-def daily_revenue(silver: DataFrame, date_col: str = "date") -> DataFrame:
+def daily_revenue(silver: DataFrame, date_col: str = "date", ordered: bool = True) -> DataFrame:
     """Daily sales mart: successful payments per event date, category and product name.
 
     ``date_col`` may name ``batch_date`` to group by processing day instead.
@@ -223,7 +225,7 @@ def daily_revenue(silver: DataFrame, date_col: str = "date") -> DataFrame:
                      F.try_divide(F.col("total_revenue").cast("double"),
                                   F.col("total_orders")).alias("avg_order_value"),
                      "total_units_sold")
-    return out.orderBy(F.desc("total_revenue"))
+    return out.orderBy(F.desc("total_revenue")) if ordered else out
 
 
 DAILY_REVENUE_SQL = """
@@ -316,26 +318,27 @@ def revenue_reconciliation(silver: DataFrame) -> DataFrame:
     Each aggregate is computed in full (before any top-k) and its revenue
     column summed; ``matches_all_paid`` says whether it equals the sum over
     paid rows.  Revenue by category leaves out null categories, so it may
-    legitimately differ.
+    legitimately differ.  The revenue columns of all aggregates are stacked
+    with their source and summed in one global aggregation.
     """
-    zero = F.lit(0).cast("bigint")
-
-    def total(df: DataFrame, col: str, name: str) -> DataFrame:
-        return df.agg(F.coalesce(F.sum(col), zero).alias("total_revenue")) \
-            .select(F.lit(name).alias("source"), "total_revenue")
-
-    all_paid = total(silver.where(is_paid()), "total_amount", "all_paid")
-    parts = [all_paid,
-             total(revenue_by_category(silver), "total_revenue", "revenue_by_category"),
-             total(product_performance(silver), "revenue", "product_performance"),
-             total(device_analysis(silver), "revenue", "device_analysis"),
-             total(daily_revenue(silver), "total_revenue", "daily_revenue")]
-    out = parts[0]
+    sources = [
+        ("all_paid", silver.where(is_paid()), "total_amount"),
+        ("revenue_by_category", revenue_by_category(silver, ordered=False), "total_revenue"),
+        ("product_performance", product_performance(silver, ordered=False), "revenue"),
+        ("device_analysis", device_analysis(silver, ordered=False), "revenue"),
+        ("daily_revenue", daily_revenue(silver, ordered=False), "total_revenue"),
+    ]
+    parts = [df.select(F.lit(name).alias("source"), F.col(col).alias("amount")) for name, df, col in sources]
+    stacked = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    # Five rows: compare each with the all-paid row over one unpartitioned window.
-    expected = F.max(F.when(F.col("source") == "all_paid", F.col("total_revenue"))).over(Window.partitionBy())
-    return out.select("source", "total_revenue", (F.col("total_revenue") == expected).alias("matches_all_paid"))
+        stacked = stacked.unionByName(p)
+    zero = F.lit(0).cast("bigint")
+    totals = stacked.agg(*[F.coalesce(F.sum(F.when(F.col("source") == name, F.col("amount"))), zero).alias(name)
+                           for name, _, _ in sources])
+    rows = F.array(*[F.struct(F.lit(name).alias("source"), F.col(name).alias("total_revenue"))
+                     for name, _, _ in sources])
+    return totals.select(F.col("all_paid").alias("_expected"), F.inline(rows)).select(
+        "source", "total_revenue", (F.col("total_revenue") == F.col("_expected")).alias("matches_all_paid"))
 
 
 REVENUE_RECONCILIATION_SQL = """

@@ -280,6 +280,28 @@ def audit_verdicts(violations: dict[str, DataFrame], counted: DataFrame | None =
     return out.select("test", "failures", flag.alias("should_warn"), flag.alias("should_error"))
 
 
+def stacked_audit_verdicts(silver: DataFrame, violations: dict[str, DataFrame],
+                           columns=AUDITED_NOT_NULL) -> DataFrame:
+    """Verdicts of the not-null audits on ``silver`` and of the given
+    violation relations, counted together.
+
+    Every violation row is reduced to its audit name, all are stacked, and
+    one global aggregation counts them per audit, so the audits cost one
+    shuffle each for their own grouping plus one in total for the counts.
+    """
+    names = [f"not_null_{c}" for c in columns] + list(violations)
+    nulls = silver.select(F.explode(present(*[F.when(F.col(c).isNull(), F.lit(f"not_null_{c}"))
+                                              for c in columns])).alias("test"))
+    stacked = nulls
+    for name, df in violations.items():
+        stacked = stacked.unionByName(df.select(F.lit(name).alias("test")))
+    counts = stacked.agg(*[F.count_if(F.col("test") == n).alias(n) for n in names])
+    rows = F.array(*[F.struct(F.lit(n).alias("test"), F.col(f"`{n}`").alias("failures")) for n in names])
+    flag = F.col("failures") != 0
+    return counts.select(F.inline(rows)).select("test", "failures", flag.alias("should_warn"),
+                                                flag.alias("should_error"))
+
+
 AUDIT_VERDICTS_SQL = f"""
 with n as (
   select 'not_null_event_id' as test, count(*) filter (where event_id is null) as failures from silver_events

@@ -29,8 +29,8 @@ def audit_verdicts(silver: DataFrame, daily_funnel: DataFrame | None = None,
     """Verdicts of the eight audits: the four not-null audits from one scan,
     the others from their violation relations (marts given or built)."""
     funnel = daily_funnel if daily_funnel is not None else metrics.daily_funnel(silver)
-    revenue = daily_revenue if daily_revenue is not None else metrics.daily_revenue(silver)
-    return quality.audit_verdicts(audits(silver, funnel, revenue), quality.not_null_counts(silver))
+    revenue = daily_revenue if daily_revenue is not None else metrics.daily_revenue(silver, ordered=False)
+    return quality.stacked_audit_verdicts(silver, audits(silver, funnel, revenue))
 
 
 log = logging.getLogger("cartwheel")
@@ -56,7 +56,8 @@ def build_marts(spark: SparkSession, silver: DataFrame, marts_root: str, strict:
     """
     staging = materialize(staging_events(silver), "staging_events", "view")
     if partials_root is None:
-        revenue_df, funnel_df = metrics.daily_revenue(silver), metrics.daily_funnel(silver)
+        # A table has no row order, so the mart is written without a global sort.
+        revenue_df, funnel_df = metrics.daily_revenue(silver, ordered=False), metrics.daily_funnel(silver)
     else:
         fresh = silver if days is None else silver.where(F.col("batch_date").isin(list(days)))
         update_partials(fresh, partials_root)
@@ -133,7 +134,7 @@ def marts_from_partials(spark: SparkSession, partials_root: str) -> tuple[DataFr
     revenue = revenue.select(
         *_REVENUE_KEYS, "total_orders", "total_revenue",
         F.try_divide(F.col("total_revenue").cast("double"), F.col("total_orders")).alias("avg_order_value"),
-        "total_units_sold").orderBy(F.desc("total_revenue"))
+        "total_units_sold")
     counts = spark.read.parquet(f"{partials_root}/daily_funnel").groupBy("date").agg(
         *[F.sum(name).alias(name) for name in _FUNNEL_COUNTS])
     funnel = counts.select(

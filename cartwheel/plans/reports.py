@@ -67,7 +67,7 @@ def daily_funnel(spark: SparkSession, root: str) -> DataFrame:
 def headline_kpis(spark: SparkSession, root: str) -> DataFrame:
     """The dashboard's headline numbers in one row."""
     silver = _silver(spark, root)
-    return metrics.headline_kpis(metrics.revenue_by_category(silver),
+    return metrics.headline_kpis(metrics.revenue_by_category(silver, ordered=False),
                                  metrics.conversion_funnel(silver))
 
 
@@ -160,7 +160,7 @@ def funnel_violations(spark: SparkSession, root: str) -> DataFrame:
 
 def negative_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Sales mart rows with negative revenue."""
-    return quality.negative_revenue(metrics.daily_revenue(_silver(spark, root)))
+    return quality.negative_revenue(metrics.daily_revenue(_silver(spark, root), ordered=False))
 
 
 def audit_verdicts(spark: SparkSession, root: str) -> DataFrame:
