@@ -255,24 +255,14 @@ select * from (
 """
 
 
-def not_null_counts(silver: DataFrame, columns=AUDITED_NOT_NULL) -> DataFrame:
-    """Failures of the not-null audits, one row per audit, from one scan."""
-    counts = silver.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
-    rows = F.array(*[F.struct(F.lit(f"not_null_{c}").alias("test"), F.col(c).alias("failures")) for c in columns])
-    return counts.select(F.inline(rows))
-
-
-def audit_verdicts(violations: dict[str, DataFrame], counted: DataFrame | None = None) -> DataFrame:
+def audit_verdicts(violations: dict[str, DataFrame]) -> DataFrame:
     """Per audit: the number of violating rows and whether to warn or fail.
 
     ``violations`` maps audit names to violation relations, which are
-    counted; ``counted`` may add audits already reduced to ``(test,
-    failures)`` rows, such as :func:`not_null_counts`.
+    counted one by one; :func:`stacked_audit_verdicts` counts them together.
     """
     parts = [df.agg(F.count(F.lit(1)).alias("failures")).select(F.lit(name).alias("test"), "failures")
              for name, df in violations.items()]
-    if counted is not None:
-        parts.insert(0, counted.select("test", "failures"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
