@@ -57,3 +57,21 @@ def test_validation_runs_in_generated_code(spark, root):
     plan = df._jdf.queryExecution().executedPlan().toString()
     projects = [line.strip(" +-:") for line in plan.split("\n") if "Project [" in line]
     assert projects and all(p.startswith("*(") for p in projects), projects
+
+
+def _shuffles(spark, df) -> int:
+    import re
+    return len(re.findall(r"Exchange (hashpartitioning|rangepartitioning|SinglePartition|RoundRobin)",
+                          df._jdf.queryExecution().executedPlan().toString()))
+
+
+@pytest.mark.parametrize("name, most", [("revenue_reconciliation", 5), ("audit_verdicts", 5),
+                                        ("dlq_rate_alert", 3), ("headline_kpis", 3), ("validate_events", 0),
+                                        ("null_violations", 0), ("daily_funnel", 1)])
+def test_shuffle_budget(spark, root, name, most):
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert _shuffles(spark, getattr(reports, name)(spark, root)) <= most
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
