@@ -3,6 +3,7 @@
     python -m cartwheel run_daily_chain /data/shop
     python -m cartwheel revenue_by_category /data/shop --show 20
     python -m cartwheel build_silver_day /data/shop --master yarn --shuffle-partitions 2000
+    python -m cartwheel run_daily_chain /data/shop --day 2026-03-11
 
 The result is printed (``--show`` rows) or written as Parquet (``--out``).
 """
@@ -10,6 +11,8 @@ The result is printed (``--show`` rows) or written as Parquet (``--out``).
 from __future__ import annotations
 
 import argparse
+import datetime as dt
+import inspect
 import logging
 import sys
 
@@ -21,7 +24,6 @@ from cartwheel.session import build_session
 
 def _catalog() -> dict:
     """Every public function of the report, job and stream modules that takes (spark, root)."""
-    import inspect
     out = {}
     for module in (reports, jobs, streams):
         for name, fn in vars(module).items():
@@ -43,11 +45,19 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--shuffle-partitions", type=int, default=8)
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--out", help="write the result as Parquet here instead of printing")
+    parser.add_argument("--day", type=dt.date.fromisoformat,
+                        help="processing day (YYYY-MM-DD) for jobs that take one, e.g. run_daily_chain")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(levelname)s %(message)s")
     existing = SparkSession.getActiveSession()
     spark = existing or build_session(args.master, f"cartwheel-{args.name}", args.shuffle_partitions)
-    df = catalog[args.name](spark, args.root)
+    fn = catalog[args.name]
+    kwargs = {}
+    if args.day is not None:
+        if "day" not in inspect.signature(fn).parameters:
+            parser.error(f"{args.name} does not take a processing day")
+        kwargs["day"] = args.day
+    df = fn(spark, args.root, **kwargs)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
     else:

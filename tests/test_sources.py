@@ -125,3 +125,16 @@ def test_shared_folder_comes_from_the_session():
         shared_dir(_Session("yarn", {}))
     local = shared_dir(_Session("local[2]", {}))
     assert local.startswith(tempfile.gettempdir())
+
+
+def test_command_line_passes_the_processing_day(spark, data_dir):
+    import pytest
+
+    from cartwheel.__main__ import main
+    out = tempfile.mkdtemp(prefix="cartwheel-cli-")
+    root = os.path.join(data_dir, "sf0.001")
+    assert main(["build_bronze_day", root, "--day", "2026-03-12", "--out", f"{out}/b", "--master", "local[2]"]) == 0
+    days = {r.batch_date.isoformat() for r in spark.read.parquet(f"{out}/b").select("batch_date").collect()}
+    assert days == {"2026-03-12"}
+    with pytest.raises(SystemExit):
+        main(["revenue_by_category", root, "--day", "2026-03-12"])
