@@ -56,6 +56,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, job: str):
         self.root = new_workspace(spark, job)
+        log.info("%s writes under %s", job, self.root)
         self.bronze = f"{self.root}/bronze"
         self.silver = f"{self.root}/silver"
         self.gold = f"{self.root}/gold"
