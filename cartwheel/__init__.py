@@ -14,6 +14,10 @@ Subpackages:
 * ``sources``   - reading and writing tables, topics and the dead-letter store.
 * ``plans``     - the daily jobs and the reports over stored tables.
 * ``streaming`` - the continuous, checkpointed versions of the ingest jobs.
+* ``session``   - session settings and the shared folder jobs write to.
+
+Every job, report and stream also runs from the command line:
+``python -m cartwheel <name> <folder of input tables>``.
 """
 
 __version__ = "0.1.0"
