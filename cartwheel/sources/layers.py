@@ -1,10 +1,12 @@
 """Layer storage: day partitions, completion markers, Gold snapshots, marts.
 
 A layer is a Parquet folder partitioned by processing day
-(``<root>/batch_date=YYYY-MM-DD``).  Each day is written straight into its own
-folder with ``overwrite``, so a rerun replaces exactly that day and Spark's
-committer leaves a ``_SUCCESS`` file only when the write finished.  A day
-counts as complete only when that marker exists; a folder left by a failed
+(``<root>/batch_date=YYYY-MM-DD``).  A single day is written straight into its
+own folder with ``overwrite``, and Spark's committer leaves a ``_SUCCESS``
+file only when the write finished.  Several days are written in one job with
+dynamic partition overwrite, which replaces only the days present; the job
+then writes each day's ``_SUCCESS`` marker itself, after the data.  A day
+counts as complete only when its marker exists; a folder left by a failed
 write is rebuilt, never skipped.
 """
 
@@ -18,6 +20,8 @@ from pyspark.sql import types as T
 
 
 def _fs(spark: SparkSession, path: str):
+    """The cluster file system holding ``path`` (HDFS, S3A, local ...), reached
+    through the JVM because PySpark has no public file-system API."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     conf = spark.sparkContext._jsc.hadoopConfiguration()
