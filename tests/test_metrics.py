@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from cartwheel.operators import metrics
@@ -77,10 +79,11 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
         assert a == b
 
 
-def test_approx_distinct_users_within_five_percent(spark, data_dir):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
+def test_approx_distinct_users_within_five_percent(spark, data_dir, scale):
     import os
     from cartwheel.sources.tables import read_table
-    silver = read_table(spark, os.path.join(data_dir, "sf0.1"), "silver_events")
+    silver = read_table(spark, os.path.join(data_dir, scale), "silver_events")
     exact = {r.user_city: r.n for r in silver.groupBy("user_city").agg(F.count_distinct("user_id").alias("n")).collect()}
     est = {r.user_city: r.unique_users_estimate for r in metrics.approx_city_unique_users(silver).collect()}
     assert set(exact) == set(est)
