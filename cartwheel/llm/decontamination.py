@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,7 +33,7 @@ class ItemIndex:
     ``essential``, and ``common_max`` has the most that they give in each block.
     """
 
-    ids: list
+    ids: pa.Array
     terms: np.ndarray
     starts: np.ndarray
     items: np.ndarray
@@ -47,10 +47,11 @@ class ItemIndex:
     longest: int
 
 
-def build_index(rows: Sequence[tuple]) -> ItemIndex:
-    """Index (item_id, question, answer) rows."""
-    texts = [pa.array([row[k] or "" for row in rows], pa.string()) for k in (1, 2)]
-    both = pa.array([f"{row[1] or ''} {row[2] or ''}" for row in rows], pa.string())
+def build_index(table: pa.Table) -> ItemIndex:
+    """Index a table of items (item_id, question, answer)."""
+    ids, *texts = (column.combine_chunks() for column in table.columns)
+    rows = range(len(ids))
+    both = pa.array([f"{q or ''} {a or ''}" for q, a in zip(*(column.to_pylist() for column in texts))], pa.string())
     words, bounds = word_hashes(both, PUNCTUATION)
     length = np.diff(bounds)
     owner = np.repeat(np.arange(len(rows)), length)
@@ -79,7 +80,7 @@ def build_index(rows: Sequence[tuple]) -> ItemIndex:
         shingles, at = shingle_hashes(*word_hashes(column, PUNCTUATION), PART)
         return [np.unique(shingles[a:b]) for a, b in zip(at, at[1:])]
 
-    return ItemIndex([row[0] for row in rows], terms, starts, items, weights, block_max, essential, common_max,
+    return ItemIndex(ids, terms, starts, items, weights, block_max, essential, common_max,
                      block_of, parts(texts[0]), parts(texts[1]), int(length.max()))
 
 
@@ -153,12 +154,12 @@ def find_contamination(docs: DataFrame, items: DataFrame, least_score: float = 0
     found = docs.sparkSession.createDataFrame([], schema)
     for k in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "question"), F.lit(passes)) == k)
-        if rows := [tuple(row) for row in part.collect()]:
+        if (rows := part.toArrow()).num_rows:
             found = found.unionByName(docs.select("doc_id", F.lower("text").alias("text")).mapInArrow(_searcher(docs, rows, least_score, least_overlap), schema))
     return found
 
 
-def _searcher(docs: DataFrame, rows: list[tuple], least_score: float, least_overlap: float):
+def _searcher(docs: DataFrame, rows: pa.Table, least_score: float, least_overlap: float):
     shared = docs.sparkSession.sparkContext.broadcast(build_index(rows))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,7 +169,7 @@ def _searcher(docs: DataFrame, rows: list[tuple], least_score: float, least_over
                      for i, *rest in search(index, part, least_score, least_overlap)]
             columns = list(zip(*found)) or [()] * 5
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(columns[0], pa.int64())), pa.array([index.ids[i] for i in columns[1]], pa.array(index.ids).type),
+                [batch.column("doc_id").take(pa.array(columns[0], pa.int64())), index.ids.take(pa.array(columns[1], pa.int64())),
                  *(pa.array(c, pa.float64()) for c in columns[2:])], ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"])
 
     return run

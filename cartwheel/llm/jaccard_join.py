@@ -32,8 +32,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     A grouped prefix join in four steps, all exact:
 
     1. Equal sets become one.  A set with too many shingles that no other set
-       has can't reach the similarity, so it leaves; for this a quarter of the
-       shingles, chosen by hash, is counted.
+       has can't reach the similarity, so it leaves; for this a share of the
+       shingles, chosen by hash and half as large again as that limit, is counted.
     2. The rest orders its shingles from rare to frequent.  Similar sets share
        one of their first few, the prefix.  Sets with the same prefix and size
        form one group.
@@ -50,7 +50,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     sets = profile.where("n_shingles > 0").groupBy("digest").agg(
         F.min("n_shingles").alias("n"), F.min("doc_id").alias("first_id"), F.min(F.struct("doc_id", "text_key")).alias("pick"))
 
-    sample = docs.mapInArrow(_sampler(shingle_words), "digest long, shingles array<long>")
+    share = min(1.0, 1.5 * (100 - percent) / 100)
+    sample = docs.mapInArrow(_sampler(shingle_words, share), "digest long, shingles array<long>")
     alone = (sample.select("digest", F.explode("shingles").alias("shingle"))
              .groupBy("shingle").agg(F.min("digest").alias("digest"), F.max("digest").alias("other")).where("digest = other")
              .groupBy("digest").agg(F.count("*").alias("own")))
@@ -59,8 +60,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     picked = kept.select(_id("pick_id").alias("id"), F.col("pick_key").alias("text_key"))
     members = (docs.withColumn("id", _id("doc_id")).join(picked, ["id", "text_key"], "left_semi")
-               .select("text").mapInArrow(_setter(shingle_words), "digest long, shingles array<long>")
-               .dropDuplicates(["digest"]).checkpoint())
+               .dropDuplicates(["id", "text_key"]).select("text")
+               .mapInArrow(_setter(shingle_words), "digest long, shingles array<long>").checkpoint())
     links = _links(members, percent)
     roots = connected_components(links)
 
@@ -85,7 +86,7 @@ def _links(members: DataFrame, percent: int) -> DataFrame:
     # the prefix has n - ceil(n * percent / 100) + 1 shingles; those that no other set has come first
     left = F.expr(f"n * {100 - percent} div 100 + 1 - (n - size(common))").cast("int")
     prefixes = prefixes.withColumn("left", left).where("left > 0").select(
-        "digest", "n", F.slice("common.shingle", 1, F.col("left")).alias("prefix")).checkpoint()
+        "digest", "n", F.slice("common.shingle", 1, F.col("left")).alias("prefix"))
 
     groups = prefixes.withColumn("group", F.min("digest").over(_same_prefix()))
     groups = groups.checkpoint()
@@ -154,8 +155,8 @@ def _set_batches(batches: Iterator[pa.RecordBatch], size: int, below: int | None
         yield packed()
 
 
-def _sampler(size: int):
-    return lambda batches: _set_batches(batches, size, 1 << 62)
+def _sampler(size: int, share: float):
+    return lambda batches: _set_batches(batches, size, int(share * (2 ** 64 - 1)))
 
 
 def _setter(size: int):
