@@ -32,13 +32,14 @@ def message_text(value: Column) -> Column:
 def parse_message(text: Column) -> Column:
     """The text as a variant; null for null, empty or unparseable text.
 
-    Spark's JSON parser stops after the first complete value, so text with
-    trailing content (``{"a": 1} x``) is rejected here by requiring that an
-    object ends in its closing brace.
+    Spark's JSON parser stops after the first complete value.  The text is
+    therefore parsed as the first of two array elements, with its own hash as
+    the second: anything after the value (``{"a": 1} x``) moves or hides the hash.
     """
-    v = F.try_parse_json(text)
-    trailing_ok = text.rlike(r"\}\s*$") | ~text.rlike(r"^\s*\{")
-    return F.when(trailing_ok, v)
+    check = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), check.cast("string"), F.lit("]")))
+    whole = (F.try_variant_get(pair, "$[1]", "bigint") == check) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def _variant_struct(keys) -> str:

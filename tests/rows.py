@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.schemas import BRONZE, SILVER, TOPIC
 
-BASE_EVENT = {"event_type": "payment_success", "user": {"name": "Budi"}, "product": {"name": "Sepatu"},
-              "total_amount": 150000}
+BASE_EVENT = {"event_type": "checkout", "total_amount": 48500, "product": {"name": "Lantern"}, "user": {"name": "Ottla"}}
 
 
 def full_event(**overrides):

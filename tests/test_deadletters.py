@@ -5,32 +5,29 @@ import datetime as dt
 from cartwheel.operators import deadletters
 from cartwheel.schemas import DEAD_LETTER
 
-# Missing fields per source offset (made up for the test).
-MISSING = {
-    10000: ["user", "product", "total_amount"],
-    10001: ["event_type", "user", "product", "total_amount"],
-    10002: ["event_type", "total_amount"],
-    10004: ["user.name"],
-    10005: ["product.name"],
-    10006: ["event_type", "user", "product"],
-    10007: ["product", "total_amount"],
+# Error codes per source offset, made up for the test.
+CODES = {
+    71: ["schema_mismatch"],
+    74: ["missing_field:timestamp", "schema_mismatch"],
+    75: ["malformed_json"],
+    80: ["missing_field:timestamp", "missing_field:device"],
+    93: ["schema_mismatch", "missing_field:device"],
+    94: ["missing_field:user.city"],
 }
 
 
 def store(spark):
-    rows = [("{}", [f"missing_field:{f}" for f in fields], dt.datetime(2026, 3, 1, 0, 0, i), "shop-events", 0, off)
-            for i, (off, fields) in enumerate(sorted(MISSING.items()))]
+    rows = [("{}", codes, dt.datetime(2026, 3, 5, 12, i), "shop-events", 3, offset) for i, (offset, codes) in enumerate(CODES.items())]
     return spark.createDataFrame(rows, DEAD_LETTER)
 
 
 def test_breakdown_total_and_latest(spark):
     dlq = store(spark)
     got = [(r.error_code, r["count"]) for r in deadletters.dlq_error_breakdown(dlq).collect()]
-    assert got == [("missing_field:product", 4), ("missing_field:total_amount", 4),
-                   ("missing_field:event_type", 3), ("missing_field:user", 3),
-                   ("missing_field:product.name", 1), ("missing_field:user.name", 1)]
-    assert tuple(deadletters.dlq_total(dlq).first()) == (7, 7)
-    assert [r.source_offset for r in deadletters.dlq_latest(dlq).collect()] == [10002, 10004, 10005, 10006, 10007]
+    assert got == [("schema_mismatch", 3), ("missing_field:device", 2), ("missing_field:timestamp", 2), ("malformed_json", 1),
+                   ("missing_field:user.city", 1)]
+    assert tuple(deadletters.dlq_total(dlq).first()) == (6, 6)
+    assert [r.source_offset for r in deadletters.dlq_latest(dlq).collect()] == [74, 75, 80, 93, 94]
 
 
 def test_repeated_codes_and_empty_errors(spark):

@@ -7,19 +7,18 @@ from pyspark.sql import functions as F
 from cartwheel.operators import quality
 from cartwheel.operators.clean import clean_events
 from cartwheel.plans.silver import evaluate_gate
+from cartwheel.schemas import EVENT_TYPES
 from tests.rows import bronze_rows, silver_rows
 
 DAY = dt.date(2026, 3, 1)
 
 
 def base(spark):
+    """One event of every type on one day, made up for the test."""
     return bronze_rows(spark, [
-        {"event_id": "evt-001", "event_type": "payment_success", "timestamp": "2025-01-01 10:00:00",
-         "total_amount": 150000, "quantity": 2, "batch_date": DAY, "ingested_at": "2025-01-02T06:00:00",
-         "source_partition": 0, "source_offset": 1},
-        {"event_id": "evt-002", "event_type": "page_view", "timestamp": "2025-01-01 11:00:00",
-         "total_amount": 0, "quantity": 0, "batch_date": DAY, "ingested_at": "2025-01-02T06:00:00",
-         "source_partition": 0, "source_offset": 2}])
+        {"event_id": f"day-{i}", "event_type": kind, "timestamp": f"2026-02-27T0{i}:30:00", "total_amount": 1250 * i, "quantity": i,
+         "batch_date": DAY, "ingested_at": "2026-03-01T06:00:00", "source_partition": 4, "source_offset": 50 + i}
+        for i, kind in enumerate(EVENT_TYPES)])
 
 
 def failing(df):
@@ -28,19 +27,15 @@ def failing(df):
     return {r.check: r.failed_rows for r in results.where(F.col("status") == "FAIL").collect()}
 
 
-def test_clean_frame_passes(spark):
-    assert failing(base(spark)) == {}
-
-
-def test_duplicates_invalid_type_and_range(spark):
-    df = base(spark)
-    assert failing(df.unionByName(df)) == {"duplicate:event_id": 2}
-    bad_type = df.withColumn("event_type", F.when(F.col("event_id") == "evt-001", "invalid_type")
-                             .otherwise(F.col("event_type")))
-    assert failing(bad_type) == {"invalid_value:event_type": 1}
-    negative = df.withColumn("total_amount", F.when(F.col("event_id") == "evt-001", -1000)
-                             .otherwise(F.col("total_amount")))
-    assert failing(negative) == {"out_of_range:total_amount": 1}
+def test_each_fault_fails_its_own_check(spark):
+    good = base(spark)
+    assert failing(good) == {}
+    first = F.col("source_offset") == 50
+    faults = {"invalid_value:event_type": ("event_type", "Refund"), "out_of_range:total_amount": ("total_amount", -1),
+              "out_of_range:quantity": ("quantity", 1001), "unparseable:timestamp": ("timestamp", "soon")}
+    for check, (column, value) in faults.items():
+        assert failing(good.withColumn(column, F.when(first, value).otherwise(F.col(column)))) == {check: 1}
+    assert failing(good.unionByName(good.where("source_offset > 51"))) == {"duplicate:event_id": len(EVENT_TYPES) - 2}
 
 
 def test_null_rules_of_gate_and_audits(spark):

@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+from cartwheel.sources import topic
 from cartwheel.schemas import DEAD_LETTER
 from cartwheel.sources.deadletters import read_dead_letters, write_dead_letters
 from cartwheel.sources.layers import is_complete, write_once
@@ -138,3 +139,19 @@ def test_command_line_passes_the_processing_day(spark, data_dir):
     assert days == {"2026-03-12"}
     with pytest.raises(SystemExit):
         main(["revenue_by_category", root, "--day", "2026-03-12"])
+
+
+def test_topic_range_with_thousands_of_partitions(spark, tmp_path):
+    """Exact at any partition count, with a pushed offset filter; some partitions have no saved start."""
+    for count in (1000, 5000):
+        path = str(tmp_path / str(count))
+        spark.range(count * 4).selectExpr("'t' as topic", f"cast(id % {count} as int) as partition", f"id div {count} as offset",
+                                          "timestamp'2026-03-08 00:00:00' as timestamp", "cast('{}' as binary) as value").write.parquet(path)
+        saved = spark.range(count).where(f"id <> 7 and id < {count - 3}").selectExpr(
+            "date'2026-03-07' as batch_date", "'t' as topic", "cast(id as int) as partition", "0L as start_offset", "2 + id % 2 as end_offset",
+            "timestamp'2026-03-07 00:00:00' as committed_at")
+        tail = topic.read_topic_range(spark.read.parquet(path), saved)
+        got = {(r.partition, r.offset) for r in tail.select("partition", "offset").collect()}
+        assert got == {(p, o) for p in range(count) for o in range(4) if p == 7 or p >= count - 3 or o >= 2 + p % 2}
+        plan = tail._jdf.queryExecution().executedPlan().toString()
+        assert "PushedFilters" in plan and "LessThan(offset" in plan or "GreaterThanOrEqual(offset" in plan

@@ -14,18 +14,20 @@ def codes(spark, texts, rule="event"):
     return [list(r.errors) for r in df.orderBy("offset").collect()]
 
 
-def test_consumer_cases(spark):
-    # Events with missing keys, made up for the test.
-    no_type = {k: v for k, v in BASE_EVENT.items() if k != "event_type"}
-    empty_user = {**BASE_EVENT, "user": {}, "total_amount": 0}
-    empty_product = {**BASE_EVENT, "product": {}, "total_amount": 0}
-    got = codes(spark, [BASE_EVENT, no_type, empty_user, empty_product, {}])
-    assert got[0] == []
-    assert got[1] == ["missing_field:event_type"]
-    assert got[2] == ["missing_field:user.name"]
-    assert got[3] == ["missing_field:product.name"]
-    assert got[4] == ["missing_field:event_type", "missing_field:user", "missing_field:product",
-                      "missing_field:total_amount"]
+def test_each_absent_key_has_its_code(spark):
+    required = ["event_type", "user", "product", "total_amount"]
+    without = [{k: v for k, v in BASE_EVENT.items() if k not in gone} for gone in (["total_amount"], ["product", "event_type"], required)]
+    unnamed = {**BASE_EVENT, "user": {"age": 51}, "product": {"price": 7}}
+    got = codes(spark, [BASE_EVENT, *without, unnamed])
+    assert got == [[], ["missing_field:total_amount"], ["missing_field:event_type", "missing_field:product"],
+                   [f"missing_field:{key}" for key in required], ["missing_field:user.name", "missing_field:product.name"]]
+
+
+def test_trailing_content_is_malformed(spark):
+    # Messages with something after the event, broken on purpose for the test.
+    one = json.dumps(BASE_EVENT)
+    got = codes(spark, [one + one, one + "}", one + " x}", one + "," + one, one + "]", one + "\n" + one, one + ",1", one + " "])
+    assert got == [["malformed_json"]] * 7 + [[]]
 
 
 def test_null_value_is_present_and_broken_text_is_malformed(spark):
