@@ -42,21 +42,26 @@ def main(argv: list[str] | None = None) -> int:
                         help="job, report or stream: " + ", ".join(sorted(catalog)))
     parser.add_argument("root", help="folder holding the input tables")
     parser.add_argument("--master", default="local[*]")
-    parser.add_argument("--shuffle-partitions", type=int, default=8)
+    parser.add_argument("--shuffle-partitions", type=int, default=None, help="defaults to Spark's own setting on a cluster, 8 on a local master")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--out", help="write the result as Parquet here instead of printing")
     parser.add_argument("--day", type=dt.date.fromisoformat,
                         help="processing day (YYYY-MM-DD) for jobs that take one, e.g. run_daily_chain")
+    parser.add_argument("--folder", help="lasting output folder of a job; runs that share it skip finished work")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(levelname)s %(message)s")
     existing = SparkSession.getActiveSession()
-    spark = existing or build_session(args.master, f"cartwheel-{args.name}", args.shuffle_partitions)
+    spark = existing or build_session(args.master, f"cartwheel-{args.name}", args.shuffle_partitions or (8 if args.master.startswith("local") else 200))
     fn = catalog[args.name]
     kwargs = {}
     if args.day is not None:
         if "day" not in inspect.signature(fn).parameters:
             parser.error(f"{args.name} does not take a processing day")
         kwargs["day"] = args.day
+    if args.folder is not None:
+        if "folder" not in inspect.signature(fn).parameters:
+            parser.error(f"{args.name} does not write to a folder")
+        kwargs["folder"] = args.folder
     df = fn(spark, args.root, **kwargs)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)

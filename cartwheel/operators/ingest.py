@@ -131,8 +131,8 @@ def event_summaries(parsed_valid: DataFrame) -> DataFrame:
                                F.col("offset").alias("source_offset"), line.alias("summary"))
 
 
-def encode_events(bronze: DataFrame) -> DataFrame:
-    """Encode flat Bronze rows as nested JSON event messages.
+def event_json() -> Column:
+    """The flat columns of a Bronze row as one nested JSON event.
 
     Null columns are written as JSON ``null`` instead of being dropped, and
     non-ASCII text is written as raw UTF-8, so decoding gives the row back.
@@ -145,8 +145,12 @@ def encode_events(bronze: DataFrame) -> DataFrame:
                        F.col("product_category").alias("category"))
     event = F.struct("event_id", "event_type", "timestamp", "session_id", "device", "platform",
                      user.alias("user"), product.alias("product"), "quantity", "total_amount")
-    return bronze.select("batch_date", "source_partition", "source_offset",
-                         F.to_json(event, {"ignoreNullFields": "false"}).alias("value"))
+    return F.to_json(event, {"ignoreNullFields": "false"})
+
+
+def encode_events(bronze: DataFrame) -> DataFrame:
+    """Encode flat Bronze rows as nested JSON event messages."""
+    return bronze.select("batch_date", "source_partition", "source_offset", event_json().alias("value"))
 
 
 # ---- DuckDB statements of the same rules, over a view ``event_messages`` ----

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cartwheel.operators import metrics
 from cartwheel.plans.parallel import run_together
 from cartwheel.schemas import FUNNEL_STAGES
-from cartwheel.sources.layers import path_exists, query_gold, write_gold, write_marker
+from cartwheel.sources.layers import is_complete, query_gold, write_gold
 
 SNAPSHOTS = {
     "revenue_by_category": metrics.revenue_by_category,
@@ -56,9 +56,16 @@ def latest_day(silver: DataFrame) -> dt.date | None:
     return silver.agg(F.max("batch_date")).first()[0]
 
 
-def marker_path(gold_root: str, day) -> str:
-    """Where the completion marker of one day's Gold build lives."""
-    return f"{gold_root.rstrip('/')}/_markers/batch_date={day}"
+def held_day(spark: SparkSession, gold_root: str) -> str | None:
+    """The processing day whose snapshots Gold holds whole; none while a build is under way."""
+    path = f"{gold_root.rstrip('/')}/_held_day"
+    row = spark.read.text(path).first() if is_complete(spark, path) else None
+    return row[0] if row and row[0] else None
+
+
+def hold_day(spark: SparkSession, gold_root: str, day) -> None:
+    """Record which day's snapshots Gold holds (None: a mixture)."""
+    spark.createDataFrame([(str(day or ""),)], "day string").coalesce(1).write.mode("overwrite").text(f"{gold_root.rstrip('/')}/_held_day")
 
 
 def build_gold(spark: SparkSession, silver: DataFrame, gold_root: str, day=None,
@@ -74,10 +81,10 @@ def build_gold(spark: SparkSession, silver: DataFrame, gold_root: str, day=None,
     if day is None:
         log.info("gold: Silver holds no processing day, nothing built")
         return snapshot_counts(spark, gold_root)
-    marker = marker_path(gold_root, day)
-    if path_exists(spark, marker) and not force:
-        log.info("gold %s: completion marker found, skipped", day)
+    if not force and held_day(spark, gold_root) == str(day):
+        log.info("gold %s: already held, skipped", day)
         return snapshot_counts(spark, gold_root)
+    hold_day(spark, gold_root, None)
     chosen = {n: SNAPSHOTS[n] for n in (names or SNAPSHOTS)}
     rows = silver.where(F.col("batch_date") == F.lit(day).cast("date")).select(*_USED)
     if len(chosen) > 1:
@@ -92,7 +99,7 @@ def build_gold(spark: SparkSession, silver: DataFrame, gold_root: str, day=None,
     finally:
         rows.unpersist()
     if names is None:
-        write_marker(spark, marker)
+        hold_day(spark, gold_root, day)
     log.info("gold %s: built %s", day, ", ".join(chosen))
     return snapshot_counts(spark, gold_root)
 

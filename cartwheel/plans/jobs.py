@@ -22,7 +22,7 @@ from cartwheel.plans import gold as gold_job
 from cartwheel.plans import marts as marts_job
 from cartwheel.plans import replay as replay_job
 from cartwheel.plans import silver as silver_job
-from cartwheel.schemas import BRONZE, SILVER
+from cartwheel.schemas import SILVER
 from cartwheel.session import new_workspace
 from cartwheel.sources.layers import read_layer
 from cartwheel.sources.tables import read_table
@@ -52,10 +52,14 @@ def next_processing_day(messages: DataFrame, offsets: DataFrame) -> dt.date:
 
 
 class Workspace:
-    """Folders of one job run: layers, stores and reports."""
+    """Folders of one job run: layers, stores and reports.
 
-    def __init__(self, spark: SparkSession, job: str):
-        self.root = new_workspace(spark, job)
+    Runs that name the same ``folder`` go on from each other's work; without
+    one, each run has a fresh folder.
+    """
+
+    def __init__(self, spark: SparkSession, job: str, folder: str | None = None):
+        self.root = folder.rstrip("/") if folder else new_workspace(spark, job)
         log.info("%s writes under %s", job, self.root)
         self.bronze = f"{self.root}/bronze"
         self.silver = f"{self.root}/silver"
@@ -79,27 +83,27 @@ def run_quality_checks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_bronze_day(spark: SparkSession, root: str, day: dt.date | None = None,
-                     run_time: dt.datetime | None = None) -> DataFrame:
+                     run_time: dt.datetime | None = None, folder: str | None = None) -> DataFrame:
     """Load the topic tail after the saved offsets into Bronze day ``day``
     (default: the day after the latest message), run at ``run_time``
     (default: 06:00 of that day)."""
-    ws = Workspace(spark, "bronze")
+    ws = Workspace(spark, "bronze", folder)
     messages, offsets = read_table(spark, root, "event_messages"), read_table(spark, root, "ingest_offsets")
     day = day or next_processing_day(messages, offsets)
     return bronze_job.build_bronze_day(spark, messages, offsets, ws.bronze, ws.dead_letters, ws.offsets, day,
                                        run_time or scheduled_run(day))
 
 
-def build_silver_day(spark: SparkSession, root: str) -> DataFrame:
+def build_silver_day(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Gate every Bronze day and write Silver for the days that pass."""
-    ws = Workspace(spark, "silver")
+    ws = Workspace(spark, "silver", folder)
     return silver_job.build_silver(spark, read_table(spark, root, "bronze_events"), ws.silver, ws.reports)
 
 
-def backfill_days(spark: SparkSession, root: str, days=None, force: bool = True) -> DataFrame:
+def backfill_days(spark: SparkSession, root: str, days=None, force: bool = True, folder: str | None = None) -> DataFrame:
     """Rebuild chosen Bronze days into Silver (all days by default, forced),
     refreshing Gold only from the latest chosen day and only if it passed."""
-    ws = Workspace(spark, "backfill")
+    ws = Workspace(spark, "backfill", folder)
     bronze = read_table(spark, root, "bronze_events")
     summary = silver_job.build_silver(spark, bronze, ws.silver, ws.reports, force=force, days=days)
     verdicts = summary.select("batch_date", "overall", "records").collect()
@@ -117,17 +121,17 @@ def backfill_days(spark: SparkSession, root: str, days=None, force: bool = True)
         ((F.col("batch_date") == F.lit(latest)) & F.lit(refreshed)).alias("gold_refreshed"))
 
 
-def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
+def quarantine_bad_rows(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Dead-letter row-level offenders of each Bronze day, then gate and write the rest."""
-    ws = Workspace(spark, "quarantine")
+    ws = Workspace(spark, "quarantine", folder)
     quarantined, _ = silver_job.quarantine(spark, read_table(spark, root, "bronze_events"), ws.silver,
                                            ws.reports, ws.dead_letters)
     return quarantined
 
 
-def build_gold_day(spark: SparkSession, root: str) -> DataFrame:
+def build_gold_day(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Build the seven Gold snapshots from the latest Silver day."""
-    ws = Workspace(spark, "gold")
+    ws = Workspace(spark, "gold", folder)
     return gold_job.build_gold(spark, read_table(spark, root, "silver_events"), ws.gold)
 
 
@@ -157,16 +161,16 @@ def serve_hourly_activity(spark: SparkSession, root: str) -> DataFrame:
     return _served(spark, root, "hourly_activity", gold_job.serve_hourly_activity)
 
 
-def build_marts(spark: SparkSession, root: str) -> DataFrame:
+def build_marts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Rebuild staging and the daily marts over all Silver history, then audit."""
-    ws = Workspace(spark, "marts")
+    ws = Workspace(spark, "marts", folder)
     return marts_job.build_marts(spark, read_table(spark, root, "silver_events"), ws.marts)
 
 
-def run_daily_chain(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
+def run_daily_chain(spark: SparkSession, root: str, day: dt.date | None = None, folder: str | None = None) -> DataFrame:
     """Bronze, Silver gate, Gold and marts for one day (default: the day after
     the latest message); a failed stage blocks the rest."""
-    ws = Workspace(spark, "daily")
+    ws = Workspace(spark, "daily", folder)
     day = day or next_processing_day(read_table(spark, root, "event_messages"),
                                      read_table(spark, root, "ingest_offsets"))
     def bronze_step():
@@ -176,13 +180,17 @@ def run_daily_chain(spark: SparkSession, root: str, day: dt.date | None = None)
         return True, rows.count()
 
     def silver_step():
-        bronze = read_layer(spark, ws.bronze, BRONZE, day)
+        bronze = bronze_job.read_bronze(spark, ws.bronze, day)
+        if bronze.isEmpty():
+            return True, 0
         summary = silver_job.build_silver(spark, bronze, ws.silver, ws.reports, days=[day]).collect()
         passed = bool(summary) and all(r.overall == "PASSED" for r in summary)
         return passed, sum(r.records for r in summary)
 
     def gold_step():
         silver = read_layer(spark, ws.silver, SILVER, day)
+        if silver.isEmpty():  # a day without messages leaves the last day's snapshots
+            return True, 0
         counts = gold_job.build_gold(spark, silver, ws.gold, day=day)
         return True, counts.agg(F.sum("row_count")).first()[0] or 0
 
@@ -211,10 +219,10 @@ def run_daily_chain(spark: SparkSession, root: str, day: dt.date | None = None)
     return spark.createDataFrame(stages, "stage string, status string, rows_written bigint")
 
 
-def replay_dead_letters(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
+def replay_dead_letters(spark: SparkSession, root: str, day: dt.date | None = None, folder: str | None = None) -> DataFrame:
     """Repair and revalidate dead letters; load those that now pass and are new
     into Bronze day ``day`` (default: the day after the latest message)."""
-    ws = Workspace(spark, "replay")
+    ws = Workspace(spark, "replay", folder)
     day = day or next_processing_day(read_table(spark, root, "event_messages"),
                                      read_table(spark, root, "ingest_offsets"))
     loaded = read_table(spark, root, "bronze_events").select("event_id").unionByName(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions.arrays import present
 from cartwheel.functions.json_fields import parse_message
 from cartwheel.operators.ingest import check_text, flatten_events
+from cartwheel.plans.bronze import read_bronze, replayed_rows
 from cartwheel.schemas import BRONZE
 from cartwheel.sources.layers import path_exists
 
@@ -27,9 +28,9 @@ def latest_envelopes(dlq: DataFrame) -> DataFrame:
     The maximum is combined before the shuffle, so a message dead-lettered
     many times costs one partial row per task.
     """
-    latest = F.max(F.struct("failed_at", "original_event", "source_topic", "errors"))
-    return (dlq.groupBy("source_partition", "source_offset").agg(latest.alias("e"))
-            .select("source_partition", "source_offset", "e.*"))
+    latest = F.max(F.struct("failed_at", "original_event", "errors"))
+    return (dlq.groupBy("source_topic", "source_partition", "source_offset").agg(latest.alias("e"))
+            .select("source_topic", "source_partition", "source_offset", "e.*"))
 
 
 def repair_page_view_measures(text: Column) -> Column:
@@ -72,12 +73,15 @@ def replay_outcomes(dlq: DataFrame, loaded_ids: DataFrame, done: DataFrame | Non
     # matching ids survive the (possibly broadcast) join, and only they are
     # de-duplicated, instead of every id ever loaded.
     wanted = checked.select("event_id").where(F.col("event_id").isNotNull())
+    # Messages without an id can't be loaded already; a key of their own keeps them out of one task.
+    own = F.concat_ws("/", F.lit(""), "source_partition", "source_offset")
+    checked = checked.withColumn("_id", F.coalesce("event_id", own))
     hits = loaded_ids.select("event_id").join(wanted, "event_id", "left_semi").distinct() \
-        .withColumn("_loaded", F.lit(True))
-    marked = checked.join(hits, "event_id", "left")
+        .select(F.col("event_id").alias("_id"), F.lit(True).alias("_loaded"))
+    marked = checked.join(hits, "_id", "left")
     replayed_before = F.lit(False)
     if done is not None:
-        marked = marked.join(done.withColumn("_done", F.lit(True)), ["source_partition", "source_offset"], "left")
+        marked = marked.join(done.withColumn("_done", F.lit(True)), ["source_topic", "source_partition", "source_offset"], "left")
         replayed_before = F.col("_done").isNotNull()
     outcome = (F.when(F.size("errors") > 0, "still_invalid")
                .when(F.col("_loaded").isNotNull() | replayed_before, "already_loaded")
@@ -88,26 +92,23 @@ def replay_outcomes(dlq: DataFrame, loaded_ids: DataFrame, done: DataFrame | Non
 
 def replay(spark: SparkSession, dlq: DataFrame, loaded_ids: DataFrame, bronze_root: str,
            replay_root: str, day: dt.date, run_time: dt.datetime) -> DataFrame:
-    """Replay dead letters into Bronze partition ``day``.
+    """Replay dead letters into Bronze day ``day``, beside what a load of that day writes.
 
     ``loaded_ids`` holds the event ids already loaded (Bronze and Silver).
     Returns one row per source message: source_partition, source_offset,
     event_id, outcome (still_invalid / already_loaded / replayed), errors.
     """
-    if path_exists(spark, bronze_root):
-        # Events this replay target already holds count as loaded, so a rerun
-        # after a failure between the Bronze append and the offset record
-        # cannot append them twice.
-        target = spark.read.schema(BRONZE).option("basePath", bronze_root).parquet(bronze_root)
-        loaded_ids = loaded_ids.select("event_id").unionByName(target.select("event_id"))
+    # Events that the target already holds count as loaded, so a rerun after a
+    # failure between the Bronze append and the offset record can't append them twice.
+    loaded_ids = loaded_ids.select("event_id").unionByName(read_bronze(spark, bronze_root).select("event_id"))
     result = replay_outcomes(dlq, loaded_ids, replayed_offsets(spark, replay_root)).checkpoint(eager=True)
     fresh = result.where(F.col("outcome") == "replayed")
     if not fresh.isEmpty():
         msgs = check_text(fresh.select(F.col("source_partition").alias("partition"),
                                        F.col("source_offset").alias("offset"), "text"), rule="bronze")
         rows = flatten_events(msgs, ingested_at=run_time).withColumn("batch_date", F.lit(day).cast("date"))
-        rows.select(*BRONZE.fieldNames()).write.mode("append").partitionBy("batch_date").parquet(bronze_root)
-        fresh.select("source_partition", "source_offset").write.mode("append").parquet(replay_root)
+        rows.select(*BRONZE.fieldNames()).write.mode("append").partitionBy("batch_date").parquet(replayed_rows(bronze_root))
+        fresh.select("source_topic", "source_partition", "source_offset").write.mode("append").parquet(replay_root)
     return result.select("source_partition", "source_offset", "event_id", "outcome", "errors")
 
 
@@ -120,6 +121,7 @@ def replay_by_code(outcomes: DataFrame) -> DataFrame:
 
 def replayed_offsets(spark: SparkSession, replay_root: str) -> DataFrame:
     """Offsets already replayed by earlier runs."""
+    schema = "source_topic string, source_partition int, source_offset bigint"
     if not path_exists(spark, replay_root):
-        return spark.createDataFrame([], "source_partition int, source_offset bigint")
-    return spark.read.schema("source_partition int, source_offset bigint").parquet(replay_root)
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(replay_root)

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators.clean import clean_events, dedup_events
 from cartwheel.plans.parallel import run_together
+from cartwheel.operators.ingest import event_json
 from cartwheel.operators.quality import (GATE_CHECKS, check_counts, check_results, check_summary, gate_checks,
                                          row_codes)
-from cartwheel.sources.layers import day_path, is_complete, write_days, write_marker
+from cartwheel.sources.layers import clear_day, day_path, is_complete, path_exists, write_days, write_marker
 from cartwheel.sources.deadletters import write_dead_letters
 from cartwheel.session import shared_dir
 
@@ -95,7 +96,8 @@ def build_silver(spark: SparkSession, bronze: DataFrame, silver_root: str, repor
 
     Returns one summary row per evaluated day (layer, batch_date, records,
     checks_total, checks_passed, checks_failed, overall, failed_checks).
-    A FAILED day keeps its report and gets no Silver; a PASSED day replaces
+    A FAILED day keeps its report and gets no Silver, and what an earlier build
+    left of it is emptied; a PASSED day replaces
     its Silver partition and then gets its ``_SUCCESS`` marker.  With
     ``strict`` a failed day raises :class:`GateFailed` (naming the failed
     checks) after the report is saved and the passing days are written.
@@ -124,9 +126,14 @@ def gate_and_write(spark: SparkSession, prepared: DataFrame, silver_root: str, r
         # useful: readers that want one event type or a few dates skip the
         # other row groups.  It is a local sort; nothing is shuffled.
         rows = prepared.where(F.col("batch_date").isin(passed)).drop("raw_timestamp")
+        # Rebalancing gives each day as many files as its size needs.
+        rows = rows.hint("rebalance", "batch_date")
         write_days(rows.sortWithinPartitions("batch_date", "event_type", "date"), silver_root)
         for d in passed:
             write_marker(spark, f"{day_path(silver_root, d)}/_SUCCESS")
+    for v in verdicts:
+        if v.overall == "FAILED" and path_exists(spark, day_path(silver_root, v.batch_date)):
+            clear_day(prepared.drop("raw_timestamp"), silver_root, v.batch_date)
     if strict:
         failed = {v.batch_date: list(v.failed_checks) for v in verdicts if v.overall == "FAILED"}
         if failed:
@@ -150,10 +157,10 @@ def quarantine(spark: SparkSession, bronze: DataFrame, silver_root: str, report_
     """
     prepared = _durable(prepare_days(bronze).withColumn("errors", row_codes()))
     bad = prepared.where(F.size("errors") > 0)
-    # The envelope holds the event as JSON, with its timestamp as it was written.
+    # The envelope holds the event as the producer nests it, with its timestamp as it was
+    # written, so that a replay can read it.
     envelopes = bad.withColumn("timestamp", F.col("raw_timestamp")).select(
-        F.to_json(F.struct(*[c for c in bronze.columns if c != "batch_date"]),
-                  {"ignoreNullFields": "false"}).alias("original_event"), "errors",
+        event_json().alias("original_event"), "errors",
         F.current_timestamp().alias("failed_at"), F.lit("bronze_events").alias("source_topic"),
         "source_partition", "source_offset")
     write_dead_letters(envelopes, dlq_root, unit)

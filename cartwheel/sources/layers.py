@@ -79,9 +79,17 @@ def write_days(df: DataFrame, root: str) -> None:
      .partitionBy("batch_date").parquet(root))
 
 
+def clear_day(rows: DataFrame, root: str, day: dt.date | str) -> None:
+    """Replace a day's partition by an empty one of the same columns, without a completion marker."""
+    (rows.drop("batch_date").limit(0).write.mode("overwrite")
+     .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(day_path(root, day)))
+
+
 def read_layer(spark: SparkSession, root: str, schema: T.StructType,
                day: dt.date | str | None = None) -> DataFrame:
-    """Scan a layer (all days, or one day by partition pruning)."""
+    """Scan a layer (all days, or one day by partition pruning); one that was never written is empty."""
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], schema)
     df = spark.read.schema(schema).option("basePath", root).parquet(root)
     if day is not None:
         df = df.where(F.col("batch_date") == F.lit(day).cast("date"))
@@ -91,11 +99,10 @@ def read_layer(spark: SparkSession, root: str, schema: T.StructType,
 def write_gold(df: DataFrame, path: str) -> None:
     """Replace an unpartitioned Gold snapshot.
 
-    A snapshot is small (one row per category, stage, hour, product or top-k
-    entry), so it is gathered into one file; ``repartition(1)`` gathers only
-    the result and leaves the aggregation before it running in parallel.
+    Rebalancing merges small results into one file and leaves large ones, such
+    as a row for every product, in several.
     """
-    df.repartition(1).write.mode("overwrite").parquet(path)
+    df.hint("rebalance").write.mode("overwrite").parquet(path)
 
 
 def query_gold(spark: SparkSession, path: str, schema: T.StructType | str, sql: str | None = None) -> DataFrame:

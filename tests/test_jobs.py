@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from cartwheel.operators.ingest import encode_events, parse_messages
 from cartwheel.plans import bronze as bronze_job
 from cartwheel.plans import gold as gold_job
+from cartwheel.plans import jobs
 from cartwheel.plans import replay as replay_job
 from cartwheel.plans import silver as silver_job
-from cartwheel.schemas import BRONZE, OFFSETS, SILVER
+from cartwheel.schemas import BRONZE, DEAD_LETTER, OFFSETS, SILVER
 from cartwheel.sources.deadletters import read_dead_letters
 from cartwheel.sources.layers import day_path, is_complete, read_layer
 from cartwheel.sources.tables import read_table
@@ -76,7 +77,7 @@ def test_bronze_load_saves_range_and_rerun_rereads_it(spark):
     assert sorted(r.source_offset for r in rerun.collect()) == [102, 103]
     dlq = read_dead_letters(spark, f"{root}/dlq").collect()
     assert [(r.source_offset, list(r.errors)) for r in dlq] == [(104, ["malformed_json"])]
-    assert read_layer(spark, f"{root}/bronze", BRONZE).count() == 2
+    assert bronze_job.read_bronze(spark, f"{root}/bronze").count() == 2
 
 
 def test_empty_batch_writes_no_partition(spark):
@@ -96,7 +97,7 @@ def test_gold_marker_skips_unless_forced(spark, data_dir):
     counts = {r.snapshot: r.row_count for r in gold_job.build_gold(spark, silver, root).collect()}
     assert counts["conversion_funnel"] == 4 and len(counts) == 7
     latest = gold_job.latest_day(silver)
-    assert os.path.exists(gold_job.marker_path(root, latest))
+    assert gold_job.held_day(spark, root) == str(latest)
     served = gold_job.serve_funnel(spark, root).collect()
     assert [r.stage for r in served] == ["page_view", "add_to_cart", "checkout", "payment_success"]
     assert gold_job.serve_revenue(spark, folder()).count() == 0
@@ -117,11 +118,11 @@ def test_replay_twice_adds_nothing(spark):
     args = (f"{root}/bronze", f"{root}/replayed", P, RUN)
     first = {r.source_offset: r.outcome for r in replay_job.replay(spark, dlq, loaded, *args).collect()}
     assert first == {5: "replayed", 6: "still_invalid"}
-    bronze = read_layer(spark, f"{root}/bronze", BRONZE)
+    bronze = bronze_job.read_bronze(spark, f"{root}/bronze")
     assert [(r.event_id, r.quantity, r.total_amount) for r in bronze.collect()] == [("pv-1", None, None)]
     second = {r.source_offset: r.outcome for r in replay_job.replay(spark, dlq, loaded, *args).collect()}
     assert second == {5: "already_loaded", 6: "still_invalid"}
-    assert read_layer(spark, f"{root}/bronze", BRONZE).count() == 1
+    assert bronze_job.read_bronze(spark, f"{root}/bronze").count() == 1
 
 
 def test_publish_round_trip(spark, data_dir):
@@ -224,7 +225,7 @@ def test_replay_rerun_after_lost_offset_record_adds_nothing(spark):
     replay_job.replay(spark, dlq, loaded, f"{root}/bronze", f"{root}/lost", P, RUN)
     again = replay_job.replay(spark, dlq, loaded, f"{root}/bronze", f"{root}/replayed", P, RUN).collect()
     assert [r.outcome for r in again] == ["already_loaded"]
-    assert read_layer(spark, f"{root}/bronze", BRONZE).count() == 1
+    assert bronze_job.read_bronze(spark, f"{root}/bronze").count() == 1
 
 
 def test_gold_from_empty_silver_builds_nothing(spark):
@@ -279,3 +280,39 @@ def test_saved_report_can_be_read_back_per_day(spark):
     assert [r.overall for r in summary.collect()] == ["FAILED"]
     failing = {r.check: r.failed_rows for r in checks.where(F.col("status") == "FAIL").collect()}
     assert failing == {"out_of_range:total_amount": 3}
+
+
+def test_replayed_events_survive_a_load_of_their_day(spark):
+    root = tempfile.mkdtemp(prefix="cartwheel-replay-")
+    day = dt.date(2026, 3, 9)
+    dlq = spark.createDataFrame([(json.dumps(full_event(event_id="again")), ["schema_mismatch"], dt.datetime(2026, 3, 8), "shop-events", 1, 3),
+                                 ("{}", ["missing_field:user"], dt.datetime(2026, 3, 8), "shop-events", 1, 4)], DEAD_LETTER)
+    none = spark.createDataFrame([], "event_id string")
+    args = (none, f"{root}/bronze", f"{root}/replayed", day, dt.datetime(2026, 3, 9, 6))
+    assert {r.outcome for r in replay_job.replay(spark, dlq, *args).collect()} == {"replayed", "still_invalid"}
+    bronze_job.build_bronze_day(spark, messages(spark, [full_event(event_id="new")]), spark.createDataFrame([], OFFSETS), f"{root}/bronze",
+                                f"{root}/dlq", f"{root}/offsets", day, dt.datetime(2026, 3, 9, 6))
+    assert {r.event_id for r in bronze_job.read_bronze(spark, f"{root}/bronze", day).collect()} == {"again", "new"}
+    assert {r.outcome for r in replay_job.replay(spark, dlq, *args).collect()} == {"already_loaded", "still_invalid"}
+
+
+def test_forced_day_that_fails_leaves_no_silver(spark):
+    root = tempfile.mkdtemp(prefix="cartwheel-stale-")
+    day = dt.date(2026, 3, 1)
+    row = {"event_id": "a", "event_type": "checkout", "timestamp": "2026-03-01T05:00:00", "batch_date": day, "ingested_at": "2026-03-01T06:00:00",
+           "source_partition": 0, "source_offset": 1, "quantity": 1, "total_amount": 5}
+    build = lambda rows, force: silver_job.build_silver(spark, bronze_rows(spark, rows), f"{root}/silver", f"{root}/reports", force=force).collect()
+    assert [r.overall for r in build([row], False)] == ["PASSED"] and build([row], False) == []
+    assert [r.overall for r in build([{**row, "event_type": "refund"}], True)] == ["FAILED"]
+    assert read_layer(spark, f"{root}/silver", SILVER, day).count() == 0
+    assert [r.overall for r in build([row], False)] == ["PASSED"]  # without a marker, the day is pending again
+
+
+def test_quiet_day_and_second_run_in_one_folder(spark, data_dir):
+    root, folder = f"{data_dir}/sf0.001", tempfile.mkdtemp(prefix="cartwheel-daily-")
+    first, second = ([tuple(r) for r in jobs.run_daily_chain(spark, root, day=day, folder=folder).collect()]
+                     for day in (dt.date(2026, 3, 11), dt.date(2026, 3, 12)))
+    assert first[0][1] == "succeeded" and first[0][2] > 0
+    assert second[:3] == [("bronze", "succeeded", 0), ("silver", "succeeded", 0), ("gold", "succeeded", 0)]
+    again = jobs.run_daily_chain(spark, root, day=dt.date(2026, 3, 11), folder=folder).collect()
+    assert tuple(again[0]) == first[0]
