@@ -16,6 +16,8 @@ from cartwheel.session import shared_dir
 
 #: Shingles of one block of a family; a task compares two blocks.
 BLOCK_SHINGLES = 400_000
+#: Rows of 64 bits in the map that sorts out texts before a shuffle.
+FILTER_WORDS = 1 << 17
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -59,7 +61,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     kept = kept.select("digest", "n", "first_id", F.col("pick.doc_id").alias("pick_id"), F.col("pick.text_key").alias("pick_key")).checkpoint()
 
     picked = kept.select(_id("pick_id").alias("id"), F.col("pick_key").alias("text_key"))
-    members = (docs.withColumn("id", _id("doc_id")).join(picked, ["id", "text_key"], "left_semi")
+    members = (_marked(docs, picked).withColumn("id", _id("doc_id")).join(picked, ["id", "text_key"], "left_semi")
                .dropDuplicates(["id", "text_key"]).select("text")
                .mapInArrow(_setter(shingle_words), "digest long, shingles array<long>").checkpoint())
     links = _links(members, percent)
@@ -72,6 +74,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     return profile.join(found, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def _marked(docs: DataFrame, picked: DataFrame) -> DataFrame:
+    """Drop most texts that aren't picked before they are shuffled.
+
+    Picked texts set bits in a map of fixed size, at most FILTER_WORDS rows, so
+    it can be broadcast.  Texts that share a bit by chance stay; the exact join
+    that follows drops them.
+    """
+    word = F.pmod("text_key", F.lit(FILTER_WORDS)).alias("word")
+    bit = F.expr("cast(shiftrightunsigned(text_key, 58) as int)")
+    marks = picked.select(word, F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("bits"))
+    marks = marks.groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    return docs.withColumn("word", word).join(F.broadcast(marks), "word").where(F.getbit("bits", bit) == 1).drop("word", "bits")
+
+
 def _id(name: str):
     """Ids as join keys: null is a value of its own."""
     return F.coalesce(F.col(name).cast("string"), F.lit("null"))
