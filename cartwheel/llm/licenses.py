@@ -56,7 +56,8 @@ def find_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
     ``digest`` is that of the whole canonical text, and ``license`` the known
     licence with the same digest, else null.  ``notices`` lists, in order of
-    name, the licences for which a line of the text is a known notice or text.
+    name, the licences for which a line of the text is a known notice or text;
+    only lines that speak of a licence or permission are looked up.
     ``known`` (license, text) defaults to the texts in this module.  Null text
     counts as empty and matches nothing.  Equal rows and repeated ids are kept
     apart; other columns are ignored.
@@ -66,12 +67,13 @@ def find_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     known = known.select("license", canonical(F.col("text")).alias("text")).where("text <> ''")
     digests = known.groupBy(F.sha2("text", 256).alias("digest")).agg(F.min("license").alias("license"))
     whole = docs.select("doc_id", "text", F.sha2(canonical(F.col("text")), 256).alias("digest")).join(digests, "digest", "left")
-    # a line is looked up only if it is as long as a known text, by words
+    # one entry for each known text, some hundreds at most
+    named = [F.lit(x) for row in digests.collect() for x in row]
+    named = F.create_map(*named) if named else F.lit(None).cast("map<string, string>")
     lines = F.filter(F.split(F.coalesce("text", F.lit("")), r"\R"), lambda line: F.lower(line).rlike("licen[cs]e|permission"))
     rows = whole.select("doc_id", "digest", "license", F.transform(lines, lambda line: F.sha2(canonical(line), 256)).alias("lines"))
-    named = digests.agg(F.map_from_entries(F.collect_list(F.struct("digest", "license"))).alias("named"))
-    notices = F.array_sort(F.array_distinct(F.filter(F.transform("lines", lambda line: F.col("named")[line]), lambda name: name.isNotNull())))
-    return rows.join(F.broadcast(named)).select("doc_id", "digest", "license", notices.alias("notices"))
+    notices = F.array_sort(F.array_distinct(F.filter(F.transform("lines", lambda line: named[line]), lambda name: name.isNotNull())))
+    return rows.select("doc_id", "digest", "license", notices.alias("notices"))
 
 
 def licenses_in_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -205,8 +206,6 @@ def count_tokens(docs: DataFrame, model_path: str, limit: int = 4096) -> DataFra
 
 def document_token_counts(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Token counts of all documents; the model defaults to piece_bpe_32k.model in $TOKENIZER_DIR."""
-    import os
-
     model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     return count_tokens(docs, model_path).select("doc_id", "n_bytes", "n_tokens", "over_limit")

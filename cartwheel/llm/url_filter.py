@@ -15,7 +15,8 @@ from cartwheel.llm.columns import boxed, unboxed
 STRICT_TERMS = ("porn", "porno", "pornhub", "xxx", "hentai", "milf", "camgirls", "sexcam", "escorts", "gangbang")
 #: Several different ones of these do.
 SOFT_TERMS = ("adult", "sex", "sexy", "nude", "naked", "casino", "poker", "betting", "slots", "jackpot", "viagra", "cialis", "pills",
-              "dating", "hookup", "torrent", "warez", "crack", "keygen", "replica", "loan", "payday")
+              "dating", "hookup", "torrent", "warez", "crack", "keygen", "replica", "loan", "payday", "bet", "bets",
+              "win", "bonus", "free", "cheap")
 #: Host and path to the verdict for that host, its subdomains and all paths below.
 RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 
