@@ -57,8 +57,10 @@ def event_parts(df: DataFrame, text_col: str = "text") -> DataFrame:
     ``event`` (the whole variant), ``top`` (null unless the text is one JSON
     object), ``user`` and ``product`` (null unless objects) and ``kinds`` (the
     JSON type of each flat field).  Each step is its own projection, so every
-    part is computed once per row and then only referenced.
+    part is computed once per row and then only referenced.  Of a repeated key
+    the last value counts; this needs a setting, which is turned on for the session.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     out = df.withColumn("event", parse_message(F.col(text_col)))
     out = out.withColumn("top", F.try_variant_get(F.col("event"), "$", _variant_struct(TOP_KEYS)))
     out = out.withColumn("user", F.try_variant_get(F.col("top.user"), "$", _variant_struct(USER_KEYS))) \
@@ -67,7 +69,14 @@ def event_parts(df: DataFrame, text_col: str = "text") -> DataFrame:
     return out.withColumn("kinds", kinds)
 
 
+def written_parts(text: Column) -> Column:
+    """The parts of a summary line as JSON text, with the keys of objects in their order."""
+    return F.from_json(text, "event_type string, user struct<name string>, product struct<name string>, total_amount string")
+
+
 def text_value(path: str, kind_of: str) -> Column:
     """A field as text: a JSON string as itself, anything else as its JSON text."""
-    x = leaf(path)
-    return F.when(F.col("kinds")[kind_of] == "STRING", F.variant_get(x, "$", "string")).otherwise(F.to_json(x))
+    written = written_parts(F.col("text"))
+    for key in path.split("."):
+        written = written[key]
+    return F.when(F.col("kinds")[kind_of] == "STRING", F.variant_get(leaf(path), "$", "string")).otherwise(F.coalesce(written, F.lit("null")))

@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions.json_fields import INTEGER_KINDS, event_parts, leaf, message_text, text_value
+from cartwheel.functions.json_fields import INTEGER_KINDS, event_parts, leaf, message_text, text_value, written_parts
 from cartwheel.functions.validation import bronze_extra_errors, event_errors
 from cartwheel.schemas import FLAT_FIELDS
 
@@ -112,9 +112,12 @@ def flatten_events(valid: DataFrame, ingested_at=None, extra=()) -> DataFrame:
 
 
 def _amount_text() -> Column:
-    amount = F.variant_get(leaf("total_amount"), "$", "bigint")
+    amount = F.try_variant_get(leaf("total_amount"), "$", "bigint")
     is_int = F.coalesce(F.col("kinds.total_amount").isin(*INTEGER_KINDS), F.lit(False))
+    # integers beyond 64 bits have another kind; their digits are grouped as text
+    digits = F.when(F.col("kinds.total_amount").rlike("^(DECIMAL|DOUBLE)"), written_parts(F.col("text"))["total_amount"])
     return F.when(is_int & (amount != 0), F.concat(F.lit("Rp "), F.format_number(amount, 0))) \
+        .when(digits.rlike("^-?[1-9][0-9]*$"), F.concat(F.lit("Rp "), F.regexp_replace(digits, r"(?<=\d)(?=(\d{3})+$)", ","))) \
         .otherwise(F.lit("no amount"))
 
 

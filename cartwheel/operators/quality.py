@@ -86,6 +86,20 @@ ROW_CHECKS = tuple(name for name, _, _ in GATE_CHECKS
                    if not name.startswith(("column_exists:", "duplicate:")))
 
 
+def offending_values(cleaned: DataFrame) -> DataFrame:
+    """The values that fail each row-level check of each day, with their number of rows.
+
+    A time that can't be read is listed as its text; null is a value of its own.
+    """
+    def held(name: str) -> Column:
+        col = name.partition(":")[2]
+        return F.col("raw_timestamp" if col == "timestamp" else col).cast("string")
+
+    found = F.array(*[F.when(row_failure(name), F.struct(F.lit(name).alias("check"), held(name).alias("value"))) for name in ROW_CHECKS])
+    return (cleaned.select("batch_date", F.explode(found).alias("found")).where("found is not null")
+            .groupBy("batch_date", "found.check", "found.value").agg(F.count(F.lit(1)).alias("failed_rows")))
+
+
 def _failing(name: str, present: set[str]) -> Column:
     kind, _, col = name.partition(":")
     if kind == "column_exists":

@@ -82,6 +82,15 @@ def run_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     return silver_job.read_report(spark, ws.reports)[0]
 
 
+def gate_offending_values(spark: SparkSession, root: str) -> DataFrame:
+    """List the values that fail the gate's row checks on each Bronze day,
+    saved beside the day's quality report."""
+    ws = Workspace(spark, "offending-values")
+    prepared = silver_job.prepare_days(read_table(spark, root, "bronze_events"))
+    silver_job.save_offending_values(prepared, ws.reports)
+    return silver_job.read_offending_values(spark, ws.reports)
+
+
 def build_bronze_day(spark: SparkSession, root: str, day: dt.date | None = None,
                      run_time: dt.datetime | None = None, folder: str | None = None) -> DataFrame:
     """Load the topic tail after the saved offsets into Bronze day ``day``

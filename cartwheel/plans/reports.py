@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.operators import clean, deadletters, ingest, metrics, quality
+from cartwheel.operators import clean, deadletters, drift, ingest, metrics, quality, shoppers
 from cartwheel.sources import topic
 from cartwheel.sources.tables import read_table
 
@@ -282,3 +282,23 @@ def dlq_replay_by_code(spark: SparkSession, root: str) -> DataFrame:
     from cartwheel.plans.replay import replay_by_code, replay_outcomes
     loaded = _bronze(spark, root).select("event_id").unionByName(_silver(spark, root).select("event_id"))
     return replay_by_code(replay_outcomes(_dlq(spark, root), loaded))
+
+
+def shopper_journeys(spark: SparkSession, root: str) -> DataFrame:
+    """How far each shopper came in the funnel, and when."""
+    return shoppers.shopper_journeys(_silver(spark, root))
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each week's new shoppers who come back later."""
+    return shoppers.cohort_retention(_silver(spark, root))
+
+
+def related_products(spark: SparkSession, root: str) -> DataFrame:
+    """For each product, the ten that most of its buyers also bought."""
+    return shoppers.related_products(_silver(spark, root))
+
+
+def message_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Every key and JSON type in the topic, to notice new or changed fields."""
+    return drift.message_fields(_topic(spark, root))

@@ -20,8 +20,9 @@ from cartwheel.operators.clean import clean_events, dedup_events
 from cartwheel.plans.parallel import run_together
 from cartwheel.operators.ingest import event_json
 from cartwheel.operators.quality import (GATE_CHECKS, check_counts, check_results, check_summary, gate_checks,
-                                         row_codes)
-from cartwheel.sources.layers import clear_day, day_path, is_complete, path_exists, write_days, write_marker
+                                         offending_values, row_codes)
+from cartwheel.schemas import CHECK_RESULT, OFFENDING_VALUES
+from cartwheel.sources.layers import clear_day, day_path, is_complete, path_exists, read_layer, write_days, write_marker
 from cartwheel.sources.deadletters import write_dead_letters
 from cartwheel.session import shared_dir
 
@@ -60,13 +61,25 @@ def save_report(results: DataFrame, summary: DataFrame, report_root: str) -> Non
 
 def read_report(spark: SparkSession, report_root: str, day=None) -> tuple[DataFrame, DataFrame]:
     """(check results, summary) saved by a gate run, for all days or one day."""
-    from cartwheel.schemas import CHECK_RESULT
-    from cartwheel.sources.layers import read_layer
     checks = read_layer(spark, f"{report_root}/checks", CHECK_RESULT, day)
     summary = read_layer(spark, f"{report_root}/summary", spark.createDataFrame([], summary_schema()).schema, day)
     return checks.select(*CHECK_RESULT.fieldNames()), summary
 
 
+def save_offending_values(prepared: DataFrame, report_root: str) -> None:
+    """Save which values fail the row checks of each day, with their counts."""
+    values = offending_values(prepared)
+    # every judged day replaces its list, also when nothing fails any more
+    judged = prepared.select("batch_date").distinct()
+    write_days(judged.join(values, "batch_date", "left").select("check", "value", "failed_rows", "batch_date"), f"{report_root}/values")
+
+
+def read_offending_values(spark: SparkSession, report_root: str, day=None) -> DataFrame:
+    """The values saved by :func:`save_offending_values`, for all days or one day."""
+    values = read_layer(spark, f"{report_root}/values", OFFENDING_VALUES, day)
+    return values.where("check is not null").select(*OFFENDING_VALUES.fieldNames())
+
+
 def pending_days(spark: SparkSession, bronze: DataFrame, silver_root: str,
                  force: bool, days=None) -> list[dt.date]:
     """Processing days to build: requested (or all Bronze days), minus the
@@ -114,7 +127,7 @@ def gate_and_write(spark: SparkSession, prepared: DataFrame, silver_root: str, r
     """Gate prepared (deduplicated, cleaned) days, save the report, write the
     passing days with their markers, and return the per-day summary."""
     _, _, results, summary = evaluate_gate(prepared, durable=True)
-    save_report(results, summary, report_root)
+    run_together(lambda: save_report(results, summary, report_root), lambda: save_offending_values(prepared, report_root))
     verdicts = summary.select("batch_date", "overall", "records", "failed_checks").collect()
     for v in sorted(verdicts):
         log.info("silver gate %s: %s, %d records%s", v.batch_date, v.overall, v.records,
@@ -231,3 +244,16 @@ q as (select batch_date, source_partition, source_offset, event_id, list_filter(
   lambda x: x is not null) as errors from c)
 select * from q where len(errors) > 0
 """
+
+GATE_OFFENDING_VALUES_SQL = _duck_prepared() + """
+o as (
+  select batch_date, 'null:event_id' as "check", event_id as value from c where event_id is null
+  union all select batch_date, 'null:event_type', event_type from c where event_type is null
+  union all select batch_date, 'invalid_value:event_type', event_type from c
+    where not coalesce(event_type in ('page_view', 'add_to_cart', 'checkout', 'payment_success', 'payment_failed'), false)
+  union all select batch_date, 'out_of_range:total_amount', total_amount::varchar from c
+    where not coalesce(total_amount between 0 and 100000000, false)
+  union all select batch_date, 'out_of_range:quantity', quantity::varchar from c where not coalesce(quantity between 0 and 1000, false)
+  union all select batch_date, 'unparseable:timestamp', raw_timestamp from c where raw_timestamp is not null and "timestamp" is null)
+select batch_date, "check", value, count(*)::bigint as failed_rows from o group by all
+"""

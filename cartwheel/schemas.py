@@ -86,6 +86,11 @@ CHECK_RESULT = T.StructType([
     T.StructField("records", L),
 ])
 
+OFFENDING_VALUES = T.StructType([
+    T.StructField("batch_date", T.DateType()), T.StructField("check", S),
+    T.StructField("value", S), T.StructField("failed_rows", L),
+])
+
 TABLES = {
     "event_messages": TOPIC,
     "bronze_events": BRONZE,

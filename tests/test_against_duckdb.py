@@ -2,7 +2,7 @@
 
 import pytest
 
-from cartwheel.operators import clean, deadletters, ingest, metrics, quality
+from cartwheel.operators import clean, deadletters, ingest, metrics, quality, shoppers
 from cartwheel.plans import gold, jobs, marts, reports, silver, streams
 from tests.compare import assert_same, duck, rows_of_duck, rows_of_spark
 
@@ -61,6 +61,10 @@ CASES = {
     "dlq_by_partition": (reports.dlq_by_partition, deadletters.DLQ_BY_PARTITION_SQL),
     "funnel_by_device": (reports.funnel_by_device, metrics.FUNNEL_BY_DEVICE_SQL),
     "payment_failure_rate": (reports.payment_failure_rate, metrics.PAYMENT_FAILURE_RATE_SQL),
+    "gate_offending_values": (jobs.gate_offending_values, silver.GATE_OFFENDING_VALUES_SQL),
+    "shopper_journeys": (reports.shopper_journeys, shoppers.SHOPPER_JOURNEYS_SQL),
+    "cohort_retention": (reports.cohort_retention, shoppers.COHORT_RETENTION_SQL),
+    "related_products": (reports.related_products, shoppers.RELATED_PRODUCTS_SQL),
 }
 
 # Reports whose row order is part of the result.

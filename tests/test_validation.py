@@ -96,3 +96,16 @@ def test_repeated_key_keeps_the_last_value(spark):
     text = '{"event_type": "x", "event_type": "page_view", "user": {"name": "a"}, "product": {"name": "b"}, ' \
            '"total_amount": null}'
     assert codes(spark, [text]) == [[]]
+
+
+def test_summary_parts_that_are_not_text(spark):
+    """Made-up messages: objects keep their key order and large integers their digits."""
+    from cartwheel.operators.ingest import event_summaries, parse_messages
+    texts = ['{"event_type": {"z": 1, "a": 2}, "user": {"name": null}, "product": {"name": 5}, "total_amount": 123456789012345678901}',
+             '{"event_type": "x", "user": {"name": "n"}, "product": {"name": "p"}, "total_amount": 1.5}',
+             '{"event_type": "x", "user": {"name": "n"}, "product": {"name": "p"}, "total_amount": "15"}']
+    rows = [("t", 0, k, bytearray(t.encode())) for k, t in enumerate(texts)]
+    messages = spark.createDataFrame(rows, "topic string, partition int, offset bigint, value binary")
+    lines = [r.summary for r in event_summaries(parse_messages(messages)).orderBy("source_offset").collect()]
+    assert lines == ['[OK] [0] {"z":1,"a":2} | null | 5 | Rp 123,456,789,012,345,678,901',
+                     "[OK] [1] x | n | p | no amount", "[OK] [2] x | n | p | no amount"]
