@@ -18,6 +18,8 @@ from cartwheel.functions.timefmt import utc_date
 from cartwheel.operators import ingest
 from cartwheel.operators.clean import union_batches
 from cartwheel.plans import bronze as bronze_job
+from cartwheel.plans import catch_up as catch_up_job
+from cartwheel.plans import erasure as erasure_job
 from cartwheel.plans import gold as gold_job
 from cartwheel.plans import marts as marts_job
 from cartwheel.plans import replay as replay_job
@@ -246,3 +248,26 @@ def publish_events(spark: SparkSession, root: str) -> DataFrame:
     encoded = ingest.encode_events(read_table(spark, root, "bronze_events"))
     write_messages(encoded, ws.topic, fmt="text")
     return encoded
+
+
+def catch_up_days(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Bring all layers up to date after missed daily runs, then run again to
+    confirm that finished days are skipped and nothing changes."""
+    ws = Workspace(spark, "catch-up", folder)
+    messages, offsets, history = (read_table(spark, root, name) for name in ("event_messages", "ingest_offsets", "silver_events"))
+    rows = [row for run in (1, 2) for row in catch_up_job.catch_up(spark, messages, offsets, history, ws, run)]
+    return spark.createDataFrame(rows, catch_up_job.CAUGHT_UP)
+
+
+def erase_account(spark: SparkSession, root: str, user_id: str = "u_ff00c0ffee01", email: str = "bot@qa.example",
+                  folder: str | None = None) -> DataFrame:
+    """Erase an account (default: the load-test one) from Bronze, Silver and the
+    dead letters, and rebuild Gold and the marts without it."""
+    ws = Workspace(spark, "erase", folder)
+    report = erasure_job.erase_account(
+        *(read_table(spark, root, name) for name in ("bronze_events", "silver_events", "dead_letters")),
+        user_id, email, ws.bronze, ws.silver, ws.dead_letters)
+    silver = read_layer(spark, ws.silver, SILVER).select(*SILVER.fieldNames())
+    gold_job.build_gold(spark, silver, ws.gold, force=True)
+    marts_job.build_marts(spark, silver, ws.marts)
+    return report

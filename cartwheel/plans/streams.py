@@ -15,6 +15,7 @@ from cartwheel.operators.metrics import funnel_from_counts
 from cartwheel.schemas import BRONZE, DEAD_LETTER, FUNNEL_STAGES
 from cartwheel.session import new_workspace
 from cartwheel.sources.tables import stream_table
+from cartwheel.streaming import live_sales
 from cartwheel.streaming import queries as sq
 
 
@@ -70,6 +71,13 @@ def stream_dlq_error_counts(spark: SparkSession, root: str) -> DataFrame:
             .orderBy(F.desc("count"), F.asc("error_code")))
 
 
+def stream_live_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and revenue per event day and category, kept current from the topic stream."""
+    ws = new_workspace(spark, "stream-sales")
+    sq.await_all(live_sales.start_live_sales(_topic_stream(spark, root), f"{ws}/sales", f"{ws}/checkpoint"))
+    return live_sales.read_live_sales(spark, f"{ws}/sales")
+
+
 # ---- DuckDB statements of the drained streams' results ----
 
 def _duck_stream_funnel() -> str:

@@ -3,7 +3,8 @@
 import pytest
 
 from cartwheel.operators import clean, deadletters, ingest, metrics, quality, shoppers
-from cartwheel.plans import gold, jobs, marts, reports, silver, streams
+from cartwheel.plans import erasure, gold, jobs, marts, reports, silver, streams
+from cartwheel.streaming import live_sales
 from tests.compare import assert_same, duck, rows_of_duck, rows_of_spark
 
 CASES = {
@@ -65,6 +66,8 @@ CASES = {
     "shopper_journeys": (reports.shopper_journeys, shoppers.SHOPPER_JOURNEYS_SQL),
     "cohort_retention": (reports.cohort_retention, shoppers.COHORT_RETENTION_SQL),
     "related_products": (reports.related_products, shoppers.RELATED_PRODUCTS_SQL),
+    "erase_account": (jobs.erase_account, erasure.erase_account_sql("u_ff00c0ffee01", "bot@qa.example")),
+    "stream_live_sales": (streams.stream_live_sales, live_sales.STREAM_LIVE_SALES_SQL),
 }
 
 # Reports whose row order is part of the result.
