@@ -117,7 +117,8 @@ def search(index: ItemIndex, texts: pa.Array, least_score: float, least_overlap:
         rows = rows[(bound[i] > least_score - 0.01)[index.block_of[index.items[rows]]]]
         scores = np.bincount(index.items[rows], index.weights[rows], len(index.ids))
         if len(found := np.flatnonzero(scores >= least_score)):
-            shingles, _ = shingle_hashes(words[begin[i]:end[i]], np.array([0, end[i] - begin[i]]), PART)
+            passage = words[begin[i]:end[i]], np.array([0, end[i] - begin[i]])
+            shingles = np.concatenate([shingle_hashes(*passage, size)[0] for size in range(1, PART + 1)])
             for item in found:
                 overlaps = [np.isin(part, shingles).mean() if len(part) else 1.0 for part in (index.questions[item], index.answers[item])]
                 if min(overlaps) >= least_overlap:
@@ -131,18 +132,20 @@ def find_contamination(docs: DataFrame, items: DataFrame, least_score: float = 0
     """Return (doc_id, item_id, score, question_overlap, answer_overlap) for each test item in each document.
 
     ``docs`` has doc_id and text; ``items`` has item_id and either question and
-    answer, or text, whose first and second half then count as these.  Every
+    answer, or text, whose first and second half then count as these; a text of
+    up to five words isn't cut and counts as a question without answer.  Every
     passage of every document is a query against the index of items.  An item
     is reported if its BM25 score, relative to its own, reaches
     ``least_score`` and the passage has at least ``least_overlap`` of the
-    three-word runs of both its question and its answer.  Case and punctuation
-    don't count.  Items without words and null or empty texts are never found.
+    three-word runs of both its question and its answer; one of these with only
+    one or two words must be there as it is.  Case and punctuation don't count.
+    Items without words and null or empty texts are never found.
     Items are indexed in groups of 20,000, so that what is sent to executors is
     bounded; each group takes a pass over the documents.
     """
     if "question" not in items.columns:
         words = F.split(F.trim(F.coalesce("text", F.lit(""))), r"\s+")
-        half = F.ceil(F.size(words) / 2).cast("int")
+        half = F.when(F.size(words) < 2 * PART, F.size(words)).otherwise(F.ceil(F.size(words) / 2)).cast("int")
         items = items.select("item_id", F.array_join(F.slice(words, F.lit(1), half), " ").alias("question"),
                              F.array_join(F.slice(words, half + 1, F.size(words)), " ").alias("answer"))
     items = items.where(F.concat_ws(" ", "question", "answer").rlike(r"[\p{L}\p{N}]"))

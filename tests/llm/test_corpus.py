@@ -167,6 +167,21 @@ def test_benchmark_items_are_found(spark, docs, rows, nothing):
     assert decontamination.find_contamination(docs, tests.limit(0)).collect() == []
 
 
+def test_items_of_few_words_are_found(spark):
+    filler = " ".join(words(300, 200))
+    items = [(0, "What is the capital of France?", "Paris"), (1, "Who wrote the play Hamlet?", "William Shakespeare"), (2, "Why?", None)]
+    texts = [f"{filler} What is the capital of France? Paris. {filler}", f"who wrote the play hamlet -- WILLIAM SHAKESPEARE {filler}",
+             f"What is the capital of France? Lyon {filler}", f"Who wrote the play Hamlet? Shakespeare, William {filler}", f"{filler} why"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def found(items):
+        return {(r["doc_id"], r["item_id"]) for r in decontamination.find_contamination(table, items).collect()}
+
+    assert found(spark.createDataFrame(items, "item_id int, question string, answer string")) == {(0, 0), (1, 1), (4, 2)}
+    whole = [(0, "of France? Paris"), (1, "play Hamlet William Shakespeare"), (2, "why"), (3, "capital Lyon")]
+    assert found(spark.createDataFrame(whole, "item_id int, text string")) == {(0, 0), (1, 1), (4, 2)}
+
+
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"}
 
 
