@@ -21,6 +21,9 @@ PAD = " " * ORDER
 SAMPLE = 3000
 #: Contexts seen less often than this leave prediction to the next shorter one.
 LEAST_SEEN = 20
+#: A text's code may take this many times the bits a byte that are usual in its language,
+#: and this many bits more for each root of its length, as the code of short texts varies widely.
+MOST_BITS, SPREAD = 2.5, 20.0
 
 
 @dataclass
@@ -107,6 +110,16 @@ def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                                   pa.array(counts, pa.int64())], ["lang", "gram", "n"])
 
 
+def labelled_sample(docs: DataFrame, per_language: int = SAMPLE) -> DataFrame:
+    """About ``per_language`` whole documents (doc_id, text, lang) of each non-null language, chosen by hash."""
+    docs = docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
+    known = {lang: n for lang, n in docs.groupBy("lang").count().collect()}
+    if not known:
+        return docs.limit(0)
+    share = F.create_map(*[F.lit(x) for lang, n in known.items() for x in (lang, min(1.0, per_language / n))])
+    return docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+
+
 def learn_languages(docs: DataFrame, per_language: int = SAMPLE) -> dict[str, ContextTree]:
     """Learn a tree for each non-null ``lang`` of ``docs`` (doc_id, text, lang).
 
@@ -114,24 +127,24 @@ def learn_languages(docs: DataFrame, per_language: int = SAMPLE) -> dict[str, Co
     hash; this bounds what is collected, whatever the size of the corpus.  Rows
     without text or language teach nothing.
     """
-    docs = docs.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("doc_id", "text").alias("draw"))
-    known = {lang: n for lang, n in docs.groupBy("lang").count().collect()}
-    if not known:
-        return {}
-    share = F.create_map(*[F.lit(x) for lang, n in known.items() for x in (lang, min(1.0, per_language / n))])
-    sample = docs.where(F.pmod("draw", F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    return _grow_trees(labelled_sample(docs, per_language))
+
+
+def _grow_trees(sample: DataFrame) -> dict[str, ContextTree]:
     runs = (sample.select("lang", _padded(F.col("text")).alias("text")).mapInArrow(_count_runs, "lang string, gram long, n long")
             .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
     return {lang: grow_tree(part["gram"].to_numpy(), part["n"].to_numpy()) for lang, part in sorted(runs.groupby("lang"))}
 
 
 def identify_language(docs: DataFrame, trees: dict[str, ContextTree]) -> DataFrame:
-    """Return ``docs`` (text, ...) with lang_pred and score.
+    """Return ``docs`` (text, ...) with lang_pred, score and bits.
 
     Each tree gives the exact length in bits of the whole text; the shortest
     code wins, on ties the first language by name.  ``score`` is the winner's
-    probability if all languages are as likely beforehand.  A text that is null
-    or has no letter, and every text if there are no trees, gets ``und`` and 0.
+    probability if all languages are as likely beforehand, and ``bits`` its code
+    length for each byte, which is small only for texts like those it learnt
+    from.  A text that is null or has no letter, and every text if there are no
+    trees, gets ``und``, 0 and null.
     Other columns take no part; those named like the added ones are replaced.
     """
     names = sorted(trees)
@@ -139,7 +152,7 @@ def identify_language(docs: DataFrame, trees: dict[str, ContextTree]) -> DataFra
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = [np.zeros((0, len(names)))]
+            bits, size = [np.zeros((0, len(names)))], [np.zeros(0, np.int64)]
             for _, part in slices(batch.column("text"), 500_000):
                 raw, at = text_buffer(part)
                 sums = []
@@ -148,22 +161,50 @@ def identify_language(docs: DataFrame, trees: dict[str, ContextTree]) -> DataFra
                     lengths[(at[:-1, None] + np.arange(ORDER)).ravel()] = 0
                     sums.append(np.add.reduceat(lengths, at[:-1], dtype=np.float64))
                 bits.append(np.stack(sums, 1))
-            bits = np.concatenate(bits)
+                size.append(np.diff(at) - ORDER)
+            bits, size = np.concatenate(bits), np.concatenate(size)
             best = bits.argmin(1)
             chance = 1 / np.exp2(np.maximum(bits.min(1, keepdims=True) - bits, -1000)).sum(1)
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array([names[i] for i in best], pa.string()), pa.array(chance)],
-                                             ["row", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array([names[i] for i in best], pa.string()), pa.array(chance),
+                                              pa.array(bits.min(1) / np.maximum(size, 1))], ["row", "lang_pred", "score", "bits"])
 
     has_letter = F.coalesce(F.col("row.text").rlike(r"\p{L}"), F.lit(False))
     rows = boxed(docs, text=_padded(F.col("text")))
     if names:
         row_type = rows.schema["row"].dataType.simpleString()
-        rows = rows.mapInArrow(score, f"row {row_type}, lang_pred string, score double")
+        rows = rows.mapInArrow(score, f"row {row_type}, lang_pred string, score double, bits double")
     else:
-        rows, has_letter = rows.withColumn("lang_pred", F.lit(UNKNOWN)).withColumn("score", F.lit(0.0)), F.lit(False)
+        rows, has_letter = rows.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0), "bits": F.lit(0.0)}), F.lit(False)
     rows = rows.withColumns({"lang_pred": F.when(has_letter, F.col("lang_pred")).otherwise(UNKNOWN),
-                             "score": F.when(has_letter, F.col("score")).otherwise(0.0)})
-    return unboxed(rows, "lang_pred", "score")
+                             "score": F.when(has_letter, F.col("score")).otherwise(0.0),
+                             "bits": F.when(has_letter, F.col("bits"))})
+    return unboxed(rows, "lang_pred", "score", "bits")
+
+
+def in_known_language(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text, lang) whose text is in a language that the labelled ones teach.
+
+    Only letters are judged, as digits, markup and punctuation are in no
+    language.  A text is in the language whose tree codes it shortest, if it
+    takes at most MOST_BITS times the bits a byte that are usual there, and
+    SPREAD divided by the root of its length more.  What is usual is the median
+    of labelled texts, a quarter of the sample, under trees learnt from the
+    others; a language without such texts may take 8 bits a byte, as without any
+    code.  So the other scripts and unrelated languages go, while short texts
+    and close relatives of a taught language can stay.
+    """
+    words = F.regexp_replace("text", r"[^\p{L}\p{M}]+", " ")
+    sample = labelled_sample(docs.withColumn("text", words))
+    tried = F.pmod(F.xxhash64("text"), F.lit(4)) == 0
+    usual = (identify_language(sample.where(tried), _grow_trees(sample.where(~tried))).where("bits is not null")
+             .groupBy("lang").agg(F.median("bits")).collect())
+    trees = _grow_trees(sample)
+    limits = {lang: 8.0 for lang in trees} | {lang: MOST_BITS * bits for lang, bits in usual}
+    if not limits:
+        return docs.limit(0)
+    judged = identify_language(docs.select(F.struct(*docs.columns).alias("whole"), words.alias("text")), trees)
+    limit = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])[F.col("lang_pred")]
+    return judged.where(F.col("bits") <= limit + SPREAD / F.sqrt(F.octet_length("text"))).select("whole.*")
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
@@ -171,4 +212,4 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text", "lang")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     trees = learn_languages(docs.where(~held_out))
-    return identify_language(docs.select("doc_id", "text", held_out.alias("held_out")), trees).drop("text")
+    return identify_language(docs.select("doc_id", "text", held_out.alias("held_out")), trees).drop("text", "bits")

@@ -13,19 +13,15 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.decontamination import find_contamination
 from cartwheel.llm.jaccard_join import near_duplicates
-from cartwheel.llm.language_id import UNKNOWN, identify_language, learn_languages
+from cartwheel.llm.language_id import in_known_language
 from cartwheel.llm.mixing import mix_sources
 from cartwheel.llm.sharding import assign_shards
 from cartwheel.session import shared_dir
 
-#: Below this probability of the likeliest language, a text counts as being in none.
-LEAST_SURE = 0.3
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop texts without letters and those in no language that the labelled documents teach."""
-    judged = identify_language(docs, learn_languages(docs))
-    return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SURE)).select(*docs.columns)
+    return in_known_language(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

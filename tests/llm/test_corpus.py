@@ -10,6 +10,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from cartwheel.llm import (decontamination, fingerprints, jaccard_join, language_id, licenses, mixing, personal_data, sharding,
                            token_counts, url_filter)
 
@@ -131,6 +132,19 @@ def test_languages_are_told_apart(spark, nothing, docs, rows, data_dir):
     assert {r["lang_pred"] for r in language_id.identify_language(docs, {}).collect()} == {"und"}
 
 
+def test_texts_in_no_taught_language_go(spark, data_dir):
+    labelled = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    foreign = ["Это обычный русский текст о погоде и людях, которые живут в большом городе. ", "这是一个关于天气和城市生活的普通中文文本。",
+               "To jest zwykły tekst o pogodzie i ludziach, którzy mieszkają w dużym mieście. ",
+               "Tämä on tavallinen teksti säästä ja ihmisistä, jotka asuvat suuressa kaupungissa. "]
+    planted = [(-1 - i, text * n, None) for i, (text, n) in enumerate((text, n) for text in foreign for n in (3, 60))]
+    short = labelled.where("doc_id % 5 = 0").selectExpr("doc_id + 1000000 as doc_id", "substring(text, 1, 30) as text", "cast(null as string) as lang")
+    table = labelled.unionByName(spark.createDataFrame(planted, labelled.schema)).unionByName(short)
+    kept = {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, table, "").collect()}
+    assert kept == {r["doc_id"] for r in table.where(r"doc_id >= 0 and text rlike '\\p{L}'").collect()}
+    assert corpus_pipeline.keep_known_languages(spark, table.limit(0), "").collect() == []
+
+
 def test_byte_costs_are_probabilities():
     import numpy as np
 
