@@ -37,9 +37,15 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
-    leaks = find_contamination(docs, spark.read.parquet(f"{root}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that contain a benchmark item.
+
+    Documents are told apart by their text, so one without an id goes like any
+    other, and a clean one stays even if it shares its id with one that goes.
+    """
+    digest = F.sha2("text", 256)
+    leaks = find_contamination(docs.select(digest.alias("doc_id"), "text"), spark.read.parquet(f"{root}/benchmark.parquet"))
+    leaks = leaks.select(F.col("doc_id").alias("leak")).distinct()
+    return docs.join(leaks, digest == F.col("leak"), "left_anti")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -196,6 +196,14 @@ def test_items_of_few_words_are_found(spark):
     assert found(spark.createDataFrame(whole, "item_id int, text string")) == {(0, 0), (1, 1), (4, 2)}
 
 
+def test_leaks_go_whatever_their_ids(spark, tmp_path):
+    item, clean = " ".join(words(1, 20)), " ".join(words(2, 60))
+    spark.createDataFrame([(1, item)], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, f"{clean} {item}"), (None, clean), (7, f"{item} {clean}"), (7, clean), (8, None)]
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[1], rows[3], rows[4]], key=str)
+
+
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"}
 
 
