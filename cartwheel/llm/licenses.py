@@ -40,11 +40,14 @@ KNOWN_TEXTS = (
 )
 #: Titles that may stand above a licence text.
 TITLES = ("the mit license mit", "the mit license", "mit license", "isc license", "bsd zero clause license", "zero clause bsd license")
+#: Copyright lines at the top of a text, at most a title above them; the same words further down belong to the licence.
+COPYRIGHT = (r"\A\s*((?:[^\n]{0,60}licen[cs]e[^\n0-9]{0,12}\n)?)"
+             r"(?:\s*[^\w\n(©]*(?:copyright\b(?!\s+(?:notice|holder|owner|licen[cs]e|law))|\(c\)|©|all rights reserved)[^\n]*\n)+")
 
 
 def canonical(text: Column) -> Column:
-    """Lower case, without copyright lines, titles and punctuation, in one spelling."""
-    text = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"(?m)^\W*(copyright\b|\(c\)|©|all rights reserved).*$", " ")
+    """Lower case, without the copyright lines on top, titles and punctuation, in one spelling."""
+    text = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), COPYRIGHT, "$1 ")
     text = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
     for spelling, usual in EQUIVALENT:
         text = F.replace(text, F.lit(spelling), F.lit(usual))

@@ -7,6 +7,7 @@ columns with the names that operators add.  All personal data is invented.
 import os
 import random
 import re
+import textwrap
 
 import pytest
 
@@ -252,3 +253,12 @@ def test_licences_are_recognised(spark, docs, rows, nothing):
     assert [r["notices"] for r in got] == [[], [], ["Apache-2.0"], []]
     assert len(licenses.find_licenses(docs).collect()) == len(rows)
     assert licenses.find_licenses(nothing).collect() == []
+
+
+def test_licences_are_recognised_at_any_line_width(spark):
+    whole = [(name, text) for name, text in licenses.KNOWN_TEXTS if len(text) > 300]
+    texts = [(name, f"{head}{textwrap.fill(text, width)}\n") for name, text in whole for width in range(20, 100, 3)
+             for head in ("", "Copyright (c) 2020 Someone\nCopyright 2021 Another\nAll rights reserved.\n\n", f"{name} License\n\n© Someone\n\n")
+             if name != "0BSD" or "License" not in head]
+    got = licenses.find_licenses(spark.createDataFrame(texts, "doc_id string, text string")).collect()
+    assert [r for r in got if r["license"] != r["doc_id"]] == [] and len(got) == len(texts)
