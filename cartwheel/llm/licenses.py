@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +57,16 @@ def canonical(text: Column) -> Column:
     return F.regexp_replace(text, f"^({'|'.join(TITLES)}) (?=permission )", "")
 
 
+def known_texts() -> list[tuple[str, str]]:
+    """KNOWN_TEXTS and the longer licences in ``license_texts``, each also without its appendix and without item numbers."""
+    found = list(KNOWN_TEXTS)
+    for file in sorted(files("cartwheel.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
+        body, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        found += [(name, text), (name, re.sub(r"(?m)^\s*\d\. ", " ", text)), (name, body), (name, body + end)]
+    return found
+
+
 def find_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Return (doc_id, digest, license, notices), one row per row of ``docs`` (doc_id, text).
 
@@ -61,12 +74,12 @@ def find_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     licence with the same digest, else null.  ``notices`` lists, in order of
     name, the licences for which a line of the text is a known notice or text;
     only lines that speak of a licence or permission are looked up.
-    ``known`` (license, text) defaults to the texts in this module.  Null text
+    ``known`` (license, text) defaults to ``known_texts()``.  Null text
     counts as empty and matches nothing.  Equal rows and repeated ids are kept
     apart; other columns are ignored.
     """
     spark = docs.sparkSession
-    known = spark.createDataFrame(KNOWN_TEXTS, "license string, text string") if known is None else known
+    known = spark.createDataFrame(known_texts(), "license string, text string") if known is None else known
     known = known.select("license", canonical(F.col("text")).alias("text")).where("text <> ''")
     digests = known.groupBy(F.sha2("text", 256).alias("digest")).agg(F.min("license").alias("license"))
     whole = docs.select("doc_id", "text", F.sha2(canonical(F.col("text")), 256).alias("digest")).join(digests, "digest", "left")

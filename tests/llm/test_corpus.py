@@ -262,3 +262,11 @@ def test_licences_are_recognised_at_any_line_width(spark):
              if name != "0BSD" or "License" not in head]
     got = licenses.find_licenses(spark.createDataFrame(texts, "doc_id string, text string")).collect()
     assert [r for r in got if r["license"] != r["doc_id"]] == [] and len(got) == len(texts)
+
+
+def test_long_licences_are_recognised(spark):
+    names = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0"]
+    known = [(name, text) for name, text in licenses.known_texts() if name in names and len(text) > 1000]
+    texts = known + [(name, "\n\n".join(textwrap.fill(part, 60) for part in text.split("\n\n"))) for name, text in known]
+    got = licenses.find_licenses(spark.createDataFrame(texts, "doc_id string, text string")).collect()
+    assert {r["doc_id"] for r in got} == set(names) and all(r["license"] == r["doc_id"] for r in got)
