@@ -28,7 +28,7 @@ ROUNDS = 3
 
 SPAN = "kind string, start int, end int"
 SCAN = (f"doc_id long, row long, base array<struct<{SPAN}>>, "
-        "seen array<struct<start int, end int, context string, value string, known boolean>>")
+        "seen array<struct<start int, end int, contexts array<string>, value string, known boolean>>")
 
 
 def luhn(digits: str) -> bool:
@@ -58,8 +58,21 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
+def label_contexts(text: str, begin: int, end: int) -> list[str]:
+    """The label or first word of the line right before a run of words, and the two words after it."""
+    line = text[max(0, begin - 80):begin]
+    whole = begin <= 80 or "\n" in line
+    before, after = line[line.rfind("\n") + 1:].split(), text[end:end + 80].split(None, 2)[:2]
+    found = []
+    if before and (word := before[-1].strip(EDGES + "=").lower()[:40]):
+        found += [f"label {word}:"] * before[-1].endswith((":", "=")) + [f"line {word}^"] * (whole and len(before) == 1)
+    if len(after) == 2 and not TELLING.search("".join(after)):
+        found.append("> " + " ".join(word.strip(EDGES).lower()[:40] for word in after))
+    return found
+
+
 def instances(text: str, base: list[tuple[str, int, int]]) -> Iterator[dict]:
-    """Runs of words with digits or @, each with the two words before it."""
+    """Runs of words with digits or @, each with the two words before it and its other contexts."""
     before, run, end = ["", ""], None, 0
     spans = iter([*base, (None, len(text) + 1, len(text) + 1)])
     span = next(spans)
@@ -67,13 +80,14 @@ def instances(text: str, base: list[tuple[str, int, int]]) -> Iterator[dict]:
     def packed() -> dict | None:
         nonlocal span
         begin, stop = run
+        contexts = [" ".join(before), *label_contexts(text, begin, stop)]
         while begin < stop and text[begin] in EDGES:
             begin += 1
         while begin < stop and text[stop - 1] in EDGES:
             stop -= 1
         while span[2] <= begin and span[0]:
             span = next(spans)
-        return {"start": begin, "end": stop, "context": " ".join(before), "value": text[begin:stop].lower(),
+        return {"start": begin, "end": stop, "contexts": contexts, "value": text[begin:stop].lower(),
                 "known": span[1] < stop} if begin < stop else None
 
     for m in WORD.finditer(text):
@@ -91,7 +105,7 @@ def instances(text: str, base: list[tuple[str, int, int]]) -> Iterator[dict]:
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     types = pa.schema([("base", pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))),
-                       ("seen", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("context", pa.string()),
+                       ("seen", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("contexts", pa.list_(pa.string())),
                                                     ("value", pa.string()), ("known", pa.bool_())])))])
     for batch in batches:
         base, seen = [], []
@@ -131,8 +145,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     ``base`` has the spans (kind, start, end) of e-mail and IP addresses, card
     and phone numbers: leftmost matches that don't overlap within their kind,
     in code points, end exclusive.  These seed a search for identifiers in no
-    known format, such as member numbers: the two words before a seed are a
-    context, contexts and values score each other, and what follows a
+    known format, such as member numbers: the two words before a seed, a label
+    or the first word of the line before it, and the two words after it are its
+    contexts, contexts and values score each other, and what follows a
     trustworthy context is an identifier (kind ``id``) in ``learnt``, unless it
     overlaps a base span.  Null or empty text has no spans.  Equal rows and
     repeated ids are kept apart; other columns are ignored.
@@ -140,10 +155,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     shared_dir(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.monotonically_increasing_id().alias("row"), "text")
     scan = rows.mapInArrow(_scan, SCAN).checkpoint()
-    seen = scan.select("row", F.inline("seen"))
+    seen = scan.select("row", F.inline("seen")).withColumn("context", F.explode("contexts")).drop("contexts")
     contexts = learn_contexts(seen).select("context")
     learnt = (seen.where("not known").join(contexts, "context").groupBy("row")
-              .agg(F.collect_list(F.struct(F.lit(LEARNT).alias("kind"), "start", "end")).alias("learnt")))
+              .agg(F.sort_array(F.collect_set(F.struct(F.lit(LEARNT).alias("kind"), "start", "end"))).alias("learnt")))
     return scan.join(learnt, "row", "left").select("doc_id", "base", F.coalesce("learnt", F.array().cast(f"array<struct<{SPAN}>>")).alias("learnt"))
 
 

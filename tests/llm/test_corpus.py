@@ -232,6 +232,16 @@ def test_contexts_reveal_unknown_identifiers(spark, docs, rows, nothing):
     assert personal_data.find_personal_data(nothing).collect() == []
 
 
+def test_labels_reveal_identifiers_after_changing_words(spark):
+    # all names, addresses and numbers are made up
+    names = [" ".join(words(i, 2)) for i in range(23)]
+    told = [(i, f"{names[i]}\nEmail: user{i}@mail.example") for i in range(10)]
+    told += [(i, f"{names[i]} user{i}@mail.example wrote yesterday") for i in range(10, 20)]
+    new = [(20, f"{names[20]}\nEmail: QX-77"), (21, f"{names[21]} QX-78 wrote yesterday"), (22, f"{names[22]} 1999 was fine")]
+    found = personal_data.find_personal_data(spark.createDataFrame(told + new, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: new[r["doc_id"] - 20][1][r["learnt"][0].start:r["learnt"][0].end] for r in found if r["learnt"]} == {20: "QX-77", 21: "QX-78"}
+
+
 def test_urls_are_judged(spark):
     cases = [("https://A.Example.NET/en/x?y", "a.example.net", "/en/x", "example.net/en/", "allow"), ("http://b.net/de#a", "b.net", "/de", "net/", "block"),
              ("http://b.net", "b.net", "", None, "allow"), ("http://planet/x", "planet", "/x", None, "allow"), (None, "", "", None, "allow"),
