@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartwheel.llm.columns import boxed
 from cartwheel.llm.components import connected_components
 from cartwheel.llm.hashing import shingle_sets
 from cartwheel.session import shared_dir
@@ -46,11 +47,39 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
        members are verified on whole sets.  Members already connected need no
        further check, so a block returns fewer links than it has members.
     """
+    profile, sets = _grouped(docs, shingle_words, percent)
+    smallest = sets.groupBy("root").agg(F.min("pick.doc_id").alias("component_id"))
+    found = sets.join(smallest, "root").select("digest", "component_id")
+    return profile.join(found, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text, ...) with one row of each group of near duplicates.
+
+    Groups are those of :func:`near_duplicates`.  The row with the smallest
+    doc_id stays, one without an id only if its group has no other.  Rows are
+    told apart by id and text, so a text of its own stays even if its id is also
+    that of a duplicate.  Texts that are null or blank are alike only under the
+    same id.  All columns come back as they were.
+    """
+    profile, sets = _grouped(docs, shingle_words, percent)
+    first = sets.groupBy("root").agg(F.min("pick").alias("pick")).select("pick.doc_id", "pick.text_key")
+    kept = first.unionByName(profile.where("n_shingles = 0").select("doc_id", "text_key")).select(_id("doc_id").alias("id"), "text_key").distinct()
+    rows = boxed(docs, id=_id("doc_id"), text_key=F.xxhash64("text")).join(kept, ["id", "text_key"])
+    again = F.row_number().over(Window.partitionBy("id", "text_key").orderBy("id"))
+    return rows.withColumn("again", again).where("again = 1").select("row.*")
+
+
+def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """(doc_id, text_key, n_shingles, digest) of every row, and (digest, pick, root) of every set of shingles.
+
+    ``pick`` has the smallest id with that set, null last, and ``root`` is the same for all connected sets.
+    """
     shared_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     profile = docs.mapInArrow(_profiler(shingle_words), "doc_id long, text_key long, n_shingles long, digest long").checkpoint()
     sets = profile.where("n_shingles > 0").groupBy("digest").agg(
-        F.min("n_shingles").alias("n"), F.min("doc_id").alias("first_id"), F.min(F.struct("doc_id", "text_key")).alias("pick"))
+        F.min("n_shingles").alias("n"), F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_key")).alias("pick"))
 
     share = min(1.0, 1.5 * (100 - percent) / 100)
     sample = docs.mapInArrow(_sampler(shingle_words, share), "digest long, shingles array<long>")
@@ -58,7 +87,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
              .groupBy("shingle").agg(F.min("digest").alias("digest"), F.max("digest").alias("other")).where("digest = other")
              .groupBy("digest").agg(F.count("*").alias("own")))
     kept = sets.join(alone, "digest", "left").where(F.coalesce("own", F.lit(0)) * 100 <= F.col("n") * (100 - percent))
-    kept = kept.select("digest", "n", "first_id", F.col("pick.doc_id").alias("pick_id"), F.col("pick.text_key").alias("pick_key")).checkpoint()
+    kept = kept.select(F.col("pick.doc_id").alias("pick_id"), F.col("pick.text_key").alias("pick_key")).checkpoint()
 
     picked = kept.select(_id("pick_id").alias("id"), F.col("pick_key").alias("text_key"))
     members = (_marked(docs, picked).withColumn("id", _id("doc_id")).join(picked, ["id", "text_key"], "left_semi")
@@ -66,12 +95,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                .mapInArrow(_setter(shingle_words), "digest long, shingles array<long>").checkpoint())
     links = _links(members, percent)
     roots = connected_components(links)
-
-    joined = sets.select("digest", "first_id").join(roots.withColumnRenamed("node", "digest"), "digest", "left")
-    joined = joined.select("digest", "first_id", F.coalesce("root", "digest").alias("root"))
-    smallest = joined.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    found = joined.join(smallest, "root").select("digest", "component_id")
-    return profile.join(found, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    sets = sets.select("digest", "pick").join(roots.withColumnRenamed("node", "digest"), "digest", "left")
+    return profile, sets.select("digest", "pick", F.coalesce("root", "digest").alias("root"))
 
 
 def _marked(docs: DataFrame, picked: DataFrame) -> DataFrame:

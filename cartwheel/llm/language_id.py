@@ -147,38 +147,38 @@ def identify_language(docs: DataFrame, trees: dict[str, ContextTree]) -> DataFra
     trees, gets ``und``, 0 and null.
     Other columns take no part; those named like the added ones are replaced.
     """
+    found = boxed(docs, found=_scored(docs, _padded(F.col("text")), trees), has_letter=F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
+    found = found.select("row", F.when(F.col("has_letter"), F.col("found.lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),
+                         F.when(F.col("has_letter"), F.col("found.score")).otherwise(0.0).alias("score"),
+                         F.when(F.col("has_letter"), F.col("found.bits")).alias("bits"))
+    return unboxed(found, "lang_pred", "score", "bits")
+
+
+def _scored(docs: DataFrame, padded: Column, trees: dict[str, ContextTree]) -> Column:
+    """lang_pred, score and bits of each padded text; only the texts pass through Python."""
     names = sorted(trees)
+    if not names:
+        return F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(None).cast("double").alias("bits"))
     shared = docs.sparkSession.sparkContext.broadcast([trees[name] for name in names])  # a few MB a language
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bits, size = [np.zeros((0, len(names)))], [np.zeros(0, np.int64)]
-            for _, part in slices(batch.column("text"), 500_000):
-                raw, at = text_buffer(part)
-                sums = []
-                for tree in shared.value:
-                    lengths = tree.lengths(raw)
-                    lengths[(at[:-1, None] + np.arange(ORDER)).ravel()] = 0
-                    sums.append(np.add.reduceat(lengths, at[:-1], dtype=np.float64))
-                bits.append(np.stack(sums, 1))
-                size.append(np.diff(at) - ORDER)
-            bits, size = np.concatenate(bits), np.concatenate(size)
-            best = bits.argmin(1)
-            chance = 1 / np.exp2(np.maximum(bits.min(1, keepdims=True) - bits, -1000)).sum(1)
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array([names[i] for i in best], pa.string()), pa.array(chance),
-                                              pa.array(bits.min(1) / np.maximum(size, 1))], ["row", "lang_pred", "score", "bits"])
-
-    has_letter = F.coalesce(F.col("row.text").rlike(r"\p{L}"), F.lit(False))
-    rows = boxed(docs, text=_padded(F.col("text")))
-    if names:
-        row_type = rows.schema["row"].dataType.simpleString()
-        rows = rows.mapInArrow(score, f"row {row_type}, lang_pred string, score double, bits double")
-    else:
-        rows, has_letter = rows.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0), "bits": F.lit(0.0)}), F.lit(False)
-    rows = rows.withColumns({"lang_pred": F.when(has_letter, F.col("lang_pred")).otherwise(UNKNOWN),
-                             "score": F.when(has_letter, F.col("score")).otherwise(0.0),
-                             "bits": F.when(has_letter, F.col("bits"))})
-    return unboxed(rows, "lang_pred", "score", "bits")
+    def score(texts: pa.Array) -> pa.Array:
+        bits, size = [np.zeros((0, len(names)))], [np.zeros(0, np.int64)]
+        for _, part in slices(texts, 500_000):
+            raw, at = text_buffer(part)
+            sums = []
+            for tree in shared.value:
+                lengths = tree.lengths(raw)
+                lengths[(at[:-1, None] + np.arange(ORDER)).ravel()] = 0
+                sums.append(np.add.reduceat(lengths, at[:-1], dtype=np.float64))
+            bits.append(np.stack(sums, 1))
+            size.append(np.diff(at) - ORDER)
+        bits, size = np.concatenate(bits), np.concatenate(size)
+        chance = 1 / np.exp2(np.maximum(bits.min(1, keepdims=True) - bits, -1000)).sum(1)
+        return pa.StructArray.from_arrays([pa.array([names[i] for i in bits.argmin(1)], pa.string()), pa.array(chance),
+                                           pa.array(bits.min(1) / np.maximum(size, 1))], ["lang_pred", "score", "bits"])
+
+    # called non-deterministic, the function runs once a text, not once for each use of its result
+    return F.arrow_udf(score, "lang_pred string, score double, bits double").asNondeterministic()(padded)
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
@@ -202,9 +202,10 @@ def in_known_language(docs: DataFrame) -> DataFrame:
     limits = {lang: 8.0 for lang in trees} | {lang: MOST_BITS * bits for lang, bits in usual}
     if not limits:
         return docs.limit(0)
-    judged = identify_language(docs.select(F.struct(*docs.columns).alias("whole"), words.alias("text")), trees)
-    limit = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])[F.col("lang_pred")]
-    return judged.where(F.col("bits") <= limit + SPREAD / F.sqrt(F.octet_length("text"))).select("whole.*")
+    rows = boxed(docs.where(F.col("text").rlike(r"\p{L}")), words=words)
+    judged = rows.select("row", _scored(docs, _padded(F.col("words")), trees).alias("found"), F.octet_length("words").alias("size"))
+    limit = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])[F.col("found.lang_pred")]
+    return judged.where(F.col("found.bits") <= limit + SPREAD / F.sqrt("size")).select("row.*")
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
