@@ -67,6 +67,8 @@ class Workspace:
         self.silver = f"{self.root}/silver"
         self.gold = f"{self.root}/gold"
         self.marts = f"{self.root}/marts"
+        # partial sums pay only in a folder that later runs go on in
+        self.partials = f"{self.root}/mart_partials" if folder else None
         self.dead_letters = f"{self.root}/dead_letters"
         self.offsets = f"{self.root}/ingest_offsets"
         self.reports = f"{self.root}/quality_reports"
@@ -207,8 +209,9 @@ def run_daily_chain(spark: SparkSession, root: str, day: dt.date | None = None,
 
     def marts_step():
         history = union_batches(read_table(spark, root, "silver_events"),
-                                read_layer(spark, ws.silver, SILVER, day).select(*SILVER.fieldNames()))
-        built = marts_job.build_marts(spark, history, ws.marts)
+                                read_layer(spark, ws.silver, SILVER, None if ws.partials else day).select(*SILVER.fieldNames()))
+        built = (marts_job.refresh_marts(spark, history, ws.marts, ws.partials, [day]) if ws.partials
+                 else marts_job.build_marts(spark, history, ws.marts))
         return True, built.where(F.col("kind") == "table").agg(F.sum("row_count")).first()[0] or 0
 
     # Each step returns (succeeded, rows written); a step that fails or

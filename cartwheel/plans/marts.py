@@ -11,7 +11,7 @@ from cartwheel.functions.rates import pct_times_hundred_first
 from cartwheel.operators import metrics, quality
 from cartwheel.operators.clean import staging_events
 from cartwheel.plans.parallel import run_together
-from cartwheel.sources.layers import materialize
+from cartwheel.sources.layers import materialize, path_exists
 
 
 def audits(silver: DataFrame, daily_funnel: DataFrame, daily_revenue: DataFrame) -> dict[str, DataFrame]:
@@ -126,6 +126,20 @@ def update_partials(silver: DataFrame, partials_root: str) -> None:
     write_days(funnel, f"{partials_root}/daily_funnel")
 
 
+def refresh_marts(spark: SparkSession, silver: DataFrame, marts_root: str, partials_root: str, days) -> DataFrame:
+    """Rebuild the marts after a load of ``days``, from the partial sums kept in ``partials_root``.
+
+    Only the given days and those without partials yet are read for the marts;
+    which days there are comes from a scan of one column.  The first refresh
+    reads all history.
+    """
+    known = set()
+    if path_exists(spark, f"{partials_root}/daily_funnel"):
+        known = {r[0] for r in spark.read.parquet(f"{partials_root}/daily_funnel").select("batch_date").distinct().collect()}
+    held = {r[0] for r in silver.select("batch_date").distinct().collect()}
+    return build_marts(spark, silver, marts_root, partials_root=partials_root, days=(held - known) | (set(days) & held))
+
+
 def marts_from_partials(spark: SparkSession, partials_root: str) -> tuple[DataFrame, DataFrame]:
     """(daily_revenue, daily_funnel) summed from the stored partials."""
     revenue = spark.read.parquet(f"{partials_root}/daily_revenue").groupBy(*_REVENUE_KEYS).agg(

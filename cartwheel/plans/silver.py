@@ -23,7 +23,7 @@ from cartwheel.operators.quality import (GATE_CHECKS, check_counts, check_result
                                          offending_values, row_codes)
 from cartwheel.schemas import CHECK_RESULT, OFFENDING_VALUES
 from cartwheel.sources.layers import clear_day, day_path, is_complete, path_exists, read_layer, write_days, write_marker
-from cartwheel.sources.deadletters import write_dead_letters
+from cartwheel.sources.deadletters import write_dead_letters, write_units
 from cartwheel.session import shared_dir
 
 log = logging.getLogger("cartwheel")
@@ -161,12 +161,13 @@ def summary_schema() -> str:
 
 
 def quarantine(spark: SparkSession, bronze: DataFrame, silver_root: str, report_root: str,
-               dlq_root: str, unit: str = "quarantine") -> tuple[DataFrame, DataFrame]:
+               dlq_root: str) -> tuple[DataFrame, DataFrame]:
     """Move row-level offenders out of each day before the gate.
 
     Offenders go to the dead-letter store with their codes; the kept rows,
     which pass every row-level check by construction, go through the gate
-    and into Silver.  Returns (quarantined rows, gate summary of kept rows).
+    and into Silver.  Each day's offenders are a unit of their own in the store.
+    Returns (quarantined rows, gate summary of kept rows).
     """
     prepared = _durable(prepare_days(bronze).withColumn("errors", row_codes()))
     bad = prepared.where(F.size("errors") > 0)
@@ -175,8 +176,12 @@ def quarantine(spark: SparkSession, bronze: DataFrame, silver_root: str, report_
     envelopes = bad.withColumn("timestamp", F.col("raw_timestamp")).select(
         event_json().alias("original_event"), "errors",
         F.current_timestamp().alias("failed_at"), F.lit("bronze_events").alias("source_topic"),
-        "source_partition", "source_offset")
-    write_dead_letters(envelopes, dlq_root, unit)
+        "source_partition", "source_offset", F.concat(F.lit("quarantine-"), F.col("batch_date").cast("string")).alias("load"))
+    if path_exists(spark, dlq_root):  # an earlier run's offenders go, also where none are left
+        for row in prepared.groupBy("batch_date").agg(F.count_if(F.size("errors") > 0).alias("bad")).where("bad = 0").collect():
+            if path_exists(spark, f"{dlq_root}/load=quarantine-{row.batch_date}"):
+                write_dead_letters(envelopes.limit(0), dlq_root, f"quarantine-{row.batch_date}")
+    write_units(envelopes, dlq_root)
     summary = gate_and_write(spark, prepared.where(F.size("errors") == 0).drop("errors"), silver_root,
                              report_root)
     quarantined = bad.select("batch_date", "source_partition", "source_offset", "event_id", "errors")

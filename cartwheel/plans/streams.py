@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cartwheel.operators.metrics import funnel_from_counts
 from cartwheel.schemas import BRONZE, DEAD_LETTER, FUNNEL_STAGES
 from cartwheel.session import new_workspace
+from cartwheel.sources.deadletters import read_dead_letters
 from cartwheel.sources.tables import stream_table
 from cartwheel.streaming import live_sales
 from cartwheel.streaming import queries as sq
@@ -28,7 +29,7 @@ def stream_validate_and_route(spark: SparkSession, root: str) -> DataFrame:
     ws = new_workspace(spark, "stream-route")
     sq.await_all(sq.start_validate_and_route(_topic_stream(spark, root), f"{ws}/dead_letters",
                                              f"{ws}/valid", f"{ws}/checkpoints"))
-    return spark.read.schema(DEAD_LETTER).parquet(f"{ws}/dead_letters")
+    return read_dead_letters(spark, f"{ws}/dead_letters").select(*DEAD_LETTER.fieldNames())
 
 
 def stream_bronze_ingest(spark: SparkSession, root: str) -> DataFrame:

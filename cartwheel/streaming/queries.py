@@ -9,6 +9,9 @@ runs forever).  Sinks are Parquet folders; a Kafka sink needs only another
 
 from __future__ import annotations
 
+from zlib import crc32
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,8 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 from cartwheel.functions.timefmt import utc_date
 from cartwheel.operators.ingest import (dead_letter_envelopes, event_summaries, flatten_events,
                                         parse_messages, split_routes)
-from cartwheel.schemas import BRONZE, FUNNEL_STAGES
-from cartwheel.sources.deadletters import encode_dead_letters
+from cartwheel.schemas import BRONZE, FUNNEL_STAGES, TOPIC
+from cartwheel.sources.deadletters import encode_dead_letters, write_dead_letters
 
 
 def _trigger(writer, available_now: bool, interval: str):
@@ -41,6 +44,29 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, available_now: bool =
     return _trigger(writer, available_now, interval).start()
 
 
+def _route_batches(stream: DataFrame, split, write_invalid, write_valid, checkpoint: str, available_now: bool,
+                   interval: str) -> StreamingQuery:
+    """Write both sides of every micro-batch from one parse of its messages.
+
+    ``split`` turns a batch into one row per message with its ``errors``, which
+    is kept until both writers, called with the rows and the batch's unit, are
+    done.  The unit names the checkpoint and the batch: after a stop between the
+    two writes, the batch runs again with the same messages and replaces what it
+    wrote, so nothing is lost or repeated.
+    """
+    run = f"{crc32(checkpoint.encode()):08x}"
+
+    def write(batch: DataFrame, number: int) -> None:
+        rows = split(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_invalid(rows.where(F.size("errors") > 0), f"{run}-{number}")
+            write_valid(rows.where(F.size("errors") == 0), f"{run}-{number}")
+        finally:
+            rows.unpersist()
+
+    return _trigger(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), available_now, interval).start()
+
+
 def start_validate_and_route(stream: DataFrame, dlq_path: str, valid_path: str, checkpoint_root: str,
                              available_now: bool = True, interval: str = "10 seconds", fmt: str = "parquet",
                              dlq_options: dict | None = None,
@@ -48,37 +74,50 @@ def start_validate_and_route(stream: DataFrame, dlq_path: str, valid_path: str,
     """Validate every message; append invalid ones to the dead-letter store
     and pass valid ones, unchanged, to the valid-event sink.
 
-    An invalid message never stops the stream: it is routed, not raised.
-    Each sink is its own query with its own checkpoint.  With ``fmt="kafka"``
-    both sinks are topics: dead letters as JSON envelopes, valid messages as
-    their original values.
+    An invalid message never stops the stream: it is routed, not raised.  Both
+    sinks are written exactly once; with ``fmt="kafka"`` both are topics, which
+    get each message at least once: dead letters as JSON envelopes, valid
+    messages as their original values.
     """
-    valid, invalid = split_routes(parse_messages(stream))
-    envelopes = dead_letter_envelopes(invalid)
-    passed = valid.select("topic", "partition", "offset", "timestamp", "value")
-    if fmt == "kafka":
-        envelopes, passed = encode_dead_letters(envelopes), passed.select("value")
-    return [
-        _file_sink(envelopes, dlq_path, f"{checkpoint_root}/dead_letters", available_now, interval,
-                   fmt=fmt, options=dlq_options),
-        _file_sink(passed, valid_path, f"{checkpoint_root}/valid", available_now, interval, fmt=fmt,
-                   options=valid_options),
-    ]
+    def split(batch: DataFrame) -> DataFrame:
+        valid = F.size("errors") == 0
+        return parse_messages(batch).select("topic", "partition", "offset", "timestamp", "errors", F.when(valid, F.col("value")).alias("value"),
+                                            F.when(~valid, F.col("text")).alias("text"))
+
+    def write_invalid(rows: DataFrame, unit: str) -> None:
+        if fmt == "kafka":
+            encode_dead_letters(dead_letter_envelopes(rows)).write.format("kafka").options(**(dlq_options or {})).save()
+        else:
+            write_dead_letters(dead_letter_envelopes(rows), dlq_path, unit)
+
+    def write_valid(rows: DataFrame, unit: str) -> None:
+        if fmt == "kafka":
+            rows.select("value").write.format("kafka").options(**(valid_options or {})).save()
+        else:
+            rows.select(*TOPIC.fieldNames()).write.mode("overwrite").format(fmt).options(**(valid_options or {})).save(f"{valid_path}/load={unit}")
+
+    return [_route_batches(stream, split, write_invalid, write_valid, f"{checkpoint_root}/route", available_now, interval)]
 
 
 def start_bronze_ingest(stream: DataFrame, bronze_path: str, dlq_path: str, checkpoint_root: str,
                         available_now: bool = True, interval: str = "10 seconds") -> list[StreamingQuery]:
     """Append messages that pass the Bronze rule as flat Bronze rows,
     partitioned by the UTC day of their broker time; the rest go to the
-    dead-letter store.  ``ingested_at`` is the micro-batch's write time."""
-    valid, invalid = split_routes(parse_messages(stream, rule="bronze"))
-    rows = flatten_events(valid, extra=[utc_date(F.col("timestamp")).alias("batch_date")])
-    return [
-        _file_sink(rows.select(*BRONZE.fieldNames()), bronze_path, f"{checkpoint_root}/bronze",
-                   available_now, interval, partition_by=["batch_date"]),
-        _file_sink(dead_letter_envelopes(invalid), dlq_path, f"{checkpoint_root}/dead_letters",
-                   available_now, interval),
-    ]
+    dead-letter store.  ``ingested_at`` is the micro-batch's write time.
+    Both sides are written exactly once."""
+    def split(batch: DataFrame) -> DataFrame:
+        text = F.when(F.size("errors") > 0, F.col("text")).alias("text")
+        return flatten_events(parse_messages(batch, rule="bronze"), extra=[utc_date(F.col("timestamp")).alias("batch_date"), "errors", "topic", text])
+
+    def write_invalid(rows: DataFrame, unit: str) -> None:
+        letters = rows.withColumnsRenamed({"source_partition": "partition", "source_offset": "offset"})
+        write_dead_letters(dead_letter_envelopes(letters), dlq_path, unit)
+
+    def write_valid(rows: DataFrame, unit: str) -> None:
+        (rows.select(*BRONZE.fieldNames(), F.lit(unit).alias("load")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_date", "load").parquet(bronze_path))
+
+    return [_route_batches(stream, split, write_invalid, write_valid, f"{checkpoint_root}/ingest", available_now, interval)]
 
 
 def start_event_summaries(stream: DataFrame, path: str | None, checkpoint: str,

@@ -316,3 +316,24 @@ def test_quiet_day_and_second_run_in_one_folder(spark, data_dir):
     assert second[:3] == [("bronze", "succeeded", 0), ("silver", "succeeded", 0), ("gold", "succeeded", 0)]
     again = jobs.run_daily_chain(spark, root, day=dt.date(2026, 3, 11), folder=folder).collect()
     assert tuple(again[0]) == first[0]
+
+
+def test_a_later_day_adds_only_its_own_rows_to_the_marts(spark, tmp_path, monkeypatch):
+    import datetime as dt
+
+    from cartwheel.plans import marts
+    from tests.rows import silver_rows
+
+    days = [dt.date(2026, 2, d) for d in (1, 2, 3)]
+    rows = silver_rows(spark, [{"batch_date": day, "date": dt.date(2026, 1, 31), "event_type": kind, "total_amount": 10 * k, "quantity": 1,
+                                "product_category": "c", "product_name": "p"}
+                               for k, day in enumerate(days) for kind in ("page_view", "payment_success")])
+    update, read = marts.update_partials, []
+    monkeypatch.setattr(marts, "update_partials", lambda df, path: (read.append({r[0] for r in df.select("batch_date").collect()}), update(df, path)))
+    for k in (2, 3):
+        marts.refresh_marts(spark, rows.where(rows.batch_date.isin(days[:k])), f"{tmp_path}/marts", f"{tmp_path}/partials", [days[k - 1]])
+    assert read == [set(days[:2]), {days[2]}]
+    marts.build_marts(spark, rows, f"{tmp_path}/whole")
+    for name in ("daily_revenue", "daily_funnel"):
+        got, want = (sorted(map(str, spark.read.parquet(f"{tmp_path}/{root}/{name}").collect())) for root in ("marts", "whole"))
+        assert got == want and got

@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cartwheel.operators.ingest import parse_messages, split_routes
@@ -131,3 +133,29 @@ def test_continuous_mode_processes_what_arrives(spark):
             q.stop()
     assert spark.read.parquet(f"{out}/valid").count() == 2
     assert [list(r.errors) for r in spark.read.parquet(f"{out}/dlq").collect()] == [["malformed_json"]]
+
+
+def test_a_stop_between_the_two_writes_loses_and_repeats_nothing(spark, monkeypatch):
+    # Made-up events, some deliberately broken; the first try of the second batch fails after its dead letters.
+    src, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+    topic_files(spark, src, [[full_event(event_id="a"), "{bad"], [full_event(event_id="b"), "[1]", full_event(event_id="c")]])
+    starts = {"route": lambda: sq.start_validate_and_route(stream(spark, src), f"{out}/dlq", f"{out}/valid", f"{out}/ck"),
+              "bronze": lambda: sq.start_bronze_ingest(stream(spark, src), f"{out}/bronze", f"{out}/bronze_dlq", f"{out}/bronze_ck")}
+    write = sq.write_dead_letters
+    for start in starts.values():
+        calls = []
+
+        def fail_later(envelopes, root, unit):
+            write(envelopes, root, unit)
+            calls.append(unit)
+            if len(calls) == 2:
+                raise RuntimeError("stopped between the writes")
+
+        monkeypatch.setattr(sq, "write_dead_letters", fail_later)
+        with pytest.raises(StreamingQueryException, match="stopped between the writes"):
+            sq.await_all(start())
+        sq.await_all(start())
+        assert calls[1] == calls[2]
+    for letters, valid in (("dlq", "valid"), ("bronze_dlq", "bronze")):
+        assert sorted(r.original_event for r in spark.read.parquet(f"{out}/{letters}").collect()) == ["[1]", "{bad"]
+        assert spark.read.parquet(f"{out}/{valid}").count() == 3
