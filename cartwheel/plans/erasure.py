@@ -1,4 +1,4 @@
-"""Erasing one account's personal data from the stored layers."""
+"""Erasing one account's personal data from the stored layers, and handing it out."""
 
 from __future__ import annotations
 
@@ -49,6 +49,27 @@ def erase_account(bronze: DataFrame, silver: DataFrame, dead_letters: DataFrame,
             .unionByName(erasure_counts("dead_letters", dead_letters, utc_date(F.col("failed_at")), letter)))
 
 
+def export_account(messages: DataFrame, bronze: DataFrame, silver: DataFrame, dead_letters: DataFrame, user_id: str, email: str) -> DataFrame:
+    """Everything stored about an account, by the offset that it came from.
+
+    ``content`` has one line for each stored record: its table, then its fields
+    or its text as it was received.
+    """
+    row = owns_row(user_id, email)
+    text = messages.select(F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"), F.col("value").cast("string").alias("original_event"))
+
+    def records(name: str, rows: DataFrame, content: Column) -> DataFrame:
+        return rows.select("source_partition", "source_offset", F.lit(name).alias("found_in"), F.concat(F.lit(f"{name}: "), content).alias("content"))
+
+    found = [records("event_messages", text.where(owns_letter(user_id, email)), F.col("original_event")),
+             records("bronze_events", bronze.where(row), F.to_json(F.struct("*"))), records("silver_events", silver.where(row), F.to_json(F.struct("*"))),
+             records("dead_letters", dead_letters.where(owns_letter(user_id, email)), F.to_json(F.struct("*")))]
+    together = found[0].unionByName(found[1]).unionByName(found[2]).unionByName(found[3])
+    return together.groupBy("source_partition", "source_offset").agg(
+        F.array_sort(F.collect_set("found_in")).alias("found_in"), F.count("*").alias("records"),
+        F.array_join(F.array_sort(F.collect_list("content")), "\n").alias("content"))
+
+
 def _duck_counts(source: str, day: str, owned: str) -> str:
     return (f"select '{source}' as source, {day} as day, count(*)::bigint as rows_before, "
             f"(count(*) filter (where {owned}))::bigint as rows_erased, (count(*) filter (where not {owned}))::bigint as rows_left "
@@ -61,3 +82,15 @@ def erase_account_sql(user_id: str, email: str) -> str:
     letter = f"""(coalesce(contains(original_event, '"{user_id}"') or contains(original_event, '"{email}"'), false))"""
     return " union all ".join([_duck_counts("bronze_events", "batch_date", row), _duck_counts("silver_events", "batch_date", row),
                                _duck_counts("dead_letters", "(failed_at at time zone 'UTC')::date", letter)])
+
+
+def export_account_sql(user_id: str, email: str) -> str:
+    """DuckDB statement of which records an export holds."""
+    row = f"user_id = '{user_id}' or user_email = '{email}'"
+    named = f"""contains(t, '"{user_id}"') or contains(t, '"{email}"')"""
+    return f"""
+with r as (select 'event_messages' as found_in, "partition" as p, "offset" as o from (select *, decode(value) as t from event_messages) where {named}
+           union all select 'bronze_events', source_partition, source_offset from bronze_events where {row}
+           union all select 'silver_events', source_partition, source_offset from silver_events where {row}
+           union all select 'dead_letters', source_partition, source_offset from (select *, original_event as t from dead_letters) where {named})
+select p as source_partition, o as source_offset, list_sort(list(distinct found_in)) as found_in, count(*)::bigint as records from r group by all"""

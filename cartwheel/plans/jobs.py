@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions.timefmt import utc_date
-from cartwheel.operators import ingest
+from cartwheel.operators import ingest, visits
 from cartwheel.operators.clean import union_batches
 from cartwheel.plans import bronze as bronze_job
 from cartwheel.plans import catch_up as catch_up_job
 from cartwheel.plans import erasure as erasure_job
+from cartwheel.plans import event_ids, user_summaries
 from cartwheel.plans import gold as gold_job
 from cartwheel.plans import marts as marts_job
 from cartwheel.plans import replay as replay_job
@@ -274,3 +275,44 @@ def erase_account(spark: SparkSession, root: str, user_id: str = "u_ff00c0ffee01
     gold_job.build_gold(spark, silver, ws.gold, force=True)
     marts_job.build_marts(spark, silver, ws.marts)
     return report
+
+
+def export_account(spark: SparkSession, root: str, user_id: str = "u_ff00c0ffee01", email: str = "bot@qa.example",
+                   folder: str | None = None) -> DataFrame:
+    """Write everything stored about an account (default: the load-test one) to a folder of its own."""
+    ws = Workspace(spark, "export", folder)
+    found = erasure_job.export_account(
+        *(read_table(spark, root, name) for name in ("event_messages", "bronze_events", "silver_events", "dead_letters")), user_id, email)
+    found.write.mode("overwrite").parquet(f"{ws.root}/account_export")
+    return spark.read.schema(found.schema).parquet(f"{ws.root}/account_export")
+
+
+def visit_funnel(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Store all visits, cut by 30 minutes without an event, and count per day how many reached each stage."""
+    ws = Workspace(spark, "visits", folder)
+    found = visits.visits(read_table(spark, root, "silver_events"))
+    found.write.mode("overwrite").parquet(f"{ws.root}/visits")
+    return visits.visit_funnel(spark.read.schema(found.schema).parquet(f"{ws.root}/visits"))
+
+
+def rolling_active_users(spark: SparkSession, root: str, day: dt.date | None = None, folder: str | None = None) -> DataFrame:
+    """Daily, weekly and monthly active users from stored summaries; with ``day``, only that load's events are read."""
+    ws = Workspace(spark, "active-users", folder)
+    silver = read_table(spark, root, "silver_events")
+    user_summaries.update_user_summaries(silver if day is None else silver.where(F.col("batch_date") == F.lit(day)), f"{ws.root}/user_summaries")
+    return user_summaries.rolling_active_users(spark.read.parquet(f"{ws.root}/user_summaries/by_date"))
+
+
+def repeated_event_ids(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Event ids of the latest Silver day that an earlier day has, too, from the bucketed id store.
+
+    In a lasting folder only days that the store lacks, and the latest, are read from Silver.
+    """
+    ws = Workspace(spark, "event-ids", folder)
+    silver = read_table(spark, root, "silver_events")
+    latest = gold_job.latest_day(silver)
+    if latest is None:
+        return event_ids.ids_loaded_before(spark, f"{ws.root}/event_ids", dt.date.min)
+    known = [r[0] for r in spark.table(event_ids.id_table(spark, f"{ws.root}/event_ids")).select("batch_date").distinct().collect()]
+    event_ids.add_ids(silver.where(~F.col("batch_date").isin(known) | (F.col("batch_date") == F.lit(latest))), f"{ws.root}/event_ids")
+    return event_ids.ids_loaded_before(spark, f"{ws.root}/event_ids", latest)

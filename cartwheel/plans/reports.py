@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.operators import clean, deadletters, drift, ingest, metrics, quality, shoppers
+from cartwheel.operators import clean, deadletters, drift, ingest, loads, metrics, quality, sales, shoppers, visits
 from cartwheel.sources import topic
 from cartwheel.sources.tables import read_table
 
@@ -302,3 +302,33 @@ def related_products(spark: SparkSession, root: str) -> DataFrame:
 def message_schema_drift(spark: SparkSession, root: str) -> DataFrame:
     """Every key and JSON type in the topic, to notice new or changed fields."""
     return drift.message_fields(_topic(spark, root))
+
+
+def column_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze number columns that are distributed unlike the processing day before."""
+    return drift.column_drift(_bronze(spark, root))
+
+
+def sales_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, revenue and buyers per day and category, per day, per category and in total."""
+    return sales.sales_totals(_silver(spark, root))
+
+
+def unusual_sales_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days whose revenue is unusually low or high for their weekday."""
+    return sales.unusual_sales_days(_silver(spark, root))
+
+
+def revenue_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Sales days already reported that each load changed, and by how much."""
+    return sales.revenue_restatements(_silver(spark, root))
+
+
+def abandoned_carts(spark: SparkSession, root: str) -> DataFrame:
+    """Products left in the cart and never paid for since."""
+    return visits.abandoned_carts(_silver(spark, root))
+
+
+def audit_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Whether every stored event was loaded once, by the offsets committed for its day."""
+    return loads.audit_loads(_bronze(spark, root), _silver(spark, root), _dlq(spark, root), read_table(spark, root, "ingest_offsets"))

@@ -16,7 +16,7 @@ from cartwheel.schemas import BRONZE, DEAD_LETTER, FUNNEL_STAGES
 from cartwheel.session import new_workspace
 from cartwheel.sources.deadletters import read_dead_letters
 from cartwheel.sources.tables import stream_table
-from cartwheel.streaming import live_sales
+from cartwheel.streaming import hourly, live_sales
 from cartwheel.streaming import queries as sq
 
 
@@ -79,6 +79,13 @@ def stream_live_sales(spark: SparkSession, root: str) -> DataFrame:
     return live_sales.read_live_sales(spark, f"{ws}/sales")
 
 
+def stream_hourly_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Events per hour of event time, kept current from the topic stream."""
+    ws = new_workspace(spark, "stream-hourly")
+    sq.await_all(hourly.start_hourly_activity(_topic_stream(spark, root), f"{ws}/activity", f"{ws}/checkpoint"))
+    return hourly.read_hourly_activity(spark, f"{ws}/activity")
+
+
 # ---- DuckDB statements of the drained streams' results ----
 
 def _duck_stream_funnel() -> str:

@@ -13,11 +13,11 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from cartwheel.functions.timefmt import parse_event_time
 from cartwheel.operators.ingest import flatten_events, parse_messages, split_routes
 from cartwheel.schemas import PAID
-from cartwheel.sources.layers import path_exists
+from cartwheel.streaming.totals import add_changes, read_totals
 
 EVENT = "source_partition int, source_offset bigint, paid boolean, day string, product_category string, amount bigint"
 CHANGE = "day string, product_category string, orders bigint, revenue bigint"
-TOTALS = "date date, product_category string, total_orders bigint, total_revenue bigint, batch bigint"
+TOTALS = "date date, product_category string, total_orders bigint, total_revenue bigint"
 
 
 def count_once(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -55,32 +55,16 @@ def order_changes(stream: DataFrame) -> DataFrame:
 
 def read_live_sales(spark: SparkSession, path: str) -> DataFrame:
     """The newest state of the table: days and categories with at least one order."""
-    stored = [spark.read.schema(TOTALS).parquet(f"{path}/{slot}") for slot in (0, 1) if path_exists(spark, f"{path}/{slot}/_SUCCESS")]
-    if not stored:
-        return spark.createDataFrame([], TOTALS).drop("batch")
-    both = stored[0] if len(stored) == 1 else stored[0].unionByName(stored[1])
-    latest = both.agg(F.max("batch")).first()[0]
-    return both.where((F.col("batch") == F.lit(latest)) & (F.col("total_orders") > 0)).drop("batch")
+    return read_totals(spark, path, TOTALS).where("total_orders > 0")
 
 
 def start_live_sales(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True,
                      interval: str = "10 seconds") -> list[StreamingQuery]:
-    """Keep the sales table at ``path`` current.
-
-    Each micro-batch adds its changes to the totals of the batch before and
-    writes them to the other of two slots.  A reader always finds one whole
-    slot, and a batch that runs again after a stop starts from the same totals.
-    """
+    """Keep the sales table at ``path`` current."""
     def write(changes: DataFrame, batch: int) -> None:
-        spark = changes.sparkSession
         rows = changes.select(F.col("day").cast("date").alias("date"), "product_category",
                               F.col("orders").alias("total_orders"), F.col("revenue").alias("total_revenue"))
-        before = f"{path}/{(batch + 1) % 2}"
-        if path_exists(spark, f"{before}/_SUCCESS"):
-            rows = rows.unionByName(spark.read.schema(TOTALS).parquet(before).drop("batch"))
-        totals = rows.groupBy("date", "product_category").agg(
-            F.sum("total_orders").alias("total_orders"), F.sum("total_revenue").alias("total_revenue"))
-        totals.withColumn("batch", F.lit(batch).cast("bigint")).write.mode("overwrite").parquet(f"{path}/{batch % 2}")
+        add_changes(rows, path, batch, ["date", "product_category"], TOTALS)
 
     writer = order_changes(stream).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)

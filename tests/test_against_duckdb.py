@@ -2,9 +2,9 @@
 
 import pytest
 
-from cartwheel.operators import clean, deadletters, ingest, metrics, quality, shoppers
-from cartwheel.plans import erasure, gold, jobs, marts, reports, silver, streams
-from cartwheel.streaming import live_sales
+from cartwheel.operators import clean, deadletters, drift, ingest, loads, metrics, quality, sales, shoppers, visits
+from cartwheel.plans import erasure, event_ids, gold, jobs, marts, reports, silver, streams
+from cartwheel.streaming import hourly, live_sales
 from tests.compare import assert_same, duck, rows_of_duck, rows_of_spark
 
 CASES = {
@@ -68,6 +68,16 @@ CASES = {
     "related_products": (reports.related_products, shoppers.RELATED_PRODUCTS_SQL),
     "erase_account": (jobs.erase_account, erasure.erase_account_sql("u_ff00c0ffee01", "bot@qa.example")),
     "stream_live_sales": (streams.stream_live_sales, live_sales.STREAM_LIVE_SALES_SQL),
+    "visit_funnel": (jobs.visit_funnel, visits.VISIT_FUNNEL_SQL),
+    "stream_hourly_activity": (streams.stream_hourly_activity, hourly.STREAM_HOURLY_ACTIVITY_SQL),
+    "column_drift": (reports.column_drift, drift.COLUMN_DRIFT_SQL),
+    "unusual_sales_days": (reports.unusual_sales_days, sales.UNUSUAL_SALES_DAYS_SQL),
+    "sales_totals": (reports.sales_totals, sales.SALES_TOTALS_SQL),
+    "revenue_restatements": (reports.revenue_restatements, sales.REVENUE_RESTATEMENTS_SQL),
+    "abandoned_carts": (reports.abandoned_carts, visits.ABANDONED_CARTS_SQL),
+    "audit_loads": (reports.audit_loads, loads.AUDIT_LOADS_SQL),
+    "export_account": (lambda spark, root: jobs.export_account(spark, root).drop("content"), erasure.export_account_sql("u_ff00c0ffee01", "bot@qa.example")),
+    "repeated_event_ids": (jobs.repeated_event_ids, event_ids.REPEATED_IDS_SQL),
 }
 
 # Reports whose row order is part of the result.

@@ -159,3 +159,30 @@ def test_a_stop_between_the_two_writes_loses_and_repeats_nothing(spark, monkeypa
     for letters, valid in (("dlq", "valid"), ("bronze_dlq", "bronze")):
         assert sorted(r.original_event for r in spark.read.parquet(f"{out}/{letters}").collect()) == ["[1]", "{bad"]
         assert spark.read.parquet(f"{out}/{valid}").count() == 3
+
+
+def test_late_events_correct_their_hour(spark, monkeypatch):
+    # Made-up events: retries, a late event, one without an id, one without a time, one deliberately broken.
+    from cartwheel.streaming import hourly
+
+    src, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+    chunks = [[full_event(event_id="a"), full_event(event_id="a", total_amount=9), full_event(event_id="b", timestamp="2026-03-08 11:00:00")],
+              [full_event(event_id="b", timestamp="2026-03-08 11:59:59"), full_event(event_id=None), "{bad", full_event(event_id="x", timestamp="soon")],
+              [full_event(event_id="late", timestamp="2026-01-01T10:00:00"), full_event(event_id="c"), full_event(event_id="a", timestamp="2026-03-08 12:00:00")]]
+    topic_files(spark, src, chunks[:1])
+    sq.await_all(hourly.start_hourly_activity(stream(spark, src), f"{out}/t", f"{out}/ck"))
+    topic_files(spark, src, chunks, start=1)
+    add, calls = hourly.add_changes, []
+
+    def fail_first(*args):
+        calls.append(args[2])
+        if len(calls) == 1:
+            raise RuntimeError("stopped after the ids")
+        add(*args)
+
+    monkeypatch.setattr(hourly, "add_changes", fail_first)
+    with pytest.raises(StreamingQueryException, match="stopped after the ids"):
+        sq.await_all(hourly.start_hourly_activity(stream(spark, src), f"{out}/t", f"{out}/ck"))
+    sq.await_all(hourly.start_hourly_activity(stream(spark, src), f"{out}/t", f"{out}/ck"))
+    got = sorted((str(r.date), r.hour, r.total_events) for r in hourly.read_hourly_activity(spark, f"{out}/t").collect())
+    assert got == [("2026-01-01", 10, 1), ("2026-03-08", 10, 2), ("2026-03-08", 11, 1), ("2026-03-08", 12, 1)]
