@@ -74,9 +74,20 @@ def written_parts(text: Column) -> Column:
     return F.from_json(text, "event_type string, user struct<name string>, product struct<name string>, total_amount string")
 
 
+#: A JSON string, or a number outside of strings.
+_STRING_OR_NUMBER = r'("(?:[^"\\]|\\.)*+")|(-?[0-9][0-9.eE+-]*)'
+
+
+def quoted_numbers(text: Column) -> Column:
+    """JSON text with every number as a string of the same characters, as parsers rewrite 1.50 or 1e10."""
+    marked = F.regexp_replace(text, _STRING_OR_NUMBER, "$1\u0001$2\u0001")
+    return F.replace(F.replace(marked, F.lit("\u0001\u0001"), F.lit("")), F.lit("\u0001"), F.lit('"'))
+
+
 def text_value(path: str, kind_of: str) -> Column:
-    """A field as text: a JSON string as itself, anything else as its JSON text."""
-    written = written_parts(F.col("text"))
+    """A field as text: a JSON string as itself, anything else as its JSON text, numbers as they were written."""
+    written, number = written_parts(F.col("text")), written_parts(quoted_numbers(F.col("text")))
     for key in path.split("."):
-        written = written[key]
+        written, number = written[key], number[key]
+    written = F.when(F.col("kinds")[kind_of].rlike("^(DECIMAL|DOUBLE|FLOAT)"), number).otherwise(written)
     return F.when(F.col("kinds")[kind_of] == "STRING", F.variant_get(leaf(path), "$", "string")).otherwise(F.coalesce(written, F.lit("null")))

@@ -49,21 +49,20 @@ def invalid_type() -> Column:
     return ~F.coalesce(F.col("event_type").isin(*EVENT_TYPES), F.lit(False))
 
 
-# The gate's checks in report order: (name, description, details text).
-# ``{n}`` in the details is replaced by the number of failing rows.
-GATE_CHECKS = (
-    ("column_exists:event_id", "every event carries an id column", ""),
-    ("column_exists:event_type", "every event carries a type column", ""),
-    ("column_exists:timestamp", "every event carries a time column", ""),
-    ("column_exists:total_amount", "every event carries an amount column", ""),
-    ("null:event_id", "each event has an id", "rows without an id: {n}"),
-    ("null:event_type", "each event has a type", "rows without a type: {n}"),
-    ("duplicate:event_id", "an id occurs once a day", "ids seen again: {n}"),
-    ("invalid_value:event_type", f"the type is one of {', '.join(EVENT_TYPES)}", "rows of another type: {n}"),
-    ("out_of_range:total_amount", "the amount lies in 0..100000000", "amounts outside: {n}"),
-    ("out_of_range:quantity", "the quantity lies in 0..1000", "quantities outside: {n}"),
-    ("unparseable:timestamp", "a given time can be read", "unreadable times: {n}"),
-)
+#: The gate's checks in report order; each name says what is wrong with which column.
+GATE_CHECKS = (*(f"column_exists:{column}" for column in REQUIRED_COLUMNS), "null:event_id", "null:event_type", "duplicate:event_id",
+               "invalid_value:event_type", "out_of_range:total_amount", "out_of_range:quantity", "unparseable:timestamp")
+#: ``{n}`` becomes the number of failing rows.
+DETAILS = "failing rows: {n}"
+
+
+def describe(name: str) -> str:
+    """What a check asks of its column, as a condition that a good row meets."""
+    kind, _, column = name.partition(":")
+    lo, hi = AMOUNT_RANGE if column == "total_amount" else QUANTITY_RANGE
+    return {"column_exists": f"{column} in columns", "null": f"{column} is not null", "duplicate": f"{column} distinct within batch_date",
+            "invalid_value": f"{column} in ({', '.join(EVENT_TYPES)})", "out_of_range": f"{lo} <= {column} <= {hi}",
+            "unparseable": f"{column} null or parsed"}[kind]
 
 
 def row_failure(name: str) -> Column:
@@ -82,7 +81,7 @@ def row_failure(name: str) -> Column:
 
 
 # Checks that look at one row on its own, in report order (the quarantine's codes).
-ROW_CHECKS = tuple(name for name, _, _ in GATE_CHECKS
+ROW_CHECKS = tuple(name for name in GATE_CHECKS
                    if not name.startswith(("column_exists:", "duplicate:")))
 
 
@@ -120,14 +119,7 @@ def gate_checks(columns: Sequence[str]) -> list[Check]:
     timestamp text before parsing) for the parse check.  A missing required
     column fails its existence check with every row counted.
     """
-    present = set(columns)
-    out = []
-    for name, description, details in GATE_CHECKS:
-        col = name.partition(":")[2]
-        if name.startswith("column_exists:") and col not in present:
-            details = f"Column '{col}' is missing"
-        out.append(Check(name, description, _failing(name, present), details))
-    return out
+    return [Check(name, describe(name), _failing(name, set(columns)), DETAILS) for name in GATE_CHECKS]
 
 
 def _with_missing_columns(df: DataFrame) -> DataFrame:
@@ -365,13 +357,12 @@ def duck_check_results(cleaned: str) -> str:
     """DuckDB statement of the per-day check results over relation ``cleaned``."""
     def q(s: str) -> str:
         return "'" + s.replace("'", "''") + "'"
-    checks = GATE_CHECKS
     counts = _duck_count_failing()
     aggs = ", ".join(f"({c})::bigint as n{i}" for i, c in enumerate(counts))
     branches = "\nunion all ".join(
-        f"select batch_date, records, {i} as i, {q(name)} as \"check\", {q(desc)} as description, "
-        f"n{i} as n, {q(details)} as details_t from k"
-        for i, (name, desc, details) in enumerate(checks))
+        f"select batch_date, records, {i} as i, {q(name)} as \"check\", {q(describe(name))} as description, "
+        f"n{i} as n, {q(DETAILS)} as details_t from k"
+        for i, name in enumerate(GATE_CHECKS))
     return f"""
 k as (select batch_date, count(*)::bigint as records, {aggs} from {cleaned} group by batch_date),
 r as ({branches})

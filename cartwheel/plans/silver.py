@@ -218,7 +218,7 @@ select 'silver' as layer, batch_date, max(records)::bigint as records, 11 as che
        (count(*) filter (where status = 'FAIL'))::int as checks_failed,
        case when count(*) filter (where status = 'FAIL') = 0 then 'PASSED' else 'FAILED' end as overall,
        coalesce(list("check" order by i) filter (where status = 'FAIL'), []) as failed_checks
-from (select *, list_position([{", ".join("'" + c[0] + "'" for c in GATE_CHECKS)}], "check") as i from res)
+from (select *, list_position([{", ".join("'" + name + "'" for name in GATE_CHECKS)}], "check") as i from res)
 group by batch_date
 """
 

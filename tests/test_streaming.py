@@ -186,3 +186,13 @@ def test_late_events_correct_their_hour(spark, monkeypatch):
     sq.await_all(hourly.start_hourly_activity(stream(spark, src), f"{out}/t", f"{out}/ck"))
     got = sorted((str(r.date), r.hour, r.total_events) for r in hourly.read_hourly_activity(spark, f"{out}/t").collect())
     assert got == [("2026-01-01", 10, 1), ("2026-03-08", 10, 2), ("2026-03-08", 11, 1), ("2026-03-08", 12, 1)]
+
+
+def test_summaries_show_numbers_as_written(spark):
+    # Made-up names that are numbers, beside texts that look like JSON.
+    from cartwheel.operators.ingest import event_summaries
+
+    text = ('{"event_type": "page_view", "total_amount": null, "user": {"name": %s, "note": "a: 1.50, \\"b\\": 2"}, "product": {"name": %s}}')
+    rows = messages(spark, [text % pair for pair in (("1.50", "1e10"), ("-0.10E+5", "7"), ('"1.50"', '{"a": 1}'), ("12345678901234567890123", "true"))])
+    got = [r.summary.split(" | ")[1:3] for r in event_summaries(split_routes(parse_messages(rows))[0]).orderBy("source_offset").collect()]
+    assert got == [["1.50", "1e10"], ["-0.10E+5", "7"], ["1.50", '{"a":1}'], ["12345678901234567890123", "true"]]
