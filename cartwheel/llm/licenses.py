@@ -41,6 +41,8 @@ KNOWN_TEXTS = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 )
+#: Known texts at most; every executor gets their digests.
+MOST_KNOWN = 5000
 #: Titles that may stand above a licence text.
 TITLES = ("the mit license mit", "the mit license", "mit license", "isc license", "bsd zero clause license", "zero clause bsd license")
 #: Copyright lines at the top of a text, at most a title above them; the same words further down belong to the licence.
@@ -74,18 +76,21 @@ def find_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     licence with the same digest, else null.  ``notices`` lists, in order of
     name, the licences for which a line of the text is a known notice or text;
     only lines that speak of a licence or permission are looked up.
-    ``known`` (license, text) defaults to ``known_texts()``.  Null text
+    ``known`` (license, text) defaults to ``known_texts()`` and may have MOST_KNOWN texts.  Null text
     counts as empty and matches nothing.  Equal rows and repeated ids are kept
     apart; other columns are ignored.
     """
     spark = docs.sparkSession
     known = spark.createDataFrame(known_texts(), "license string, text string") if known is None else known
     known = known.select("license", canonical(F.col("text")).alias("text")).where("text <> ''")
-    digests = known.groupBy(F.sha2("text", 256).alias("digest")).agg(F.min("license").alias("license"))
-    whole = docs.select("doc_id", "text", F.sha2(canonical(F.col("text")), 256).alias("digest")).join(digests, "digest", "left")
-    # one entry for each known text, some hundreds at most
-    named = [F.lit(x) for row in digests.collect() for x in row]
+    digests = known.groupBy(F.sha2("text", 256).alias("digest")).agg(F.min("license").alias("license")).limit(MOST_KNOWN + 1).collect()
+    if len(digests) > MOST_KNOWN:
+        raise ValueError(f"more than {MOST_KNOWN} known texts")
+    named = [F.lit(x) for row in digests for x in row]
     named = F.create_map(*named) if named else F.lit(None).cast("map<string, string>")
+    # the known digests are few, so they go to the texts
+    whole = docs.select("doc_id", "text", F.sha2(canonical(F.col("text")), 256).alias("digest"))
+    whole = whole.join(F.broadcast(spark.createDataFrame(digests, "digest string, license string")), "digest", "left")
     lines = F.filter(F.split(F.coalesce("text", F.lit("")), r"\R"), lambda line: F.lower(line).rlike("licen[cs]e|permission"))
     rows = whole.select("doc_id", "digest", "license", F.transform(lines, lambda line: F.sha2(canonical(line), 256)).alias("lines"))
     notices = F.array_sort(F.array_distinct(F.filter(F.transform("lines", lambda line: named[line]), lambda name: name.isNotNull())))
