@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,29 +60,36 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def label_contexts(text: str, begin: int, end: int) -> list[str]:
-    """The label or first word of the line right before a run of words, and the two words after it."""
-    line = text[max(0, begin - 80):begin]
-    whole = begin <= 80 or "\n" in line
-    before, after = line[line.rfind("\n") + 1:].split(), text[end:end + 80].split(None, 2)[:2]
+def plain(word: str) -> str:
+    """A word as part of a context, without punctuation around it; a digest stands for a very long one."""
+    word = word.strip(EDGES).lower()
+    return word if len(word) <= 40 else f"#{blake2b(word.encode(), digest_size=8).hexdigest()}"
+
+
+def label_contexts(text: str, end: int, last: str | None, first: bool) -> list[str]:
+    """The label or first word of the line right before a run of words, and the two words after it.
+
+    ``last`` is the word before the run in its line, and ``first`` says whether it is the line's first.
+    """
     found = []
-    if before and (word := before[-1].strip(EDGES + "=").lower()[:40]):
-        found += [f"label {word}:"] * before[-1].endswith((":", "=")) + [f"line {word}^"] * (whole and len(before) == 1)
+    if last and (word := plain(last.rstrip("="))):
+        found += [f"label {word}:"] * last.endswith((":", "=")) + [f"line {word}^"] * first
+    after = [m[0] for m in islice(WORD.finditer(text, end), 2)]
     if len(after) == 2 and not TELLING.search("".join(after)):
-        found.append("> " + " ".join(word.strip(EDGES).lower()[:40] for word in after))
+        found.append("> " + " ".join(map(plain, after)))
     return found
 
 
 def instances(text: str, base: list[tuple[str, int, int]]) -> Iterator[dict]:
     """Runs of words with digits or @, each with the two words before it and its other contexts."""
-    before, run, end = ["", ""], None, 0
+    before, run, place, done, in_line = ["", ""], None, (None, False), 0, []
     spans = iter([*base, (None, len(text) + 1, len(text) + 1)])
     span = next(spans)
 
     def packed() -> dict | None:
         nonlocal span
         begin, stop = run
-        contexts = [" ".join(before), *label_contexts(text, begin, stop)]
+        contexts = [" ".join(before), *label_contexts(text, stop, *place)]
         while begin < stop and text[begin] in EDGES:
             begin += 1
         while begin < stop and text[stop - 1] in EDGES:
@@ -91,14 +100,20 @@ def instances(text: str, base: list[tuple[str, int, int]]) -> Iterator[dict]:
                 "known": span[1] < stop} if begin < stop else None
 
     for m in WORD.finditer(text):
+        if text.find("\n", done, m.start()) >= 0:
+            in_line = []
+        done = m.end()
         if TELLING.search(m[0]):
+            if not run:
+                place = (in_line[-1] if in_line else None, len(in_line) == 1)
             run = (run[0] if run else m.start(), m.end())
-            continue
-        if run and (found := packed()):
-            yield found
-        if run:
-            before = ["", ""]
-        run, before = None, [before[1], m[0].strip(EDGES).lower()[:40]]
+        else:
+            if run:
+                if found := packed():
+                    yield found
+                before = ["", ""]
+            run, before = None, [before[1], plain(m[0])]
+        in_line = [*in_line[-1:], m[0]]  # one word, or more than one
     if run and (found := packed()):
         yield found
 
