@@ -9,18 +9,24 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.columns import boxed, unboxed
 
-#: The ring is cut into this many equal arcs, whatever the number of documents.
-ARCS = 4096
+#: The ring is cut into at least this many equal arcs, and into more for many shards.
+LEAST_ARCS = 4096
+
+
+def ring_arcs(shards: int, points: int) -> int:
+    """The number of arcs: a power of two with room for all virtual nodes, whatever the number of documents."""
+    return max(LEAST_ARCS, 1 << (2 * shards * points - 1).bit_length())
 
 
 def ring_owners(shards: int, points: int) -> list[int]:
     """The shard at each arc that holds a virtual node, else -1; nodes keep their arcs when shards are added."""
-    owners = [-1] * ARCS
+    arcs = ring_arcs(shards, points)
+    owners = [-1] * arcs
     for shard in range(shards):
         for point in range(points):
-            arc = int.from_bytes(blake2b(f"{shard}/{point}".encode(), digest_size=8).digest(), "big") % ARCS
+            arc = int.from_bytes(blake2b(f"{shard}/{point}".encode(), digest_size=8).digest(), "big") % arcs
             while owners[arc] >= 0:
-                arc = (arc + 1) % ARCS
+                arc = (arc + 1) % arcs
             owners[arc] = shard
     return owners
 
@@ -33,8 +39,20 @@ def plan_arcs(counts: dict[int, int], shards: int, points: int) -> list[tuple[in
     to the next shard with room.
     """
     total, owners = sum(counts.values()), ring_owners(shards, points)
+    arcs = len(owners)
     room = [total // shards + (s < total % shards) for s in range(shards)]
     limits, runs, over = room.copy(), [], []
+    onward = list(range(arcs))  # where to look on from an arc; arcs without room are skipped for good
+
+    def next_node(arc: int, has_room: bool) -> int:
+        path = []
+        while owners[arc] < 0 or (has_room and not room[owners[arc]]):
+            path.append(arc)
+            arc = onward[arc] if onward[arc] != arc else (arc + 1) % arcs
+        if has_room:
+            for passed in path:
+                onward[passed] = arc
+        return arc
 
     def take(arc: int, done: int, shard: int) -> int:
         most = min(room[shard], counts[arc] - done)
@@ -44,14 +62,13 @@ def plan_arcs(counts: dict[int, int], shards: int, points: int) -> list[tuple[in
         return done + most
 
     for arc in sorted(counts):
-        node = next(k % ARCS for k in range(arc, arc + ARCS) if owners[k % ARCS] >= 0)
+        node = next_node(arc, has_room=False)
         if (done := take(arc, 0, owners[node])) < counts[arc]:
             over.append((arc, done, node))
     for arc, done, node in over:
         while done < counts[arc]:
-            node = (node + 1) % ARCS
-            if owners[node] >= 0:
-                done = take(arc, done, owners[node])
+            node = next_node(node, has_room=True)
+            done = take(arc, done, owners[node])
     return runs
 
 
@@ -59,22 +76,20 @@ def assign_shards(docs: DataFrame, shards: int = 8, points: int = 64) -> DataFra
     """Return ``docs`` (doc_id, text, ...) with ``shard`` and ``slot``, its gapless place there from 0.
 
     Shard sizes differ by at most one document.  The ring holds ``points``
-    virtual nodes a shard (at most 4096 in all), and a document's place on it
-    is the hash of its id and text, so that repeated or null ids spread out.
-    Only the arcs' counts, 4096 at most, are planned outside the executors.
+    virtual nodes a shard, and a document's place on it is the hash of its id and
+    text, so that repeated or null ids spread out.  Only the arcs' counts are
+    planned outside the executors: 4096, or up to four for each virtual node.
     Within an arc, documents are numbered in ring order, which decides who goes
     on to the next shard.  The same input gives the same shards; equal rows are
     interchangeable.  An empty table gives no rows.  Columns of ``docs`` named
     like the added ones are replaced.
     """
-    if shards * points > ARCS:
-        raise ValueError(f"{shards} shards of {points} virtual nodes don't fit on {ARCS} arcs")
     rows = boxed(docs, place=F.xxhash64("doc_id", "text"))
-    rows = rows.withColumn("arc", F.pmod("place", F.lit(ARCS)).cast("int"))
+    rows = rows.withColumn("arc", F.pmod("place", F.lit(ring_arcs(shards, points))).cast("int"))
     counts = {arc: n for arc, n in rows.groupBy("arc").count().collect()}
     runs = docs.sparkSession.createDataFrame(plan_arcs(counts, shards, points), "arc int, first long, end long, shard int, base long")
     number = F.row_number().over(Window.partitionBy("arc").orderBy("place")) - 1
-    # at most one run an arc and one more each time a shard is full: under 5000 rows
+    # at most one run an arc and one more each time a shard is full: some thousand rows, a few MB for thousands of shards
     placed = rows.withColumn("number", number).join(F.broadcast(runs), "arc").where("number >= first and number < end")
     return unboxed(placed.withColumn("slot", F.expr("base + number - first")), "shard", "slot")
 

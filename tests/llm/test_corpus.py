@@ -110,6 +110,12 @@ def test_adding_a_shard_moves_few_documents(spark):
     assert sum(before[i] != after[i] for i in before) < 0.4 * len(before)  # dealing by remainder would move eight ninths
 
 
+def test_a_thousand_shards_are_even(spark):
+    ids = spark.range(50_000).selectExpr("id as doc_id", "'t' as text")
+    sizes = [r["count"] for r in sharding.assign_shards(ids, shards=1000).groupBy("shard").count().collect()]
+    assert len(sizes) == 1000 and set(sizes) == {50}
+
+
 def test_fingerprints_estimate_similarity(spark, docs, rows, nothing):
     pairs = [(" ".join(words(s, 400)), " ".join(edited(words(s, 400), s, 4 * s))) for s in range(12)]
     pairs += [("", None), ("a", ""), ("a b", "a b"), ("a b", "a c")]
@@ -242,6 +248,15 @@ def test_labels_reveal_identifiers_after_changing_words(spark):
     assert {r["doc_id"]: new[r["doc_id"] - 20][1][r["learnt"][0].start:r["learnt"][0].end] for r in found if r["learnt"]} == {20: "QX-77", 21: "QX-78"}
 
 
+def test_contexts_have_no_length_limit():
+    far = "label:" + " " * 500 + "QX-1 " + "y" * 100 + " " * 200 + "z end"
+    found = [(s["value"], s["contexts"]) for s in personal_data.instances("w " * 300 + "\n" + far, [])]
+    assert len(found) == 1 and found[0][0] == "qx-1"
+    assert found[0][1][:3] == ["w label", "label label:", "line label^"] and found[0][1][3].endswith(" z")
+    long = ["a" * 60 + tail for tail in "bc"]
+    assert len({personal_data.plain(word) for word in long}) == 2
+
+
 def test_urls_are_judged(spark):
     cases = [("https://A.Example.NET/en/x?y", "a.example.net", "/en/x", "example.net/en/", "allow"), ("http://b.net/de#a", "b.net", "/de", "net/", "block"),
              ("http://b.net", "b.net", "", None, "allow"), ("http://planet/x", "planet", "/x", None, "allow"), (None, "", "", None, "allow"),
@@ -254,6 +269,15 @@ def test_urls_are_judged(spark):
     assert url_filter.judge_urls(pages.limit(0)).collect() == []
 
 
+def test_everyday_addresses_pass_and_unwanted_ones_do_not(spark):
+    fine = ["https://hotel.example/cheap-rooms/free-wifi", "https://shop.example/win-a-bonus", "https://a.example/spam-free-mail", "https://b.example/ad-hoc/report",
+            "https://adults-only.example/film-review", "https://c.example/poker-face-lyrics", "https://bank.example/student-loan", "https://d.example/alphabet"]
+    bad = ["http://spam-farm.example/", "http://p%6Frn.example/", "http://free-bets.example/", "http://cheap-pills.example/", "http://q.example/ads/track?id=1",
+           "http://casino-win.example", "http://e.example/payday-loans", "http://f.example/x?q=crack%20download"]
+    pages = spark.createDataFrame([(url,) for url in fine + bad], "url string")
+    assert {r.url: r.verdict for r in url_filter.judge_urls(pages).collect()} == dict.fromkeys(fine, "allow") | dict.fromkeys(bad, "block")
+
+
 def test_licences_are_recognised(spark, docs, rows, nothing):
     mit = licenses.KNOWN_TEXTS[0][1]
     texts = ["MIT Licence\n\nCopyright (c) 2020 Someone\n\n" + mit.replace(" ", "\n", 40).upper(), mit + " But not on Mondays.",
