@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import lru_cache
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 #: Pieces that wait for a place at the same time.
 POOL = 1024
 #: Words whose token ids a worker remembers.
-MOST_WORDS = 500_000
+MOST_WORDS = 600_000
 #: Characters of a long text that are split into words at once.
 PART_CHARS = 1_000_000
 #: Token ids of one batch of packed pieces.
@@ -113,32 +114,42 @@ def fill_sequences(examples: Iterator[Piece], limits: Limits, cut: bool) -> Iter
 
 
 class WordIds(dict):
-    """The token ids of a word, as bytes, by the word; filled as texts need them."""
+    """The token ids of a word, as bytes, by the word; filled as texts need them.
+
+    When it is full, its words are set aside once more, so that common words stay known.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         super().__init__()
+        self.aside: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        if self.encoded("Ab c.\n d'é") != b"".join(map(self.encoded, ("Ab", "c", ".", "d'é"))) or self.encoded("Ab") != self.letters("ab"):
-            raise ValueError("the tokenizer must drop white space, ignore case and split punctuation off")
+        split = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.written = {code: split.pre_tokenize_str(chr(code))[0][0] for code in range(256) if chr(code).isalpha()}
+        if (self.encoded("Ab c.\n d'é") != b"".join(map(self.encoded, ("Ab", "c", ".", "d'é")))
+                or any(self.encoded(word) != self.letters(word.lower()) for word in ("Ab", "Été", "Straße"))):
+            raise ValueError("the tokenizer must drop white space, ignore case, split punctuation off and work on bytes")
 
     def encoded(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def letters(self, word: str) -> bytes:
-        """The ids of one word of small ASCII letters, which needs no normalising."""
-        return np.array([token.id for token in self.tokenizer.model.tokenize(word)], np.uint32).tobytes()
+        """The ids of one word of small Latin-1 letters, which needs no normalising."""
+        return array("I", [token.id for token in self.tokenizer.model.tokenize(word.translate(self.written))]).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        if word.isascii() and word.isalpha():
-            ids = self.letters(word.lower())
-        elif word[-1:] in (".", ",") and word[-2:-1].isalnum() and word[-2:].isascii():
-            ids = self[word[:-1]] + self[word[-1]]
-        else:
-            ids = self.encoded(word)
+        ids = self.aside.get(word)
+        if ids is None:
+            if word.isalpha() and max(word) < "\u0100":
+                ids = self.letters(word.lower())
+            elif word[-1:] in (".", ",") and word[-2:-1].isalpha() and word[-2] < "\u0100":
+                ids = self[word[:-1]] + self[word[-1]]
+            else:
+                ids = self.encoded(word)
         if len(word) < 64:
             self[word] = ids
         return ids
@@ -146,6 +157,7 @@ class WordIds(dict):
     def text(self, text: str | None) -> bytes:
         """The ids of a whole text; null text has none."""
         if len(self) > MOST_WORDS:
+            self.aside = dict(self)
             self.clear()
         text, parts, begin = (text or "").replace("\n", " "), [], 0
         while begin < len(text):
