@@ -16,7 +16,7 @@ from cartwheel.llm.terms import LETTERS, term_lists
 from cartwheel.session import shared_dir
 
 #: Distinct terms that a task holds before it hands its counts on.
-MOST_HELD = 400_000
+MOST_HELD = 200_000
 #: Rows of 64 bits in the map of kept terms that is sent to executors.
 FILTER_WORDS = 1 << 17
 #: Postings of one block of terms; a task works on one block.
@@ -29,27 +29,29 @@ def _term_counter(distinct: bool, known: np.ndarray | None = None):
 
     With ``known``, a map of bits by checksum, terms without a bit are left out.
     """
-    def rows(counts: dict[tuple, Counter]) -> pa.RecordBatch:
-        found = [(*group, term, n) for group, own in counts.items() for term, n in own.items()
-                 if known is None or known[(at := crc32(term)) % FILTER_WORDS] >> np.uint64(at >> 26) & np.uint64(1)]
-        langs, sources, terms, n = zip(*found) if found else ((),) * 4
-        return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(sources, pa.string()),
-                                           pa.array(terms, pa.binary()).view(pa.string()), pa.array(n, pa.int64())],
-                                          ["lang", "source", "term", "n"])
+    def rows(counts: dict[tuple, Counter]) -> Iterator[pa.RecordBatch]:
+        for (lang, source), own in counts.items():
+            terms, n = pa.array(own.keys(), pa.binary()), np.fromiter(own.values(), np.int64, len(own))
+            if known is not None:
+                codes = np.fromiter(map(crc32, own), np.int64, len(own))
+                kept = np.flatnonzero(known[codes % FILTER_WORDS] >> (codes >> 26).astype(np.uint64) & np.uint64(1))
+                terms, n = terms.take(pa.array(kept)), n[kept]
+            yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(n)), pa.repeat(source, len(n)), terms.view(pa.string()), pa.array(n)],
+                                             ["lang", "source", "term", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[tuple, Counter] = defaultdict(Counter)
         for batch in batches:
-            for lang, source, text in zip(*(column.to_pylist() for column in batch.columns)):
-                own, seen = counts[lang, source], set()
-                for terms in term_lists(text, LETTERS):
+            for lang, source, text in zip(*batch.columns):
+                own, seen = counts[lang.as_py(), source.as_py()], set()
+                for terms in term_lists(text.as_py(), LETTERS):
                     own.update(set(terms) - seen if distinct else terms)
                     if distinct:
                         seen.update(terms)
-            if sum(map(len, counts.values())) > MOST_HELD:
-                yield rows(counts)
-                counts.clear()
-        yield rows(counts)
+                if sum(map(len, counts.values())) > MOST_HELD:
+                    yield from rows(counts)
+                    counts.clear()
+        yield from rows(counts)
 
     return count
 
