@@ -19,8 +19,8 @@ from cartwheel.session import shared_dir
 MOST_HELD = 200_000
 #: Rows of 64 bits in the map of kept terms that is sent to executors.
 FILTER_WORDS = 1 << 17
-#: Postings of one block of terms; a task works on one block.
-BLOCK_POSTINGS = 2_000_000
+#: Postings of one block of terms at least; a task works on one block.
+BLOCK_POSTINGS = 20_000
 COUNTS = "lang string, source string, term string, n long"
 
 
@@ -145,9 +145,11 @@ def source_divergence(docs: DataFrame, least_docs: int = 30, most_terms: int = 5
 
     langs = vocabulary.groupBy("lang").agg(F.count("*").alias("terms")).join(
         counts.groupBy("lang").agg(F.sum("n").alias("lang_total"), F.count("*").alias("postings")), "lang")
+    # a block has as many postings as its language has pairs of sources, so its result isn't larger than its input
+    size = F.greatest(F.lit(BLOCK_POSTINGS), F.pow(F.count("*").over(Window.partitionBy("lang")), 2))
     groups = (docs.select(lang, source).distinct()
               .join(counts.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left").join(langs, "lang", "left")
-              .fillna(0).withColumn("blocks", F.expr(f"1 + postings div {BLOCK_POSTINGS}").cast("int")).checkpoint())
+              .fillna(0).withColumn("blocks", (1 + F.floor(F.col("postings") / size)).cast("int")).checkpoint())
     shares = counts.join(groups, ["lang", "source"]).withColumn("share", _share("n", "total", "terms"))
     return _pairs(groups, shares).unionByName(_telling_terms(counts, shares, most_terms))
 
