@@ -11,6 +11,8 @@ from cartwheel.schemas import FUNNEL_STAGES, PAID
 STAGE_TIMES = ("viewed_at", "carted_at", "checked_out_at", "paid_at")
 #: Parts into which each shopper's events are split, so that a very active account isn't one task's work.
 SLOTS = 8
+#: Products of one buyer that are paired in one piece; a buyer of more has them split into blocks of about this many.
+PAIRED_AT_ONCE = 256
 
 
 def shopper_journeys(silver: DataFrame) -> DataFrame:
@@ -60,17 +62,28 @@ def cohort_retention(silver: DataFrame) -> DataFrame:
         pct_times_hundred_first(found, F.col("cohort_users")).alias("retention_pct"))
 
 
-def related_products(silver: DataFrame, most: int = 10) -> DataFrame:
+def related_products(silver: DataFrame, most: int = 10, at_once: int = PAIRED_AT_ONCE) -> DataFrame:
     """The ``most`` products that a product's buyers also bought, by common buyers.
 
     Repeated purchases count once, so a buyer adds at most one pair of products
-    for every two in the catalogue, however many events they have.  Ties go
-    to the smaller product id.
+    for every two in the catalogue, however many events they have.  Someone who
+    bought more than ``at_once`` products, such as a reseller's account, has
+    them dealt to blocks, and every two blocks are paired on their own, so that
+    no task holds all pairs of one buyer.  Ties go to the smaller product id.
     """
     bought = (silver.where((F.col("event_type") == PAID) & F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
               .select("user_id", "product_id").distinct())
-    pairs = (bought.withColumnRenamed("product_id", "a").join(bought.withColumnRenamed("product_id", "b"), "user_id").where("a < b")
-             .groupBy("a", "b").agg(F.count("*").alias("common_buyers")))
+    heavy = (bought.groupBy("user_id").agg(F.count("*").alias("products")).where(F.col("products") > at_once)
+             .select("user_id", F.ceil(F.col("products") / at_once).cast("int").alias("blocks")))
+    dealt = (bought.join(heavy, "user_id", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+             .withColumn("block", F.pmod(F.xxhash64("product_id"), F.col("blocks")).cast("int")))
+    # products of a block meet those of the same and of every later block
+    low = dealt.select("user_id", F.col("product_id").alias("x"), F.col("block").alias("low"),
+                       F.explode(F.expr("sequence(block, blocks - 1)")).alias("high"))
+    high = dealt.select("user_id", F.col("product_id").alias("y"), F.explode(F.expr("sequence(0, block)")).alias("low"),
+                        F.col("block").alias("high"))
+    pairs = (low.join(high, ["user_id", "low", "high"]).where("low < high or x < y")
+             .groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(F.count("*").alias("common_buyers")))
     both = F.array(F.struct(F.col("a").alias("product_id"), F.col("b").alias("related_product_id")),
                    F.struct(F.col("b").alias("product_id"), F.col("a").alias("related_product_id")))
     sides = pairs.select(F.inline(both), "common_buyers")

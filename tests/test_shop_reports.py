@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from cartwheel.operators import drift, sales, visits
+from cartwheel.operators import drift, sales, shoppers, visits
 from cartwheel.plans import event_ids, user_summaries
 from tests.rows import bronze_rows, collect_sorted, silver_rows
 
@@ -37,6 +37,23 @@ def test_visits_equal_a_walk_over_each_users_events(spark):
         assert (got[day].visits, got[day].viewed, got[day].paid) == (len(own), sum(w[3] for w in own), sum(w[6] for w in own))
 
 
+@pytest.mark.parametrize("at_once", [3, 7, 1000])
+def test_related_products_count_every_buyer_however_many_products_they_bought(spark, at_once):
+    draw = random.Random(9)
+    bought = [("reseller", f"p{i}") for i in range(40)] + [(f"u{draw.randrange(12)}", f"p{draw.randrange(40)}") for _ in range(90)]
+    events = [(u, p, "payment_success") for u, p in bought + bought[:30]]
+    events += [(None, "p1", "payment_success"), ("u1", None, "payment_success"), ("u1", "p99", "page_view"), ("alone", "p77", "payment_success")]
+    rows = silver_rows(spark, [{"user_id": u, "product_id": p, "event_type": k} for u, p, k in events])
+    buyers = defaultdict(set)
+    for user, product in bought:
+        buyers[product].add(user)
+    wanted = []
+    for product, own in buyers.items():
+        common = sorted((-len(own & theirs), other) for other, theirs in buyers.items() if other != product and own & theirs)
+        wanted += [(product, place, other, -n) for place, (n, other) in enumerate(common[:10], 1)]
+    assert collect_sorted(shoppers.related_products(rows, at_once=at_once)) == sorted(wanted)
+
+
 def test_user_summaries_answer_any_range(spark, tmp_path):
     draw = random.Random(5)
     root = str(tmp_path)
