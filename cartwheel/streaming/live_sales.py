@@ -2,55 +2,58 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cartwheel.functions.timefmt import parse_event_time
 from cartwheel.operators.ingest import flatten_events, parse_messages, split_routes
 from cartwheel.schemas import PAID
 from cartwheel.streaming.totals import add_changes, read_totals
 
-EVENT = "source_partition int, source_offset bigint, paid boolean, day string, product_category string, amount bigint"
-CHANGE = "day string, product_category string, orders bigint, revenue bigint"
+FIRST = ("key string, source_partition int, source_offset bigint, paid boolean, date date, product_category string, amount bigint, "
+         "arrived bigint, since bigint")
 TOTALS = "date date, product_category string, total_orders bigint, total_revenue bigint"
 
 
-def count_once(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the first copy of one event; when an earlier one turns up, take the other's order back."""
-    held = tuple(state.get) if state.exists else None
-    copies = [tuple(row) for batch in batches for row in batch[EVENT_COLUMNS].itertuples(index=False)]
-    first = min(copies + ([held] if held else []), key=lambda row: row[:2])
-    if first == held:
-        return
-    state.update(first)
-    changes = [(day, category, sign, sign * amount) for row, sign in ((held, -1), (first, 1)) if row and row[2]
-               for _, _, _, day, category, amount in [row]]
-    if changes:
-        yield pd.DataFrame(changes, columns=["day", "product_category", "orders", "revenue"])
-
-
-EVENT_COLUMNS = [part.split()[0] for part in EVENT.split(", ")]
-
-
-def order_changes(stream: DataFrame) -> DataFrame:
-    """Orders to add to or take from each day and category, from a stream of topic messages.
+def new_first_copies(stream: DataFrame) -> DataFrame:
+    """The messages that became the first copy of their event in this micro-batch.
 
     Of the valid messages with one event id, the one with the smallest partition
     and offset counts, whichever comes first.  Messages without an id all count.
+    ``since`` is null for a new event, else the time from which copies of it are
+    known: this copy takes the place of an earlier one.  New events that aren't
+    orders change no sales and are left out.
     """
     valid, _ = split_routes(parse_messages(stream, rule="bronze"))
     own = F.concat_ws("/", F.lit("message"), "source_partition", "source_offset")
-    events = flatten_events(valid).select(
-        F.coalesce(F.concat(F.lit("event/"), "event_id"), own).alias("key"), "source_partition", "source_offset",
-        F.coalesce(F.col("event_type") == PAID, F.lit(False)).alias("paid"),
-        parse_event_time(F.col("timestamp")).cast("date").cast("string").alias("day"), "product_category",
-        F.coalesce("total_amount", F.lit(0)).alias("amount"))
-    return events.groupBy("key").applyInPandasWithState(count_once, CHANGE, EVENT, "update", GroupStateTimeout.NoTimeout)
+    now = F.unix_millis(F.current_timestamp())  # the micro-batch's time, also when it runs again
+    copies = flatten_events(valid).select(
+        F.coalesce(F.concat(F.lit("event/"), "event_id"), own).alias("key"),
+        F.struct("source_partition", "source_offset", F.coalesce(F.col("event_type") == PAID, F.lit(False)).alias("paid"),
+                 parse_event_time(F.col("timestamp")).cast("date").alias("date"), "product_category",
+                 F.coalesce("total_amount", F.lit(0)).alias("amount"), now.alias("arrived")).alias("copy"))
+    events = copies.groupBy("key").agg(F.min("copy").alias("first"), F.min("copy.arrived").alias("since"), F.max("copy.arrived").alias("until"))
+    known = (F.col("since") != now) | (F.col("until") != now)  # both, as a clock may be set back
+    firsts = events.select("key", "first.*", F.when(known, F.col("since")).alias("since"))
+    return firsts.where((F.col("arrived") == now) & (F.col("paid") | F.col("since").isNotNull()))
+
+
+def sales_changes(firsts: DataFrame, batch: int) -> DataFrame:
+    """Orders and revenue to add for a micro-batch's first copies, and to take back for those they replace.
+
+    ``firsts`` holds the first copies of all micro-batches by ``load``.
+    """
+    new = firsts.where(F.col("load") == batch)
+    changes = new.withColumn("sign", F.lit(1))
+    since = new.agg(F.min("since")).first()[0]
+    if since is not None:
+        earlier = firsts.where((F.col("load") < batch) & (F.col("arrived") >= since))
+        replaced = earlier.join(new.where("since is not null").select("key"), "key", "left_semi").groupBy("key").agg(
+            F.min(F.struct(*[name for name in earlier.columns if name != "key"])).alias("first"))
+        changes = changes.unionByName(replaced.select("key", "first.*", F.lit(-1).alias("sign")))
+    return changes.where("paid").select("date", "product_category", F.col("sign").cast("bigint").alias("total_orders"),
+                                        (F.col("sign") * F.col("amount")).alias("total_revenue"))
 
 
 def read_live_sales(spark: SparkSession, path: str) -> DataFrame:
@@ -60,13 +63,18 @@ def read_live_sales(spark: SparkSession, path: str) -> DataFrame:
 
 def start_live_sales(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True,
                      interval: str = "10 seconds") -> list[StreamingQuery]:
-    """Keep the sales table at ``path`` current."""
-    def write(changes: DataFrame, batch: int) -> None:
-        rows = changes.select(F.col("day").cast("date").alias("date"), "product_category",
-                              F.col("orders").alias("total_orders"), F.col("revenue").alias("total_revenue"))
-        add_changes(rows, path, batch, ["date", "product_category"], TOTALS)
+    """Keep the sales table at ``path`` current.
+
+    The stream's state holds the first copy of each event.  Those that are new
+    are stored by micro-batch under ``firsts``, where a later batch finds the
+    orders that it has to take back.
+    """
+    def write(new: DataFrame, batch: int) -> None:
+        new.write.mode("overwrite").parquet(f"{path}/firsts/load={batch}")
+        firsts = new.sparkSession.read.schema(f"{FIRST}, load bigint").parquet(f"{path}/firsts")
+        add_changes(sales_changes(firsts, batch), path, batch, ["date", "product_category"], TOTALS)
 
-    writer = order_changes(stream).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = new_first_copies(stream).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return [writer.start()]
 
