Hourly activity: store counted ids by date instead of by date and hour

Symptom: stream_hourly_activity spent most of its time writing the ids it had counted, not reading or counting events.
Evidence: the ids went to a folder per date and hour, so each of 12 tasks wrote a small file for nearly every hour; for 91,731 messages that write took 58 s of task time and 10 s of JVM CPU.
Fix: ids are stored by date with the hour as a column. Lookups only ever skipped whole dates, so they read no more than before. Tables with ids stored by hour can be continued.
Effect: at 1 GB of input CPU 1062 -> 396 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 1886 -> 711 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 1017 -> 366 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -22,11 +22,13 @@ def start_hourly_activity(stream: DataFrame, path: str, checkpoint: str, availab
                           interval: str = "10 seconds") -> list[StreamingQuery]:
     """Keep the number of distinct event ids per hour of event time at ``path``.
 
-    The ids that have been counted are stored by date and hour of the event.  A
-    micro-batch looks its own ids up there, reading only the hours that it
-    touches, and adds the new ones to the hours' totals.  However late an event
-    is, its hour is corrected, and no state grows inside the stream.  A batch
-    that runs again after a stop ignores the ids that it stored itself.
+    The ids that have been counted are stored by date of the event, with the hour
+    as a column: a folder for each hour would make every task write a file for
+    every hour.  A micro-batch looks its own ids up there, reading only the dates
+    that it touches, and adds the new ones to the hours' totals.  However late an
+    event is, its hour is corrected, and no state grows inside the stream.  A
+    batch that runs again after a stop ignores the ids that it stored itself.
+    Older tables have ids by date and hour under ``seen``; these still count.
     """
     run = f"{crc32(checkpoint.encode()):08x}"
 
@@ -36,14 +38,16 @@ def start_hourly_activity(stream: DataFrame, path: str, checkpoint: str, availab
         at = parse_event_time(F.col("timestamp"))
         rows = flatten_events(valid).select("event_id", at.cast("date").alias("date"), F.hour(at).alias("hour"))
         rows = rows.where("event_id is not null and date is not null").distinct()
-        if path_exists(spark, f"{path}/seen"):
-            touched = rows.select("date").distinct().collect()  # event days of one micro-batch
-            seen = spark.read.schema(SEEN).parquet(f"{path}/seen").where(F.col("date").isin([r.date for r in touched]) & (F.col("load") != unit))
-            rows = rows.join(seen, ["date", "hour", "event_id"], "left_anti")
+        stored = [folder for folder in (f"{path}/ids", f"{path}/seen") if path_exists(spark, folder)]
+        if stored:
+            touched = [r.date for r in rows.select("date").distinct().collect()]  # event days of one micro-batch
+            for folder in stored:
+                seen = spark.read.schema(SEEN).parquet(folder).where(F.col("date").isin(touched) & (F.col("load") != unit))
+                rows = rows.join(seen, ["date", "hour", "event_id"], "left_anti")
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             (rows.select("event_id", "date", "hour", F.lit(unit).alias("load")).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("date", "hour", "load").parquet(f"{path}/seen"))
+             .option("partitionOverwriteMode", "dynamic").partitionBy("date", "load").parquet(f"{path}/ids"))
             add_changes(rows.groupBy("date", "hour").agg(F.count("*").alias("total_events")), f"{path}/totals", number, ["date", "hour"], ACTIVITY)
         finally:
             rows.unpersist()

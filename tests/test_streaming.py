@@ -188,6 +188,29 @@ def test_late_events_correct_their_hour(spark, monkeypatch):
     assert got == [("2026-01-01", 10, 1), ("2026-03-08", 10, 2), ("2026-03-08", 11, 1), ("2026-03-08", 12, 1)]
 
 
+def test_counted_ids_of_a_day_share_files(spark):
+    # Made-up events: twelve in each hour of one day, each sent twice.
+    from cartwheel.streaming import hourly
+
+    src, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+    topic_files(spark, src, [[full_event(event_id=f"{hour}-{i}", timestamp=f"2026-03-08T{hour:02}:{i:02}:00") for hour in range(24) for i in range(12)] * 2])
+    sq.await_all(hourly.start_hourly_activity(stream(spark, src), f"{out}/t", f"{out}/ck"))
+    assert sorted((r.hour, r.total_events) for r in hourly.read_hourly_activity(spark, f"{out}/t").collect()) == [(hour, 12) for hour in range(24)]
+    files = [name for _, _, names in os.walk(f"{out}/t/ids") for name in names if name.endswith(".parquet")]
+    assert 1 <= len(files) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_ids_stored_by_hour_before_are_not_counted_again(spark):
+    # Made-up events, one of them counted by an earlier version.
+    from cartwheel.streaming import hourly
+
+    src, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+    spark.sql("select 'a' as event_id, date'2026-03-08' as date, 10 as hour, 'x-0' as load").write.partitionBy("date", "hour", "load").parquet(f"{out}/t/seen")
+    topic_files(spark, src, [[full_event(event_id="a"), full_event(event_id="b")], [full_event(event_id="b"), full_event(event_id="a"), full_event(event_id="c")]])
+    sq.await_all(hourly.start_hourly_activity(stream(spark, src), f"{out}/t", f"{out}/ck"))
+    assert [(r.hour, r.total_events) for r in hourly.read_hourly_activity(spark, f"{out}/t").collect()] == [(10, 2)]
+
+
 def test_summaries_show_numbers_as_written(spark):
     # Made-up names that are numbers, beside texts that look like JSON.
     from cartwheel.operators.ingest import event_summaries
