Visits: shuffle events once, by user

Symptom: visit_funnel wrote and read 56 MB of shuffle data for 0.08 GB of input, most of it the same rows twice.
Evidence: half hours were first gathered by user and half hour, 30 MB, then sent again by user, 25 MB, to be put in order.
Fix: half hours are still combined before the shuffle, now as session windows, which Spark shuffles by user alone, so putting them in order needs no second shuffle. The stages travel as one number, and running windows take the place of the last grouping.
Effect: at 1 GB of input CPU 216 -> 202 s, shuffle 0.57 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 319 -> 302 MB; at 6 GB of input CPU 589 -> 504 s, shuffle 3.46 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.13 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 839 -> 705 MB; with hot keys, at 1 GB of input CPU 214 -> 207 s, shuffle 0.57 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 319 -> 302 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.rates import pct_times_hundred_first
@@ -17,20 +17,31 @@ def visits(silver: DataFrame) -> DataFrame:
 
     A visit ends when more than 30 minutes pass without an event.  Events within
     the same half hour of the clock always belong together, so they are combined
-    first.  Only these half hours, at most 48 a day for any shopper, are put in
-    order, so a very busy account is no more work than others.  Rows without a
-    user or time are left out.
+    first.  Only these half hours, at most 48 a day for any shopper from one task,
+    are sent on and put in order, so a very busy account is no more work than
+    others.  Rows without a user or time are left out.
     """
     at = F.col("timestamp")
-    reached = [F.bool_or(F.coalesce(F.col("event_type") == stage, F.lit(False))).alias(name) for stage, name in zip(FUNNEL_STAGES, REACHED)]
-    halves = (silver.where("user_id is not null and timestamp is not null")
-              .groupBy("user_id", at.cast("date").alias("day"), F.hour(at).alias("hour"), (F.minute(at) >= 30).alias("late"))
-              .agg(F.min(at).alias("started_at"), F.max(at).alias("ended_at"), *reached))
+    stage = F.coalesce(*(F.when(F.col("event_type") == name, F.lit(1 << i)) for i, name in enumerate(FUNNEL_STAGES)), F.lit(0))
+    # Spark shuffles session windows by their other keys alone, here the user, which the
+    # order below needs, too.  One minute is too short to join two half hours.
+    halves = (silver.where("user_id is not null and timestamp is not null").withColumn("half", F.window(at, "30 minutes")["start"])
+              .groupBy("user_id", F.session_window("half", "1 minute"))
+              .agg(F.min(at).alias("started_at"), F.max(at).alias("ended_at"), F.bit_or(stage).alias("stages")))
     order = Window.partitionBy("user_id").orderBy("started_at")
-    begins = F.coalesce(F.col("started_at") > F.lag("ended_at").over(order) + F.expr("interval 30 minutes"), F.lit(True))
-    numbered = halves.withColumn("begins", begins.cast("int")).withColumn("visit", F.sum("begins").over(order))
-    return numbered.groupBy("user_id", "visit").agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
-                                                    *(F.bool_or(name).alias(name) for name in REACHED)).drop("visit")
+    pause = F.expr("interval 30 minutes")
+    marked = halves.withColumns({
+        "begins": F.coalesce(F.col("started_at") > F.lag("ended_at").over(order) + pause, F.lit(True)),
+        "ends": F.coalesce(F.lead("started_at").over(order) > F.col("ended_at") + pause, F.lit(True)),
+    })
+
+    def latest(condition: Column) -> Column:
+        return F.max(F.when(condition, F.col("started_at"))).over(order)
+
+    # A visit reached a stage if the shopper's latest half hour with that stage isn't before the visit.
+    last = marked.withColumns({"begun": latest(F.col("begins"))} | {name: latest(F.getbit("stages", F.lit(i)) == 1) for i, name in enumerate(REACHED)})
+    return last.where("ends").select("user_id", F.col("begun").alias("started_at"), "ended_at",
+                                     *(F.coalesce(F.col(name) >= F.col("begun"), F.lit(False)).alias(name) for name in REACHED))
 
 
 def visit_funnel(found: DataFrame) -> DataFrame:

@@ -37,6 +37,14 @@ def test_visits_equal_a_walk_over_each_users_events(spark):
         assert (got[day].visits, got[day].viewed, got[day].paid) == (len(own), sum(w[3] for w in own), sum(w[6] for w in own))
 
 
+def test_visits_shuffle_the_events_once(spark):
+    at = dt.datetime(1969, 12, 31, 23, 59, 59, 999_999)  # half hours before 1970 count down to it
+    times = [at, at, at + dt.timedelta(minutes=30), at + dt.timedelta(minutes=60, microseconds=1)]
+    found = visits.visits(silver_rows(spark, [{"user_id": "u", "timestamp": t, "event_type": None if t == at else "checkout"} for t in times]))
+    assert collect_sorted(found) == [("u", times[0], times[2], False, False, True, False), ("u", times[3], times[3], False, False, True, False)]
+    assert found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].count("Exchange") == 1
+
+
 @pytest.mark.parametrize("at_once", [3, 7, 1000])
 def test_related_products_count_every_buyer_however_many_products_they_bought(spark, at_once):
     draw = random.Random(9)
